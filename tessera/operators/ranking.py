@@ -34,7 +34,9 @@ def with_row_index(df: DataFrame, order_col: str, index_col: str = "row_index",
     their range. Only one row per range is combined across ranges.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, order_col).withColumn("__range", F.spark_partition_id())
+    # Range bounds come from sampling, so the ranged rows are checkpointed once and both the
+    # counts and the numbering below read the same assignment.
+    ranged = df.repartitionByRange(n, order_col).withColumn("__range", F.spark_partition_id()).checkpoint()
     counts = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
     # One row per range partition: a bounded table, safe to broadcast.
     offsets = counts.select(

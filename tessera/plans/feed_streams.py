@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.session import fresh_dir
 from tessera.sources.tables import RETAIL_FEED
 from tessera.streaming.runner import drain_to_table
-from tessera.streaming.sources import table_stream
+from tessera.streaming.sources import file_stream, table_stream
 from tessera.streaming.windows import price_and_events, window_agg
 
 
@@ -102,3 +102,30 @@ STREAM_SLIDING_COUNTRY_SQL = SLIDING_COUNTRY_SQL
 STREAM_ARRIVALS_BY_WINDOW_SQL = ARRIVALS_BY_WINDOW_SQL
 
 WITH_SQL = ["stream_hourly_price_by_country", "stream_sliding_country", "stream_arrivals_by_window"]
+
+
+# Reports over a folder of feed files, as delivered to a landing folder.
+
+def feed_passthrough(spark: SparkSession, feed_folder: str, fmt: str = "parquet") -> DataFrame:
+    """Append every feed row arriving in ``feed_folder`` (declared schema) to an output table."""
+    base = fresh_dir(spark, "feed_passthrough")
+    stream = file_stream(spark, feed_folder, RETAIL_FEED, fmt=fmt)
+    return drain_to_table(stream, f"{base}/table", f"{base}/checkpoint", mode="append")
+
+
+def backlog_windows(spark: SparkSession, feed_folder: str, files_per_batch: int = 2) -> DataFrame:
+    """Drain the files present in ``feed_folder`` at most ``files_per_batch`` per micro-batch,
+    then stop: hourly windows sliding every 15 minutes per country."""
+    stream = file_stream(spark, feed_folder, RETAIL_FEED, max_files=files_per_batch)
+    return run_complete(spark, sliding_by_country(stream), "backlog_windows").orderBy("window_start", "country")
+
+
+def restartable_country_totals(spark: SparkSession, feed_folder: str, table_dir: str, checkpoint_dir: str
+                               ) -> DataFrame:
+    """Bring the per-country running totals up to date with the files in ``feed_folder``.
+
+    Run again with the same ``checkpoint_dir`` after more files land: the query resumes from
+    its committed offsets and state, so earlier files are neither recounted nor skipped.
+    """
+    stream = file_stream(spark, feed_folder, RETAIL_FEED)
+    return drain_to_table(country_totals(stream), table_dir, checkpoint_dir, mode="complete")

@@ -12,7 +12,8 @@ last committed offsets, so no file is read twice or skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -30,8 +31,10 @@ def start_to_table(stream: DataFrame, table_dir: str, checkpoint_dir: str, mode:
     def overwrite(batch: DataFrame, _epoch: int) -> None:
         batch.write.mode("overwrite").parquet(table_dir)
 
-    # An empty table first, so a query that sees no data still leaves a readable table.
-    stream.sparkSession.createDataFrame([], stream.schema).write.mode("overwrite").parquet(table_dir)
+    # An empty table first, so a query that sees no data still leaves a readable table; a
+    # restarted query keeps the table its earlier run wrote.
+    if not _table_exists(stream.sparkSession, table_dir):
+        stream.sparkSession.createDataFrame([], stream.schema).write.mode("overwrite").parquet(table_dir)
 
     return writer.foreachBatch(overwrite).start()
 
@@ -52,3 +55,11 @@ def drain_to_table(stream: DataFrame, table_dir: str, checkpoint_dir: str, mode:
         raise query.exception()
     return stream.sparkSession.read.parquet(table_dir)
 
+
+
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException:
+        return False
