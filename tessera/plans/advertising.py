@@ -84,3 +84,17 @@ def ad_backward_elimination(spark: SparkSession, folder: str, alpha: float = 0.0
     ads = _ads(spark, folder, [*CHANNELS, "sales"])
     model, kept, rounds = backward_eliminate(_train(ads), CHANNELS, "sales", alpha)
     return elimination_frame(spark, model, kept, rounds)
+
+
+AD_SIMPLE_REGRESSION_SQL = """
+WITH a AS (
+  SELECT sales, tv + radio + newspaper AS spend FROM ad_spend
+  WHERE tv IS NOT NULL AND radio IS NOT NULL AND newspaper IS NOT NULL AND sales IS NOT NULL
+    AND ('0x' || substr(md5('142:' || CAST(id AS VARCHAR)), 1, 8))::UBIGINT / 4294967296.0 < 0.8
+), f AS (
+  SELECT regr_intercept(sales, spend) AS b0, regr_slope(sales, spend) AS b1, COUNT(*) AS n, regr_r2(sales, spend) AS r2
+  FROM a
+)
+SELECT b0 AS intercept, b1 AS slope, n AS n_train, sqrt(avg(power(sales - b0 - b1 * spend, 2))) AS rmse, r2
+FROM a, f GROUP BY b0, b1, n, r2
+"""
