@@ -46,7 +46,7 @@ def clean_people(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = standardise_people(read_table(spark, folder, "people"))
     path = fresh_dir(spark, "clean_people")
     write_csv(cleaned, path)
-    return read_csv(spark, path, schema=PEOPLE)
+    return read_csv(spark, path, schema=PEOPLE, empty_as_null=False)
 
 
 def people_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

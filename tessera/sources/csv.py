@@ -15,11 +15,19 @@ _EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, sep: str = ",",
-             header: bool = True, infer: bool = True, **options: str) -> DataFrame:
+             header: bool = True, infer: bool = True, empty_as_null: bool = True, **options: str) -> DataFrame:
     """Read delimited text. With ``schema`` the types are declared (no inference scan); without
     it ``infer`` decides between inferred types and all-string columns. Unparsable fields
-    become null (PERMISSIVE mode)."""
+    become null (PERMISSIVE mode).
+
+    ``empty_as_null=False`` reads a quoted empty field (``""``, how the writer stores an empty
+    string) as an empty string and only an unquoted empty field as null.
+    """
     reader = spark.read.option("sep", sep).option("header", str(header).lower()).option("mode", "PERMISSIVE")
+    if not empty_as_null:
+        # The reader maps a field equal to nullValue to null; unquoted empty fields are
+        # replaced by nullValue first, quoted empties are not. A control character keeps the two apart.
+        reader = reader.option("nullValue", "\u0000")
     for k, v in {**_EXACT_TEXT, **options}.items():
         reader = reader.option(k, v)
     if schema is not None:
@@ -43,4 +51,4 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, sin
 def write_and_reread_csv(df: DataFrame, path: str, schema: StructType | str, sep: str = ",") -> DataFrame:
     """Write ``df`` as CSV with a header and return the rows read back with ``schema``."""
     write_csv(df, path, sep=sep)
-    return read_csv(df.sparkSession, path, schema=schema, sep=sep)
+    return read_csv(df.sparkSession, path, schema=schema, sep=sep, empty_as_null=False)
