@@ -61,6 +61,6 @@ def fit_income_classifier(train: DataFrame) -> tuple[PipelineModel, str]:
     labelled = train.withColumn("label", (F.col("label_text") == positive).cast("double"))
     stages = feature_pipeline(invalid="skip").getStages() + [
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, elasticNetParam=0.0,
-                           family="binomial", maxIter=100)
+                           family="binomial", maxIter=30)
     ]
     return Pipeline(stages=stages).fit(labelled), positive
