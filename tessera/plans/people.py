@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import capitalize_words, space_tokens, split_label, title_words
+from tessera.functions.sql import register_sql_functions
 from tessera.operators.cleaning import blank_to_default
 from tessera.operators.profiling import null_profile
 from tessera.session import fresh_dir
@@ -165,3 +166,16 @@ WITH_SQL = [
     "people_null_profile", "people_assets_exploded", "people_keyed_split",
 ]
 ORDERED = {"job_frequency": True, "city_count_sql": True}
+
+
+CAPITALIZED_NAMES_QUERY = """
+SELECT row_no, name, capitalize_words(name) AS name_caps, title_words(trim(name)) AS name_title
+FROM {view}
+"""
+
+
+def capitalized_names_sql(spark: SparkSession, folder: str, view: str = "people_names") -> DataFrame:
+    """Word-capitalised names through SQL, calling the registered SQL word functions."""
+    register_sql_functions(spark)
+    read_table(spark, folder, "people", ["row_no", "name"]).createOrReplaceTempView(view)
+    return spark.sql(CAPITALIZED_NAMES_QUERY.format(view=view))

@@ -279,3 +279,15 @@ def test_income_classifier_held_out_accuracy(spark, name):
     assert accuracy >= 0.95
     split = {r.row_no: r.part for r in people.people_keyed_split(spark, folder_of(name)).collect()}
     assert all(split[r.row_no] == "test" for r in got)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_capitalized_names_sql(spark, name):
+    folder = folder_of(name)
+    got = {r.row_no: r for r in people.capitalized_names_sql(spark, folder).collect()}
+    src = table(folder, "people")
+    assert len(got) == len(src)
+    for row in src.itertuples():
+        g = got[row.row_no]
+        assert g.name_caps == " ".join(w[:1].upper() + w[1:] for w in row.name.split(" "))
+        assert g.name_title == py_title_words(row.name.strip(" "))
