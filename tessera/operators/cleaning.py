@@ -70,20 +70,26 @@ def blank_to_default(c: str, default: str) -> Column:
     return F.when(F.col(c).isNull() | (F.trim(F.col(c)) == ""), F.lit(default)).otherwise(F.col(c))
 
 
-def rare_value_filter(df: DataFrame, columns: Sequence[str], min_count: float) -> DataFrame:
-    """Keep rows whose value in every one of ``columns`` occurs at least ``min_count`` times.
-
-    Counts come from one unpivoted aggregate; only the rare (column, value) pairs are kept,
-    and each column's rare set is anti-joined to the rows, broadcast when its size is proven
-    small and shuffled (with adaptive skew splitting) otherwise.
+def rare_value_filter(df: DataFrame, columns: Sequence[str], min_count: float | None = None,
+                      per_million: float | None = None) -> DataFrame:
+    """Keep rows whose value in every one of ``columns`` occurs at least ``min_count`` times,
+    or, with ``per_million``, at least that many times per million rows (and at least once).
+
+    Counts come from one unpivoted aggregate, which also yields the row total, so no extra
+    pass is needed for a relative cutoff. Only the rare (column, value) pairs are kept, and
+    each column's rare set is anti-joined to the rows, broadcast when its size is proven small
+    and shuffled (with adaptive skew splitting) otherwise.
     """
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
     ])).alias("p")).select("p.*")
-    counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    # The rare set is used once per column: checkpoint it (to the shared checkpoint folder)
-    # so the counting aggregate runs once.
-    rare = counts.where(F.col("n") < F.lit(float(min_count))).select("column_name", "value").checkpoint()
+    # The counts are used several times below: checkpoint them (to the shared checkpoint
+    # folder) so the counting aggregate runs once.
+    counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    if per_million is not None:
+        total = counts.where(F.col("column_name") == columns[0]).agg(F.sum("n")).first()[0] or 0
+        min_count = max(1.0, per_million * total / 1_000_000)
+    rare = counts.where(F.col("n") < F.lit(float(min_count))).select("column_name", "value")
     out = df
     for c in columns:
         rare_c = rare.where(F.col("column_name") == c).select(F.col("value").alias("__rare"))

@@ -43,26 +43,29 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     return joined.drop("__lookup_key")
 
 
+def sorted_value_lists(df: DataFrame, key: str, value: str, key_name: str, out: str) -> DataFrame:
+    """One row per key with all its values in ascending order, duplicates kept.
+
+    Rows are first reduced to (key, value, multiplicity), combined map-side, so a key carried
+    by a third of all rows is never shuffled row by row; the list is rebuilt from the counts
+    with ``array_repeat``.
+    """
+    counted = df.groupBy(F.col(key).alias(key_name), F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
+    return counted.groupBy(key_name).agg(
+        F.flatten(F.transform(
+            F.sort_array(F.collect_list(F.struct("__v", "__n"))),
+            lambda s: F.array_repeat(s["__v"], s["__n"].cast("int")),
+        )).alias(out)
+    )
+
+
 def cogroup_lists(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                   left_value: str, right_value: str, key_name: str,
                   left_name: str, right_name: str) -> DataFrame:
-    """One row per key present on either side with the sorted value lists of both sides.
-
-    Each side is first reduced to (key, value, multiplicity), so a key carried by a third of
-    all rows is combined map-side and never shuffled row by row; the lists are rebuilt from
-    the counts with ``array_repeat``. Absent sides give empty lists.
-    """
-    def side(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
-        counted = df.groupBy(F.col(key).alias(key_name), F.col(value).alias("__v")).count()
-        return counted.groupBy(key_name).agg(
-            F.flatten(F.transform(
-                F.sort_array(F.collect_list(F.struct("__v", "count"))),
-                lambda s: F.array_repeat(s["__v"], s["count"].cast("int")),
-            )).alias(out)
-        )
-
-    lhs = side(left, left_key, left_value, left_name)
-    rhs = side(right, right_key, right_value, right_name)
+    """One row per key present on either side with the sorted value lists of both sides;
+    absent sides give empty lists."""
+    lhs = sorted_value_lists(left, left_key, left_value, key_name, left_name)
+    rhs = sorted_value_lists(right, right_key, right_value, key_name, right_name)
     joined = lhs.join(rhs, key_name, "full")
     return joined.select(
         key_name,

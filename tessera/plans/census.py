@@ -211,8 +211,7 @@ def census_rare_class_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """Drop rows whose workclass, occupation or native country is carried by fewer than
     50 rows per million input rows (at least one)."""
     rows = trim_strings(read_table(spark, folder, "census_rows"), SENTINEL_COLUMNS)
-    min_count = max(1.0, RARE_PER_MILLION * rows.count() / 1_000_000)
-    return rare_value_filter(rows, SENTINEL_COLUMNS, min_count)
+    return rare_value_filter(rows, SENTINEL_COLUMNS, per_million=RARE_PER_MILLION)
 
 
 CENSUS_RARE_CLASS_CUTOFF_SQL = """

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import day_first_timestamp, decimal_comma
+from tessera.operators.joins import sorted_value_lists
 from tessera.session import fresh_dir
 from tessera.sources.tables import RETAIL_LINES, read_table
 
@@ -205,12 +206,14 @@ FROM grid g LEFT JOIN cells c ON c.country = g.country AND c.month = g.month
 
 
 def stock_codes_per_invoice(spark: SparkSession, folder: str) -> DataFrame:
-    """Sorted stock codes per invoice number; an invoice holds a bounded number of lines."""
+    """Sorted stock codes per invoice number, repeats kept, and the invoice's line count.
+
+    Lines are counted per (invoice, code) map-side before the lists are built, so repeated
+    codes and repeated lines travel as one counted pair.
+    """
     lines = read_table(spark, folder, "retail_lines", ["invoice_no", "stock_code"])
-    return lines.groupBy("invoice_no").agg(
-        F.sort_array(F.collect_list("stock_code")).alias("codes"),
-        F.count(F.lit(1)).alias("n_lines"),
-    )
+    codes = sorted_value_lists(lines, "invoice_no", "stock_code", "invoice_no", "codes")
+    return codes.select("invoice_no", "codes", F.size("codes").cast("bigint").alias("n_lines"))
 
 
 STOCK_CODES_PER_INVOICE_SQL = """
