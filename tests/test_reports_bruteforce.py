@@ -291,3 +291,27 @@ def test_capitalized_names_sql(spark, name):
         g = got[row.row_no]
         assert g.name_caps == " ".join(w[:1].upper() + w[1:] for w in row.name.split(" "))
         assert g.name_title == py_title_words(row.name.strip(" "))
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_people_csv_roundtrip_returns_every_row(spark, name):
+    folder = folder_of(name)
+    got = people.people_csv_roundtrip(spark, folder)
+    src = table(folder, "people")
+    assert got.columns == list(src.columns)
+    back = {r.row_no: r for r in got.collect()}
+    assert sorted(back) == sorted(src["row_no"])
+    for row in src.itertuples():
+        assert back[row.row_no].job == row.job
+        assert back[row.row_no].name == row.name
+
+
+def test_kafka_publish_batch_matches_encoding(spark):
+    from tessera.plans import messages
+
+    folder = folder_of("sf0.01")
+    batch = messages.kafka_publish_ad_spend(spark, folder).collect()
+    encoded = messages.ad_spend_messages(spark, folder).collect()
+    assert sorted((bytes(r.key), None if r.value is None else bytes(r.value)) for r in batch) == sorted(
+        (r.key.encode(), None if r.value is None else r.value.encode()) for r in encoded)
+    assert {r.topic for r in batch} == {"ad-spend"}
