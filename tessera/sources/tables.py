@@ -17,8 +17,15 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read one table, optionally projected to ``columns``."""
-    df = spark.read.parquet(table_path(folder, name))
+    """Read one table, optionally projected to ``columns``.
+
+    Known tables are read with their declared schema, so no file footers are read to infer
+    one before the job starts.
+    """
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    df = reader.parquet(table_path(folder, name))
     return df.select(*columns) if columns else df
 
 
@@ -99,3 +106,35 @@ LIFE_INDICATORS = [
     "hiv_aids", "gdp", "population", "thinness_1_19_years", "thinness_5_9_years",
     "income_composition_of_resources", "schooling",
 ]
+
+CENSUS_ROWS = T.StructType(
+    [T.StructField("split", T.StringType()), T.StructField("age", T.IntegerType()),
+     T.StructField("workclass", T.StringType()), T.StructField("fnlwgt", T.IntegerType()),
+     T.StructField("education", T.StringType()), T.StructField("education_num", T.IntegerType())]
+    + [T.StructField(c, T.StringType()) for c in ["marital_status", "occupation", "relationship", "race", "sex"]]
+    + [T.StructField(c, T.IntegerType()) for c in ["capital_gain", "capital_loss", "hours_per_week"]]
+    + [T.StructField("native_country", T.StringType()), T.StructField("output", T.StringType())]
+)
+
+AD_SPEND = T.StructType([T.StructField("id", T.LongType())]
+                        + [T.StructField(c, T.DoubleType()) for c in ["tv", "radio", "newspaper", "sales"]])
+
+LIFE_EXPECTANCY = T.StructType(
+    [T.StructField("country", T.StringType()), T.StructField("year", T.IntegerType()),
+     T.StructField("status", T.StringType()), T.StructField("life_expectancy", T.DoubleType())]
+    + [T.StructField(c, T.DoubleType()) for c in LIFE_INDICATORS]
+)
+
+MALL_SHOPPERS = T.StructType([
+    T.StructField("customer_id", T.LongType()), T.StructField("gender", T.StringType()),
+    T.StructField("age", T.IntegerType()), T.StructField("annual_income", T.IntegerType()),
+    T.StructField("spending_score", T.IntegerType()),
+])
+
+STORY_LINES = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("value", T.StringType())])
+
+SCHEMAS = {
+    "retail_lines": RETAIL_LINES, "retail_feed": RETAIL_FEED, "order_items": ORDER_ITEMS, "products": PRODUCTS,
+    "people": PEOPLE, "census_rows": CENSUS_ROWS, "ad_spend": AD_SPEND, "life_expectancy": LIFE_EXPECTANCY,
+    "mall_shoppers": MALL_SHOPPERS, "story_lines": STORY_LINES, "kafka_messages": KAFKA_ENVELOPE,
+}
