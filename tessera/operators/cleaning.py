@@ -80,9 +80,8 @@ def rare_value_filter(df: DataFrame, columns: Sequence[str], min_count: float |
     each column's rare set is anti-joined to the rows, broadcast when its size is proven small
     and shuffled (with adaptive skew splitting) otherwise.
     """
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
-    ])).alias("p")).select("p.*")
+    pairs = df.select(*[F.col(c).cast("string").alias(c) for c in columns]) \
+        .unpivot([], list(columns), "column_name", "value")
     # The counts are used several times below: checkpoint them (to the shared checkpoint
     # folder) so the counting aggregate runs once.
     counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).checkpoint()

@@ -46,9 +46,8 @@ def token_profile(df: DataFrame, token: str = "?", columns: Sequence[str] | None
 
 def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Frequency of every (column, value) pair over the given (string) columns."""
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
-    ])).alias("p")).select("p.column_name", "p.value")
+    pairs = df.select(*[F.col(c).cast("string").alias(c) for c in columns]) \
+        .unpivot([], list(columns), "column_name", "value")
     return pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -65,13 +65,26 @@ def life_expectancy_elimination(spark: SparkSession, folder: str, alpha: float =
     return elimination_frame(spark, model, kept, rounds)
 
 
-# Settings searched by default: ridge / elastic-net strength and mix, and the solver.
+# Settings searched by default: penalty strength and elastic-net mix.
 DEFAULT_GRID = {"regParam": [0.0, 0.01], "elasticNetParam": [0.0, 0.2]}
 
+# The wide search (64 settings, 320 fits with five folds): tree depth of the aggregation,
+# elastic-net mix, Huber epsilon (used only with the Huber loss), penalty strength, solver
+# and convergence tolerance.
+WIDE_GRID = {
+    "aggregationDepth": [2, 5],
+    "elasticNetParam": [0.0, 0.2],
+    "epsilon": [1.35, 1.5],
+    "regParam": [0.0, 0.01],
+    "solver": ["auto", "l-bfgs"],
+    "tol": [1e-6, 1e-4],
+}
+
 GRID_SCHEMA = T.StructType([
     T.StructField("point", T.IntegerType()),
     T.StructField("reg_param", T.DoubleType()),
     T.StructField("elastic_net_param", T.DoubleType()),
+    T.StructField("settings", T.StringType()),
     T.StructField("cv_rmse", T.DoubleType()),
     T.StructField("is_best", T.BooleanType()),
     T.StructField("train_rmse", T.DoubleType()),
@@ -80,13 +93,13 @@ GRID_SCHEMA = T.StructType([
 ])
 
 
-def grid_search(train: DataFrame, features: list[str], label: str, grid: dict[str, list[float]],
+def grid_search(train: DataFrame, features: list[str], label: str, grid: dict[str, list],
                 folds: int = 5, parallelism: int = 4):
     """k-fold cross-validated search over LinearRegression settings, then a refit of the best
     setting on all training rows. Folds come from a key hash (``fold`` column), so they are
     repeatable."""
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    lr = LinearRegression(featuresCol="features", labelCol=label, maxIter=50)
+    lr = LinearRegression(featuresCol="features", labelCol=label, maxIter=20)
     builder = ParamGridBuilder()
     for name, values in grid.items():
         builder = builder.addGrid(lr.getParam(name), values)
@@ -97,7 +110,7 @@ def grid_search(train: DataFrame, features: list[str], label: str, grid: dict[st
     return cv.fit(train), maps, lr
 
 
-def life_expectancy_grid_search(spark: SparkSession, folder: str, grid: dict[str, list[float]] | None = None
+def life_expectancy_grid_search(spark: SparkSession, folder: str, grid: dict[str, list] | None = None
                                 ) -> DataFrame:
     """One row per searched setting: mean validation RMSE over five folds; the best setting
     is refit on all training rows and scored on training and held-out rows."""
@@ -119,8 +132,9 @@ def life_expectancy_grid_search(spark: SparkSession, folder: str, grid: dict[str
     out = []
     for i, pm in enumerate(maps):
         is_best = i == best_i
+        settings = ", ".join(f"{p.name}={v}" for p, v in sorted(pm.items(), key=lambda kv: kv[0].name))
         out.append((i, float(pm.get(lr.regParam, lr.getRegParam())),
-                    float(pm.get(lr.elasticNetParam, lr.getElasticNetParam())),
+                    float(pm.get(lr.elasticNetParam, lr.getElasticNetParam())), settings,
                     float(cv_model.avgMetrics[i]), is_best,
                     train_rmse if is_best else None, train_r2 if is_best else None, test_rmse if is_best else None))
     return spark.createDataFrame(out, GRID_SCHEMA)
