@@ -98,7 +98,7 @@ def clean_census(spark: SparkSession, folder: str) -> DataFrame:
     """Clean both parts, write them as one CSV folder with a header, and return the rows read
     back with the declared schema."""
     cleaned = clean_rows(census_parts(spark, folder))
-    return write_and_reread_csv(cleaned, fresh_dir(spark, "clean_census"), CLEAN_DDL)
+    return write_and_reread_csv(cleaned, fresh_dir(spark, "clean_census"), CLEAN_DDL, mode="overwrite")
 
 
 def census_cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,7 @@ def clean_people(spark: SparkSession, folder: str) -> DataFrame:
     return the rows read back with the table's schema."""
     cleaned = standardise_people(read_table(spark, folder, "people"))
     path = fresh_dir(spark, "clean_people")
-    write_csv(cleaned, path)
+    write_csv(cleaned, path, mode="overwrite")
     return read_csv(spark, path, schema=PEOPLE, empty_as_null=False)
 
 

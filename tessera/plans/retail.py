@@ -37,18 +37,19 @@ def type_retail_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_and_reread(df: DataFrame, path: str, ddl: str) -> DataFrame:
-    """Persist a typed table as Parquet (overwriting) and read it back with a declared schema.
+def write_and_reread(df: DataFrame, path: str, ddl: str, mode: str = "errorifexists") -> DataFrame:
+    """Persist a typed table as Parquet and read it back with a declared schema.
 
     The re-read also cuts the lineage: later actions start from the written files.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode(mode).parquet(path)
     return df.sparkSession.read.schema(ddl).parquet(path)
 
 
 def retail_typed_read(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.schema(RETAIL_LINES).parquet(f"{folder.rstrip('/')}/retail_lines.parquet")
-    return write_and_reread(type_retail_lines(lines), fresh_dir(spark, "retail_typed"), TYPED_RETAIL_DDL)
+    return write_and_reread(type_retail_lines(lines), fresh_dir(spark, "retail_typed"), TYPED_RETAIL_DDL,
+                            mode="overwrite")
 
 
 RETAIL_TYPED_READ_SQL = """

@@ -38,17 +38,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, single_file: bool = False,
-              **options: str) -> None:
-    """Overwrite ``path`` with ``df`` as CSV; ``single_file`` funnels the rows through one task
-    and is meant for small results only."""
+              mode: str = "errorifexists", **options: str) -> None:
+    """Write ``df`` to ``path`` as CSV. ``mode='overwrite'`` replaces an existing folder and is
+    meant for folders the caller owns; ``single_file`` funnels the rows through one task and is
+    meant for small results only."""
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("overwrite").option("sep", sep).option("header", str(header).lower())
+    writer = out.write.mode(mode).option("sep", sep).option("header", str(header).lower())
     for k, v in {**_EXACT_TEXT, **options}.items():
         writer = writer.option(k, v)
     writer.csv(path)
 
 
-def write_and_reread_csv(df: DataFrame, path: str, schema: StructType | str, sep: str = ",") -> DataFrame:
+def write_and_reread_csv(df: DataFrame, path: str, schema: StructType | str, sep: str = ",",
+                         mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as CSV with a header and return the rows read back with ``schema``."""
-    write_csv(df, path, sep=sep)
+    write_csv(df, path, sep=sep, mode=mode)
     return read_csv(df.sparkSession, path, schema=schema, sep=sep, empty_as_null=False)

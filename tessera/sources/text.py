@@ -16,9 +16,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
-def write_lines(df: DataFrame, col: str, path: str) -> None:
-    """Write one column as UTF-8 text lines (overwriting); each task writes its own file."""
-    df.select(F.col(col).alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)
+def write_lines(df: DataFrame, col: str, path: str, mode: str = "errorifexists") -> None:
+    """Write one column as UTF-8 text lines; each task writes its own file."""
+    df.select(F.col(col).alias("value")).write.mode(mode).option("lineSep", "\n").text(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str) -> DataFrame:

@@ -31,10 +31,16 @@ def start_to_table(stream: DataFrame, table_dir: str, checkpoint_dir: str, mode:
     def overwrite(batch: DataFrame, _epoch: int) -> None:
         batch.write.mode("overwrite").parquet(table_dir)
 
-    # An empty table first, so a query that sees no data still leaves a readable table; a
-    # restarted query keeps the table its earlier run wrote.
-    if not _table_exists(stream.sparkSession, table_dir):
-        stream.sparkSession.createDataFrame([], stream.schema).write.mode("overwrite").parquet(table_dir)
+    # The per-batch overwrite may only replace a table this query wrote: an existing table is
+    # accepted only when the checkpoint shows an earlier run of the same query.
+    spark = stream.sparkSession
+    if _table_exists(spark, table_dir):
+        if not _checkpoint_exists(spark, checkpoint_dir):
+            raise FileExistsError(f"{table_dir} exists and was not written by the query checkpointed at "
+                                  f"{checkpoint_dir}")
+    else:
+        # An empty table first, so a query that sees no data still leaves a readable table.
+        spark.createDataFrame([], stream.schema).write.mode("errorifexists").parquet(table_dir)
 
     return writer.foreachBatch(overwrite).start()
 
@@ -63,3 +69,12 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+def _checkpoint_exists(spark: SparkSession, checkpoint_dir: str) -> bool:
+    """True when a streaming query has already written its metadata file to the folder."""
+    try:
+        spark.read.text(f"{checkpoint_dir}/metadata")
+        return True
+    except AnalysisException:
+        return False

@@ -146,3 +146,19 @@ def test_stream_word_counts_sorted(spark):
     write_lines(spark.createDataFrame([("b a a",), ("c",)], "value string"), "value", landing)
     got = [tuple(r) for r in running_word_counts(spark, landing).collect()]
     assert got == [("a", 2), ("b", 1), ("c", 1)]
+
+
+def test_writers_never_replace_a_folder_they_were_handed(spark):
+    path = fresh_dir(spark, "existing")
+    df = spark.createDataFrame([("keep",)], "value string")
+    write_lines(df, "value", path)
+    with pytest.raises(Exception):
+        write_lines(df, "value", path)
+    base = fresh_dir(spark, "foreign_table")
+    df.write.parquet(f"{base}/t")
+    landing = fresh_dir(spark, "foreign_landing")
+    feed_rows(spark, [feed_row(1, "A", T0, T0)]).write.parquet(landing)
+    with pytest.raises(FileExistsError):
+        drain_to_table(country_totals(file_stream(spark, landing, RETAIL_FEED)), f"{base}/t", f"{base}/c",
+                       mode="complete")
+    assert [r.value for r in read_lines(spark, path).collect()] == ["keep"]
