@@ -158,23 +158,23 @@ FROM p
 def month_grid_revenue(lines: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
     """Revenue and counted lines for every (country, month) between two months inclusive.
 
-    Revenue is aggregated per (country, month) first; the dense grid is then made by
-    exploding a month sequence per distinct country (no cross join) and left-joined to the
-    small aggregate, filling empty cells with zero.
+    One aggregate per (country, month) over all lines of known country, with the month null
+    when the date is unreadable or outside the period, gives both the country list and the
+    cells; the plan reuses its shuffle for both. The dense grid explodes a month sequence per
+    country (no cross join) and is left-joined to the cells, empty cells counting zero.
     """
     ts = day_first_timestamp("invoice_date")
     price = decimal_comma("unit_price")
-    month = F.trunc(F.to_date(ts), "month")
     first, last = F.lit(first_month), F.lit(last_month)
-    counted = lines.select("country", month.alias("month"),
-                           (F.col("quantity").cast("decimal(10,0)") * price).alias("value")) \
-        .where(F.col("country").isNotNull() & F.col("value").isNotNull()
-               & (F.col("month") >= first) & (F.col("month") <= last))
-    cells = counted.groupBy("country", "month").agg(
-        F.sum("value").alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    month = F.trunc(F.to_date(ts), "month")
+    in_period = F.when((month >= first) & (month <= last), month)
+    value = F.col("quantity").cast("decimal(10,0)") * price
+    per_country = lines.where(F.col("country").isNotNull()) \
+        .select("country", in_period.alias("month"), value.alias("value")) \
+        .groupBy("country", "month").agg(F.sum("value").alias("revenue"), F.count("value").alias("lines"))
+    cells = per_country.where(F.col("month").isNotNull())
     months = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
-    grid = lines.where(F.col("country").isNotNull()).select("country").distinct() \
-        .select("country", F.explode(months).alias("month"))
+    grid = per_country.select("country").distinct().select("country", F.explode(months).alias("month"))
     return grid.join(cells, ["country", "month"], "left").select(
         "country", "month",
         F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)").alias("revenue"),
