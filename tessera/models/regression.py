@@ -33,6 +33,13 @@ def fit_least_squares(train: DataFrame, features: Sequence[str], label: str) ->
     return least_squares_pipeline(features, label).fit(train)
 
 
+def keep_model(model: PipelineModel, path: str) -> PipelineModel:
+    """Save a fitted pipeline to ``path`` and return it loaded back, ready to score new rows
+    in this or any later job."""
+    model.write().save(path)
+    return PipelineModel.load(path)
+
+
 def linear_stage(model: PipelineModel) -> LinearRegressionModel:
     return model.stages[-1]
 
@@ -55,6 +62,7 @@ def coefficient_terms(model: PipelineModel, features: Sequence[str]) -> list[Ter
     try:
         se, tv, pv = s.coefficientStandardErrors, s.tValues, s.pValues
     except Exception:
+        # Spark gives no standard errors for iterative solvers or an L1 penalty.
         se = tv = pv = [None] * len(names)
     return [Term(n, float(e), _f(a), _f(b), _f(c)) for n, e, a, b, c in zip(names, estimates, se, tv, pv)]
 

@@ -13,8 +13,9 @@ from pyspark.sql import types as T
 
 from tessera.functions import in_training
 from tessera.models.regression import (
-    backward_eliminate, coefficient_terms, fit_least_squares, fit_stats, terms_frame,
+    backward_eliminate, coefficient_terms, fit_least_squares, fit_stats, keep_model, terms_frame,
 )
+from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
 SEED = 142
@@ -55,9 +56,11 @@ def ad_multiple_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ad_holdout_residuals(spark: SparkSession, folder: str) -> DataFrame:
-    """Score held-out markets with the fitted TV-and-radio pipeline model."""
+    """Score held-out markets with the fitted TV-and-radio pipeline model, kept on storage
+    and loaded back as any later scoring job would."""
     ads, model = tv_radio_model(spark, folder)
-    scored = model.transform(ads.where(~F.col("is_train")))
+    kept = keep_model(model, fresh_dir(spark, "sales_model"))
+    scored = kept.transform(ads.where(~F.col("is_train")))
     return scored.select("id", "sales", "prediction", (F.col("sales") - F.col("prediction")).alias("residual"))
 
 

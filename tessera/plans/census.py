@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators.cleaning import any_contains, contains_any_of, rare_value_filter, recode, strip_suffix, trim_strings
 from tessera.operators.profiling import numeric_describe, token_profile, value_frequencies
 from tessera.session import fresh_dir
-from tessera.sources.csv import write_and_reread_csv
+from tessera.sources.csv import write_and_reread_csv, write_csv
 from tessera.sources.tables import CENSUS_NUMERIC_COLUMNS, CENSUS_TEXT_COLUMNS, read_table
 
 SENTINEL = "?"
@@ -95,10 +95,13 @@ def census_parts(spark: SparkSession, folder: str) -> list[DataFrame]:
 
 
 def clean_census(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean both parts, write them as one CSV folder with a header, and return the rows read
-    back with the declared schema."""
-    cleaned = clean_rows(census_parts(spark, folder))
-    return write_and_reread_csv(cleaned, fresh_dir(spark, "clean_census"), CLEAN_DDL, mode="overwrite")
+    """Clean both parts, write them as one CSV folder with a header together with the report of
+    rows left after each filter, and return the cleaned rows read back with the declared
+    schema."""
+    parts = census_parts(spark, folder)
+    out = fresh_dir(spark, "clean_census")
+    write_csv(cleaning_funnel(parts), f"{out}/funnel", single_file=True, mode="overwrite")
+    return write_and_reread_csv(clean_rows(parts), f"{out}/rows", CLEAN_DDL, mode="overwrite")
 
 
 def census_cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions import in_training
 from tessera.models.classification import feature_pipeline, fit_income_classifier, label_indexer, model_rows
+from tessera.models.regression import keep_model
+from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
 SPLIT_SEED = 142
@@ -23,11 +25,13 @@ def people_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def people_income_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit on the training part of the keyed split; score the held-out people."""
+    """Fit on the training part of the keyed split; keep the fitted pipeline on storage and
+    score the held-out people with it."""
     rows = model_rows(read_table(spark, folder, "people", ["row_no", "age", "job", "city", "monthly_income"]))
     rows = rows.withColumn("is_train", in_training(SPLIT_SEED, "row_no"))
     model, positive = fit_income_classifier(rows.where("is_train"))
-    scored = model.transform(rows.where(~F.col("is_train")))
+    kept = keep_model(model, fresh_dir(spark, "income_classifier"))
+    scored = kept.transform(rows.where(~F.col("is_train")))
     return scored.select(
         "row_no", "label_text",
         (F.col("label_text") == positive).cast("double").alias("label"),
