@@ -119,3 +119,17 @@ TERM_SCHEMA = T.StructType([
 def terms_frame(spark: SparkSession, terms: Sequence[Term]) -> DataFrame:
     """The (small) coefficient table as a DataFrame."""
     return spark.createDataFrame([(t.term, t.estimate, t.std_error, t.t_value, t.p_value) for t in terms], TERM_SCHEMA)
+
+
+ELIMINATION_SCHEMA = T.StructType([
+    T.StructField("term", T.StringType()),
+    T.StructField("estimate", T.DoubleType()),
+    T.StructField("p_value", T.DoubleType()),
+    T.StructField("rounds", T.IntegerType()),
+])
+
+
+def elimination_frame(spark: SparkSession, model: PipelineModel, kept: Sequence[str], rounds: int) -> DataFrame:
+    """The terms left after backward elimination with their estimates and p values."""
+    terms = coefficient_terms(model, kept)
+    return spark.createDataFrame([(t.term, t.estimate, t.p_value, rounds) for t in terms], ELIMINATION_SCHEMA)

@@ -34,12 +34,19 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
            max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Attach ``columns`` of a unique-keyed dimension to every fact row.
 
-    ``missing``: ``'null'`` keeps unmatched fact rows with nulls, ``'drop'`` removes them.
+    ``missing``: ``'null'`` keeps unmatched fact rows with nulls, ``'drop'`` removes them,
+    ``'error'`` fails the job on the first fact key that has no dimension row (checked inside
+    the join's own pass, no extra scan).
     """
-    how = {"null": "left", "drop": "inner"}[missing]
+    how = {"null": "left", "drop": "inner", "error": "left"}[missing]
     right = dim.select(F.col(dim_key).alias("__lookup_key"), *columns)
     right = broadcast_if_small(right, max_broadcast_rows)
     joined = fact.join(right, fact[fact_key] == right["__lookup_key"], how)
+    if missing == "error":
+        unmatched = F.col("__lookup_key").isNull() & fact[fact_key].isNotNull()
+        message = F.concat(F.lit(f"no {dim_key} for {fact_key} "), fact[fact_key].cast("string"))
+        # A filter, unlike an unused column, is never pruned by the optimizer.
+        joined = joined.where(F.when(unmatched, F.raise_error(message)).otherwise(F.lit(True)))
     return joined.drop("__lookup_key")
 
 

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.functions import in_training
 from tessera.models.regression import (
-    backward_eliminate, coefficient_terms, fit_least_squares, fit_stats, keep_model, terms_frame,
+    backward_eliminate, coefficient_terms, elimination_frame, fit_least_squares, fit_stats, keep_model, terms_frame,
 )
 from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
@@ -70,19 +69,6 @@ def ad_coefficient_table(spark: SparkSession, folder: str) -> DataFrame:
     return terms_frame(spark, coefficient_terms(model, CHANNELS)).orderBy(F.desc("p_value"))
 
 
-ELIMINATION_SCHEMA = T.StructType([
-    T.StructField("term", T.StringType()),
-    T.StructField("estimate", T.DoubleType()),
-    T.StructField("p_value", T.DoubleType()),
-    T.StructField("rounds", T.IntegerType()),
-])
-
-
-def elimination_frame(spark: SparkSession, model, kept, rounds) -> DataFrame:
-    terms = coefficient_terms(model, kept)
-    return spark.createDataFrame([(t.term, t.estimate, t.p_value, rounds) for t in terms], ELIMINATION_SCHEMA)
-
-
 def ad_backward_elimination(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFrame:
     ads = _ads(spark, folder, [*CHANNELS, "sales"])
     model, kept, rounds = backward_eliminate(_train(ads), CHANNELS, "sales", alpha)

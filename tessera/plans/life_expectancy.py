@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import in_training, key_unit
-from tessera.models.regression import backward_eliminate, coefficient_terms, fit_least_squares, fit_stats
-from tessera.plans.advertising import elimination_frame
+from tessera.models.regression import (
+    backward_eliminate, coefficient_terms, elimination_frame, fit_least_squares, fit_stats,
+)
 from tessera.sources.tables import LIFE_INDICATORS, read_table
 
 SEED = 142

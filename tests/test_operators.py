@@ -8,6 +8,8 @@ import datetime as dt
 import decimal
 import hashlib
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tessera.functions import (
@@ -89,6 +91,9 @@ def test_lookup_keeps_or_drops_unmatched(spark):
     assert sorted(rows(lookup(fact, dim, "id", "id", ["name"])), key=str) == [(1, "a", "one"), (2, "b", "two"),
                                                                             (9, "c", None)]
     assert len(rows(lookup(fact, dim, "id", "id", ["name"], missing="drop"))) == 2
+    with pytest.raises(Exception, match="no id for id 9"):
+        lookup(fact, dim, "id", "id", ["name"], missing="error").collect()
+    assert len(rows(lookup(fact.where("id < 9"), dim, "id", "id", ["name"], missing="error"))) == 2
 
 
 def test_top_k_ties_and_rank(spark):
