@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame building blocks: joins and lookups, ranking, profiles, cleaning
+rules and text counts."""

@@ -89,9 +89,13 @@ def cleaning_funnel(parts: list[DataFrame]) -> DataFrame:
 
 
 def census_parts(spark: SparkSession, folder: str) -> list[DataFrame]:
-    """The train and test parts of the census rows (the ``split`` column names the file)."""
+    """The train and test parts of the census rows (the ``split`` column names the file).
+
+    The part predicate is a plain equality, so it reaches the Parquet reader; on a table
+    partitioned by ``split`` each part reads only its own files.
+    """
     rows = read_table(spark, folder, "census_rows")
-    return [rows.where(F.trim("split") == part).drop("split") for part in ("train", "test")]
+    return [rows.where(F.col("split") == part).drop("split") for part in ("train", "test")]
 
 
 def clean_census(spark: SparkSession, folder: str) -> DataFrame:
