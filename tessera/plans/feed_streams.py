@@ -11,11 +11,11 @@ stream the feed table's file directly from the data folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import fresh_dir
-from tessera.sources.tables import RETAIL_FEED
+from tessera.sources.tables import RETAIL_FEED, read_table
 from tessera.streaming.runner import drain_to_table
 from tessera.streaming.sources import file_stream, table_stream
 from tessera.streaming.windows import price_and_events, window_agg
@@ -101,7 +101,8 @@ STREAM_HOURLY_PRICE_BY_COUNTRY_SQL = HOURLY_PRICE_BY_COUNTRY_SQL
 STREAM_SLIDING_COUNTRY_SQL = SLIDING_COUNTRY_SQL
 STREAM_ARRIVALS_BY_WINDOW_SQL = ARRIVALS_BY_WINDOW_SQL
 
-WITH_SQL = ["stream_hourly_price_by_country", "stream_sliding_country", "stream_arrivals_by_window"]
+WITH_SQL = ["stream_hourly_price_by_country", "stream_sliding_country", "stream_arrivals_by_window",
+            "feed_lateness_profile"]
 
 
 # Reports over a folder of feed files, as delivered to a landing folder.
@@ -129,3 +130,48 @@ def restartable_country_totals(spark: SparkSession, feed_folder: str, table_dir:
     """
     stream = file_stream(spark, feed_folder, RETAIL_FEED)
     return drain_to_table(country_totals(stream), table_dir, checkpoint_dir, mode="complete")
+
+
+# Arrival delay buckets: (upper bound in seconds, label); the last bucket is open-ended.
+LATENESS_BUCKETS = [(600, "under 10 minutes"), (3600, "10 to 60 minutes"), (6 * 3600, "1 to 6 hours"),
+                    (36 * 3600, "6 to 36 hours"), (None, "over 36 hours")]
+
+
+def lateness_profile(feed: DataFrame) -> DataFrame:
+    """Rows per arrival-delay bucket (arrival time minus event time), with their share and the
+    cumulative share: the delay a watermark must allow to keep a given fraction of rows."""
+    delay = F.col("arrival_ts").cast("double") - F.col("invoice_ts").cast("double")
+    bucket = None
+    for i, (bound, _) in enumerate(LATENESS_BUCKETS):
+        if bound is None:
+            bucket = bucket.otherwise(F.lit(i + 1))
+        else:
+            cond = delay < bound
+            bucket = F.when(cond, F.lit(i + 1)) if bucket is None else bucket.when(cond, F.lit(i + 1))
+    counts = feed.where(delay.isNotNull()).groupBy(bucket.alias("bucket_no")).agg(
+        F.count(F.lit(1)).alias("rows"), F.max(delay).alias("max_delay_seconds"))
+    labels = feed.sparkSession.createDataFrame(
+        [(i + 1, label) for i, (_, label) in enumerate(LATENESS_BUCKETS)], "bucket_no int, bucket string")
+    total = F.sum("rows").over(Window.partitionBy())
+    # The windows below run over at most five aggregated rows.
+    running = F.sum("rows").over(Window.orderBy("bucket_no").rowsBetween(Window.unboundedPreceding, 0))
+    return counts.join(F.broadcast(labels), "bucket_no").select(
+        F.col("bucket_no").cast("int"), "bucket", "rows", "max_delay_seconds",
+        (F.col("rows") / total).alias("share"), (running / total).alias("cumulative_share"),
+    ).orderBy("bucket_no")
+
+
+def feed_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return lateness_profile(read_table(spark, folder, "retail_feed", ["invoice_ts", "arrival_ts"]))
+
+
+FEED_LATENESS_PROFILE_SQL = """
+WITH d AS (SELECT epoch(arrival_ts) - epoch(invoice_ts) AS delay FROM retail_feed WHERE arrival_ts IS NOT NULL AND invoice_ts IS NOT NULL),
+b AS (SELECT CASE WHEN delay < 600 THEN 1 WHEN delay < 3600 THEN 2 WHEN delay < 21600 THEN 3 WHEN delay < 129600 THEN 4 ELSE 5 END AS bucket_no, delay FROM d),
+c AS (SELECT bucket_no, COUNT(*) AS rows, MAX(delay) AS max_delay_seconds FROM b GROUP BY 1)
+SELECT CAST(bucket_no AS INTEGER) AS bucket_no,
+       ['under 10 minutes', '10 to 60 minutes', '1 to 6 hours', '6 to 36 hours', 'over 36 hours'][bucket_no] AS bucket,
+       rows, max_delay_seconds, rows / SUM(rows) OVER () AS share,
+       SUM(rows) OVER (ORDER BY bucket_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / SUM(rows) OVER () AS cumulative_share
+FROM c ORDER BY bucket_no
+"""
