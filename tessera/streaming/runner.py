@@ -20,7 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 def start_to_table(stream: DataFrame, table_dir: str, checkpoint_dir: str, mode: str = "append",
                    trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
     """Start ``stream`` writing to ``table_dir``; ``trigger`` defaults to draining what is
-    available now and stopping."""
+    available now and stopping. ``mode`` is ``append`` (file sink) or ``complete`` (whole
+    result per batch); update mode would need a keyed merge into the table and is refused."""
+    if mode not in ("append", "complete"):
+        raise ValueError(f"output mode {mode!r}: use 'append' or 'complete'")
     trigger = trigger or {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir).trigger(**trigger)
     if query_name:

@@ -162,3 +162,16 @@ def test_writers_never_replace_a_folder_they_were_handed(spark):
         drain_to_table(country_totals(file_stream(spark, landing, RETAIL_FEED)), f"{base}/t", f"{base}/c",
                        mode="complete")
     assert [r.value for r in read_lines(spark, path).collect()] == ["keep"]
+
+
+def test_csv_landing_stream_with_declared_schema(spark):
+    landing = fresh_dir(spark, "csv_landing")
+    whole_seconds = [feed_row(i, "AB"[i % 2], T0 + dt.timedelta(minutes=i), T0 + dt.timedelta(minutes=i + 1),
+                              price=i * 0.5) for i in range(12)]
+    feed_rows(spark, whole_seconds).repartition(3).write.option("header", "true").csv(landing)
+    base = fresh_dir(spark, "csv_stream")
+    stream = file_stream(spark, landing, RETAIL_FEED, fmt="csv", header="true")
+    out = drain_to_table(stream, f"{base}/t", f"{base}/c", mode="append")
+    assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in feed_rows(spark, whole_seconds).collect())
+    with pytest.raises(ValueError):
+        drain_to_table(stream, f"{base}/t2", f"{base}/c2", mode="update")
