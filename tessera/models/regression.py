@@ -34,10 +34,10 @@ def fit_least_squares(train: DataFrame, features: Sequence[str], label: str) ->
 
 
 def keep_model(model: PipelineModel, path: str) -> PipelineModel:
-    """Save a fitted pipeline to ``path`` and return it loaded back, ready to score new rows
-    in this or any later job."""
+    """Save a fitted pipeline to ``path`` (load it with ``PipelineModel.load`` to score new rows
+    in any later job) and return it for scoring in this one."""
     model.write().save(path)
-    return PipelineModel.load(path)
+    return model
 
 
 def linear_stage(model: PipelineModel) -> LinearRegressionModel:

@@ -55,8 +55,8 @@ def ad_multiple_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ad_holdout_residuals(spark: SparkSession, folder: str) -> DataFrame:
-    """Score held-out markets with the fitted TV-and-radio pipeline model, kept on storage
-    and loaded back as any later scoring job would."""
+    """Score held-out markets with the fitted TV-and-radio pipeline model, which is also kept
+    on storage for scoring unlabelled rows later."""
     ads, model = tv_radio_model(spark, folder)
     kept = keep_model(model, fresh_dir(spark, "sales_model"))
     scored = kept.transform(ads.where(~F.col("is_train")))

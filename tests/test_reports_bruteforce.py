@@ -315,3 +315,19 @@ def test_kafka_publish_batch_matches_encoding(spark):
     assert sorted((bytes(r.key), None if r.value is None else bytes(r.value)) for r in batch) == sorted(
         (r.key.encode(), None if r.value is None else r.value.encode()) for r in encoded)
     assert {r.topic for r in batch} == {"ad-spend"}
+
+
+def test_kept_model_scores_like_the_fitted_one(spark):
+    from pyspark.ml import PipelineModel
+
+    from tessera.models.regression import fit_least_squares, keep_model
+    from tessera.session import fresh_dir
+
+    ads = spark.read.parquet(f"{folder_of('sf0.01')}/ad_spend.parquet").dropna()
+    model = fit_least_squares(ads, ["tv", "radio"], "sales")
+    path = fresh_dir(spark, "kept_model")
+    keep_model(model, path)
+    again = PipelineModel.load(path)
+    a = [r.prediction for r in model.transform(ads).orderBy("id").collect()]
+    b = [r.prediction for r in again.transform(ads).orderBy("id").collect()]
+    assert a == b
