@@ -2,9 +2,9 @@
 
 * Append mode writes through the Parquet file sink, whose commit log makes each
   micro-batch's files visible exactly once, even when a batch is retried.
-* Complete and update modes go through ``foreachBatch``: the batch result is written over
-  the table folder (complete mode: the whole result table each time), which is idempotent
-  when a failed batch is replayed from the checkpoint.
+* Complete mode goes through ``foreachBatch``: each batch's whole result table is written
+  over the table folder, which is idempotent when a failed batch is replayed from the
+  checkpoint.
 
 Every query gets its own checkpoint folder; restarting with the same folder resumes from the
 last committed offsets, so no file is read twice or skipped.
@@ -65,7 +65,6 @@ def drain_to_table(stream: DataFrame, table_dir: str, checkpoint_dir: str, mode:
     return stream.sparkSession.read.parquet(table_dir)
 
 
-
 def _table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path)
