@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 def _stack(df: DataFrame, names: Sequence[str], value_cols: Sequence[Sequence[str]], out: Sequence[str]) -> DataFrame:
     """Turn one wide row into one row per name: (name, *values) in the given order."""
     width = len(out)
+
+    def literal(name: str) -> str:
+        return "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
     args = ", ".join(
-        f"'{n}', " + ", ".join(f"`{c}`" for c in cols) for n, cols in zip(names, value_cols)
+        f"{literal(n)}, " + ", ".join(f"`{c}`" for c in cols) for n, cols in zip(names, value_cols)
     )
     return df.selectExpr(f"stack({len(names)}, {args}) AS (`column_name`, " +
                          ", ".join(f"`{o}`" for o in out) + ")").select("column_name", *out[:width])

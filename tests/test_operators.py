@@ -166,3 +166,8 @@ def test_month_grid_fills_empty_cells(spark):
     assert got[("X", dt.date(2024, 1, 1))] == (decimal.Decimal("3.00"), 1)
     assert got[("Y", dt.date(2024, 2, 1))] == (decimal.Decimal("-2.00"), 1)
     assert got[("X", dt.date(2024, 3, 1))] == (decimal.Decimal("0.00"), 0)
+
+
+def test_profiles_take_any_column_name(spark):
+    df = spark.createDataFrame([(None, "a")], "`it's` string, `two words` string")
+    assert rows(null_profile(df)) == [("it's", 1), ("two words", 0)]
