@@ -87,3 +87,5 @@ WITH a AS (
 SELECT b0 AS intercept, b1 AS slope, n AS n_train, sqrt(avg(power(sales - b0 - b1 * spend, 2))) AS rmse, r2
 FROM a, f GROUP BY b0, b1, n, r2
 """
+
+SQL_CHECKED_REPORTS = ["ad_simple_regression"]

@@ -236,7 +236,7 @@ WHERE (SELECT COUNT(*) FROM t t2 WHERE t2.workclass = t.workclass) >= m.min_coun
   AND (SELECT COUNT(*) FROM t t2 WHERE t2.native_country = t.native_country) >= m.min_count
 """
 
-WITH_SQL = [
+SQL_CHECKED_REPORTS = [
     "clean_census", "census_cleaning_funnel", "census_category_profile", "census_sentinel_profile",
     "census_missing_patterns", "census_describe", "census_sums_by_workclass", "census_rare_class_cutoff",
 ]

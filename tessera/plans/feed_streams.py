@@ -70,14 +70,14 @@ def stream_arrivals_by_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Batch statements of the same windows, used to check the streams.
-HOURLY_PRICE_BY_COUNTRY_SQL = """
+STREAM_HOURLY_PRICE_BY_COUNTRY_SQL = """
 SELECT time_bucket(INTERVAL 1 HOUR, invoice_ts) AS window_start,
        time_bucket(INTERVAL 1 HOUR, invoice_ts) + INTERVAL 1 HOUR AS window_end,
        country, SUM(unit_price) AS price_sum, COUNT(*) AS events
 FROM retail_feed GROUP BY 1, 2, 3
 """
 
-SLIDING_COUNTRY_SQL = """
+STREAM_SLIDING_COUNTRY_SQL = """
 WITH w AS (
   SELECT to_timestamp((floor(epoch(invoice_ts) / 2700) - k) * 2700) AS window_start, invoice_ts, unit_price
   FROM retail_feed, range(0, 3) r(k) WHERE country = 'Avalonia'
@@ -88,7 +88,7 @@ FROM w WHERE invoice_ts >= window_start AND invoice_ts < window_start + INTERVAL
 GROUP BY 1
 """
 
-ARRIVALS_BY_WINDOW_SQL = """
+STREAM_ARRIVALS_BY_WINDOW_SQL = """
 WITH w AS (
   SELECT to_timestamp((floor(epoch(arrival_ts) / 10) - k) * 10) AS window_start, arrival_ts
   FROM retail_feed, range(0, 3) r(k)
@@ -97,12 +97,10 @@ SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, COUNT(*) A
 FROM w WHERE arrival_ts >= window_start AND arrival_ts < window_start + INTERVAL 30 SECOND
 GROUP BY 1
 """
-STREAM_HOURLY_PRICE_BY_COUNTRY_SQL = HOURLY_PRICE_BY_COUNTRY_SQL
-STREAM_SLIDING_COUNTRY_SQL = SLIDING_COUNTRY_SQL
-STREAM_ARRIVALS_BY_WINDOW_SQL = ARRIVALS_BY_WINDOW_SQL
 
-WITH_SQL = ["stream_hourly_price_by_country", "stream_sliding_country", "stream_arrivals_by_window",
+SQL_CHECKED_REPORTS = ["stream_hourly_price_by_country", "stream_sliding_country", "stream_arrivals_by_window",
             "feed_lateness_profile"]
+ORDERED = {"feed_lateness_profile": True}
 
 
 # Reports over a folder of feed files, as delivered to a landing folder.

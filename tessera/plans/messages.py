@@ -84,4 +84,4 @@ SELECT CAST(key AS VARCHAR) AS key, CAST(value AS VARCHAR) AS value, topic, part
 FROM kafka_messages
 """
 
-WITH_SQL = ["ad_spend_messages", "kafka_ad_values_parse", "stream_kafka_decode"]
+SQL_CHECKED_REPORTS = ["ad_spend_messages", "kafka_ad_values_parse", "stream_kafka_decode"]

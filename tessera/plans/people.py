@@ -161,7 +161,7 @@ SELECT row_no, CASE WHEN ('0x' || substr(md5('142:' || CAST(row_no AS VARCHAR)),
 FROM people
 """
 
-WITH_SQL = [
+SQL_CHECKED_REPORTS = [
     "mean_income_by_job", "department_averages_over_25", "job_frequency", "city_count_sql",
     "people_null_profile", "people_assets_exploded", "people_keyed_split",
 ]

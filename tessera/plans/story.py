@@ -72,5 +72,5 @@ def story_line_forms(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-WITH_SQL = ["story_word_count", "story_top_words", "story_corpus_counts"]
+SQL_CHECKED_REPORTS = ["story_word_count", "story_top_words", "story_corpus_counts"]
 ORDERED = {"story_top_words": True}

@@ -8,7 +8,7 @@ import os
 import pytest
 from oracle import assert_same, duckdb_rows
 
-from tessera.plans import census, feed_streams, orders, people, retail, story
+from tessera.plans import advertising, census, feed_streams, messages, orders, people, retail, story
 
 CASES = [
     (orders.top_products_by_revenue, orders.TOP_PRODUCTS_BY_REVENUE_SQL, True),
@@ -30,8 +30,7 @@ CASES = [
     (retail.stock_code_set_ops, retail.STOCK_CODE_SET_OPS_SQL, False),
 ]
 CASES += [(getattr(m, n), getattr(m, n.upper() + "_SQL"), getattr(m, "ORDERED", {}).get(n, False))
-          for m in (census, people, story) for n in m.WITH_SQL]
-CASES.append((feed_streams.feed_lateness_profile, feed_streams.FEED_LATENESS_PROFILE_SQL, True))
+          for m in (census, people, story, feed_streams, messages, advertising) for n in m.SQL_CHECKED_REPORTS]
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
