@@ -1,8 +1,8 @@
 """Join building blocks: size-checked broadcast lookups, cogroups, nested pairs, join audits.
 
-Large fact tables meet small dimension tables through a broadcast only after the dimension's
-row count has been bounded by a cheap ``limit(n + 1).count()``; above the bound the join is
-left to a shuffle, where adaptive execution splits skewed partitions. Anything keyed by a
+Large fact tables meet small dimension tables through a broadcast only after one cheap job
+over at most ``n + 1`` rows has bounded the dimension's row count and byte size; above the
+bound the join is left to a shuffle, where adaptive execution splits skewed partitions. Anything keyed by a
 possibly hot key (a product on a third of all lines) is pre-aggregated before it is shuffled.
 """
 
@@ -13,20 +13,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may have and still be shipped whole to every task. At ~100 bytes a row
-# this keeps a broadcast near 20 MB, well under the default 8 GB broadcast limit and small
-# enough to sit in every executor's memory beside its tasks.
+# Bounds for a side that is shipped whole to every task: at most this many rows and about
+# this many bytes of row text, well under Spark's 8 GB broadcast limit and small enough to
+# sit in every executor's memory beside its tasks.
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows whose JSON text totals at most
+    ``max_bytes``; one job that reads at most ``max_rows + 1`` rows."""
+    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
+    return row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast for ``df`` when its size is proven small, else leave it to the planner."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                       max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast for ``df`` when its size is proven small, else leave it to the planner
+    (a shuffle join that adaptive execution may still turn into a broadcast at run time)."""
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
 
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,

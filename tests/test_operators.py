@@ -171,3 +171,12 @@ def test_month_grid_fills_empty_cells(spark):
 def test_profiles_take_any_column_name(spark):
     df = spark.createDataFrame([(None, "a")], "`it's` string, `two words` string")
     assert rows(null_profile(df)) == [("it's", 1), ("two words", 0)]
+
+
+def test_broadcast_guard_bounds_rows_and_bytes(spark):
+    from tessera.operators.joins import is_small
+
+    df = spark.range(0, 1000).selectExpr("id", "repeat('x', 100) AS pad")
+    assert is_small(df, max_rows=1000, max_bytes=10**6)
+    assert not is_small(df, max_rows=999, max_bytes=10**6)
+    assert not is_small(df, max_rows=1000, max_bytes=50_000)
