@@ -15,6 +15,7 @@ import sys
 
 
 def resolve(report: str):
+    """The report function named ``<module>.<function>`` under tessera.plans."""
     module_name, _, function_name = report.rpartition(".")
     if not module_name:
         raise SystemExit(f"report must be <module>.<function>, got {report!r}")
@@ -26,6 +27,7 @@ def resolve(report: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments, run the report, write or show its result."""
     parser = argparse.ArgumentParser(prog="python -m tessera", description=__doc__.splitlines()[0])
     parser.add_argument("report", help="<module>.<function> under tessera.plans, e.g. orders.top_products_by_revenue")
     parser.add_argument("data_folder", help="folder holding one Parquet file per table")

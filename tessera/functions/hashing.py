@@ -30,4 +30,5 @@ def in_training(seed: int | str, *parts: str | Column, train_fraction: float = 0
 
 
 def split_label(seed: int | str, *parts: str | Column, train_fraction: float = 0.8) -> Column:
+    """'train' or 'test' from the key hash."""
     return F.when(in_training(seed, *parts, train_fraction=train_fraction), "train").otherwise("test")

@@ -42,6 +42,7 @@ def feature_pipeline(invalid: str = "error") -> Pipeline:
 
 
 def label_indexer() -> StringIndexer:
+    """Index of the income class by frequency (ties by name)."""
     return StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="frequencyDesc")
 
 

@@ -22,6 +22,7 @@ INTERCEPT = "intercept"
 
 
 def least_squares_pipeline(features: Sequence[str], label: str, **params) -> Pipeline:
+    """Assembler plus unregularised normal-equation LinearRegression."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
     lr = LinearRegression(featuresCol="features", labelCol=label, predictionCol="prediction",
                           solver="normal", regParam=0.0, elasticNetParam=0.0, **params)
@@ -41,6 +42,7 @@ def keep_model(model: PipelineModel, path: str) -> PipelineModel:
 
 
 def linear_stage(model: PipelineModel) -> LinearRegressionModel:
+    """The fitted LinearRegressionModel at the end of a pipeline."""
     return model.stages[-1]
 
 
@@ -80,6 +82,7 @@ class FitStats:
 
 
 def fit_stats(model: PipelineModel) -> FitStats:
+    """Training row count, RMSE (divisor n), R squared and adjusted R squared."""
     s = linear_stage(model).summary
     return FitStats(int(s.numInstances), float(s.rootMeanSquaredError), float(s.r2), float(s.r2adj))
 

@@ -19,6 +19,7 @@ from tessera.operators.joins import broadcast_if_small
 
 
 def string_columns(df: DataFrame) -> list[str]:
+    """Names of the string columns of a DataFrame."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 

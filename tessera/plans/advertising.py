@@ -41,11 +41,13 @@ def ad_simple_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tv_radio_model(spark: SparkSession, folder: str):
+    """Advertising rows with the training flag, and the least-squares model of sales on TV and radio."""
     ads = _ads(spark, folder, ["tv", "radio", "sales"])
     return ads, fit_least_squares(_train(ads), ["tv", "radio"], "sales")
 
 
 def ad_multiple_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales on TV and radio spend by least squares on training markets, with RMSE, R squared and adjusted R squared."""
     _, model = tv_radio_model(spark, folder)
     b_tv, b_radio, intercept = coefficient_terms(model, ["tv", "radio"])
     s = fit_stats(model)
@@ -64,12 +66,14 @@ def ad_holdout_residuals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ad_coefficient_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates, standard errors, t and p values of the three-channel model, least significant first."""
     ads = _ads(spark, folder, [*CHANNELS, "sales"])
     model = fit_least_squares(_train(ads), CHANNELS, "sales")
     return terms_frame(spark, coefficient_terms(model, CHANNELS)).orderBy(F.desc("p_value"))
 
 
 def ad_backward_elimination(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFrame:
+    """The advertising model after dropping insignificant channels one at a time (alpha 0.05)."""
     ads = _ads(spark, folder, [*CHANNELS, "sales"])
     model, kept, rounds = backward_eliminate(_train(ads), CHANNELS, "sales", alpha)
     return elimination_frame(spark, model, kept, rounds)

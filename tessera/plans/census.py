@@ -47,6 +47,7 @@ CLEAN_DDL = (
 
 
 def union_parts(parts: list[DataFrame]) -> DataFrame:
+    """Union the parts by column name, keeping every row."""
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -59,10 +60,12 @@ def normalise(rows: DataFrame) -> DataFrame:
 
 
 def has_sentinel() -> Column:
+    """True when workclass, occupation or native country contains '?'."""
     return any_contains(SENTINEL_COLUMNS, SENTINEL)
 
 
 def has_rare_class() -> Column:
+    """True when a row carries one of the hand-picked rare classes."""
     return contains_any_of(RARE_CLASSES)
 
 
@@ -109,6 +112,7 @@ def clean_census(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def census_cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows left after each cleaning step: all rows, without sentinels, without rare classes."""
     return cleaning_funnel(census_parts(spark, folder))
 
 
@@ -148,6 +152,7 @@ UNION ALL SELECT 3, 'no_rare_class', COUNT(*) FROM f WHERE NOT sentinel AND NOT
 
 
 def census_category_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency of every trimmed value of the nine categorical columns."""
     rows = trim_strings(read_table(spark, folder, "census_rows", CENSUS_TEXT_COLUMNS))
     return value_frequencies(rows, CENSUS_TEXT_COLUMNS)
 
@@ -159,6 +164,7 @@ CENSUS_CATEGORY_PROFILE_SQL = "\nUNION ALL\n".join(
 
 
 def census_sentinel_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column, in table order: rows whose text contains '?'."""
     return token_profile(read_table(spark, folder, "census_rows"), SENTINEL)
 
 
@@ -174,6 +180,7 @@ CENSUS_SENTINEL_PROFILE_SQL = "\nUNION ALL\n".join(
 
 
 def census_missing_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Value combinations among rows with a missing workclass, occupation or country, most frequent first."""
     cols = ["workclass", "occupation", "native_country", "output"]
     rows = normalise(read_table(spark, folder, "census_rows", cols)).where(has_sentinel())
     return rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("count")) \
@@ -187,6 +194,7 @@ GROUP BY 1, 2, 3, 4 ORDER BY count DESC, workclass, occupation, native_country,
 
 
 def census_describe(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, sample standard deviation, minimum and maximum of the six numeric columns."""
     return numeric_describe(read_table(spark, folder, "census_rows", CENSUS_NUMERIC_COLUMNS), CENSUS_NUMERIC_COLUMNS)
 
 
@@ -198,6 +206,7 @@ CENSUS_DESCRIBE_SQL = "\nUNION ALL\n".join(
 
 
 def census_sums_by_workclass(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and exact integer sums of the numeric columns per trimmed workclass."""
     rows = read_table(spark, folder, "census_rows", ["workclass", *CENSUS_NUMERIC_COLUMNS])
     return rows.groupBy(F.trim("workclass").alias("workclass")).agg(
         F.count(F.lit(1)).alias("rows"),

@@ -22,24 +22,29 @@ from tessera.streaming.windows import price_and_events, window_agg
 
 
 def hourly_price_by_country(feed: DataFrame) -> DataFrame:
+    """Price sum and events per country in one-hour event-time windows."""
     return window_agg(feed, "invoice_ts", "1 hour", price_and_events(), keys=["country"])
 
 
 def sliding_country(feed: DataFrame, country: str, size: str = "2 hours", slide: str = "45 minutes") -> DataFrame:
+    """Price sum and events of one country in sliding event-time windows."""
     one = feed.where(F.col("country") == country)
     agg = window_agg(one, "invoice_ts", size, price_and_events(), slide=slide)
     return agg.select("window_start", "window_end", F.lit(country).alias("country"), "price_sum", "events")
 
 
 def sliding_by_country(feed: DataFrame, size: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+    """Price sum and events per country in sliding event-time windows."""
     return window_agg(feed, "invoice_ts", size, price_and_events(), keys=["country"], slide=slide)
 
 
 def arrivals_by_window(feed: DataFrame, size: str = "30 seconds", slide: str = "10 seconds") -> DataFrame:
+    """Rows per sliding window of arrival time."""
     return window_agg(feed, "arrival_ts", size, [F.count(F.lit(1)).alias("arrivals")], slide=slide)
 
 
 def country_totals(feed: DataFrame) -> DataFrame:
+    """Running events and quantity per country."""
     return feed.groupBy("country").agg(
         F.count(F.lit(1)).alias("events"), F.sum(F.col("quantity").cast("bigint")).alias("quantity_sum"))
 
@@ -55,16 +60,19 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hourly_price_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly price sums per country over the feed read as a stream, late rows included (complete mode)."""
     result = run_complete(spark, hourly_price_by_country(_feed(spark, folder)), "hourly_price")
     return result.orderBy("window_start", "country")
 
 
 def stream_sliding_country(spark: SparkSession, folder: str, country: str = "Avalonia") -> DataFrame:
+    """Two-hour windows sliding every 45 minutes for one country over the feed stream."""
     result = run_complete(spark, sliding_country(_feed(spark, folder), country), "sliding_country")
     return result.orderBy("window_start")
 
 
 def stream_arrivals_by_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrivals per 30-second window sliding every 10 seconds over the feed stream."""
     result = run_complete(spark, arrivals_by_window(_feed(spark, folder)), "arrivals")
     return result.orderBy("window_start")
 
@@ -160,6 +168,7 @@ def lateness_profile(feed: DataFrame) -> DataFrame:
 
 
 def feed_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival-delay buckets of the event feed, to choose a watermark."""
     return lateness_profile(read_table(spark, folder, "retail_feed", ["invoice_ts", "arrival_ts"]))
 
 

@@ -52,6 +52,7 @@ TERM_STATS_SCHEMA = T.StructType([
 
 
 def life_expectancy_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Least squares of life expectancy on year, eighteen indicators and status, with t and p values and fit statistics."""
     rows = life_rows(spark, folder)
     model = fit_least_squares(rows.where("is_train"), PREDICTORS, LABEL)
     s = fit_stats(model)
@@ -61,6 +62,7 @@ def life_expectancy_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def life_expectancy_elimination(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFrame:
+    """The life-expectancy model after backward elimination of insignificant indicators."""
     rows = life_rows(spark, folder)
     model, kept, rounds = backward_eliminate(rows.where("is_train"), PREDICTORS, LABEL, alpha)
     return elimination_frame(spark, model, kept, rounds)

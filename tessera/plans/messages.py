@@ -21,6 +21,7 @@ AD_TOPIC = "ad-spend"
 
 
 def ad_spend_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Advertising rows encoded as message records: id as key, comma-joined figures as value."""
     return encode_records(read_table(spark, folder, "ad_spend", ["id", *AD_FIELDS]), "id", AD_FIELDS)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import int_div, money
-from tessera.operators.joins import broadcast_if_small, cogroup_lists, join_audit, keys_absent_from, lookup, nested_pairs
+from tessera.operators.joins import cogroup_lists, join_audit, keys_absent_from, lookup, nested_pairs
 from tessera.operators.ranking import top_k
 from tessera.sources.tables import read_table
 
@@ -33,6 +33,7 @@ def top_products(items: DataFrame, products: DataFrame, k: int = 10) -> DataFram
 
 
 def top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with the highest exact revenue, with their catalogue names."""
     items = read_table(spark, folder, "order_items", ["order_item_product_id", "order_item_subtotal"])
     products = read_table(spark, folder, "products", ["product_id", "product_name"])
     return top_products(items, products, k=10)
@@ -53,6 +54,7 @@ ORDER BY b.revenue DESC, b.product_id ASC
 
 
 def order_items_with_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order line with its product name and category; nulls when the catalogue lacks the id."""
     items = read_table(spark, folder, "order_items", ["order_item_id", "order_item_product_id"])
     products = read_table(spark, folder, "products", ["product_id", "product_name", "product_category_id"])
     named = lookup(items, products, "order_item_product_id", "product_id", ["product_name", "product_category_id"])
@@ -68,6 +70,7 @@ FROM order_items i LEFT JOIN products p ON p.product_id = i.order_item_product_i
 
 
 def products_never_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue products that no order line refers to."""
     items = read_table(spark, folder, "order_items", ["order_item_product_id"])
     products = read_table(spark, folder, "products", ["product_id", "product_name", "product_price"])
     return keys_absent_from(products, "product_id", items, "order_item_product_id")
@@ -80,6 +83,7 @@ WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_item_product_id = p.
 
 
 def product_cogroup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product id on either side: its ordered quantities and its catalogue prices, sorted."""
     items = read_table(spark, folder, "order_items", ["order_item_product_id", "order_item_quantity"])
     products = read_table(spark, folder, "products", ["product_id", "product_price"])
     return cogroup_lists(items, products, "order_item_product_id", "product_id",
@@ -101,12 +105,14 @@ FROM q FULL OUTER JOIN p ON q.product_id = p.product_id
 
 
 def order_item_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each matching (order line, product) pair, each side kept whole as a nested record."""
     items = read_table(spark, folder, "order_items")
     products = read_table(spark, folder, "products")
     return nested_pairs(items, products, ("order_item_product_id", "product_id"), "item", "product")
 
 
 def order_items_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Line count, total quantity, total subtotal in exact cents and integer mean quantity per line."""
     items = read_table(spark, folder, "order_items", ["order_item_quantity", "order_item_subtotal"])
     totals = items.agg(
         F.count(F.lit(1)).alias("n"),
@@ -127,6 +133,7 @@ FROM order_items
 
 
 def cheapest_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten lines with the lowest subtotal (ties by line id), ranked."""
     items = read_table(spark, folder, "order_items", ["order_item_id", "order_item_product_id", "order_item_subtotal"])
     return top_k(items, [F.asc("order_item_subtotal"), F.asc("order_item_id")], 10, rank_col="rank") \
         .withColumn("rank", F.col("rank").cast("int"))
@@ -146,6 +153,7 @@ def order_items_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_product_join_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows on each side, joined rows and unmatched order lines, from per-key counts."""
     items = read_table(spark, folder, "order_items", ["order_item_product_id"])
     products = read_table(spark, folder, "products", ["product_id"])
     return join_audit(items, products, "order_item_product_id", "product_id")
@@ -160,7 +168,7 @@ SELECT (SELECT COUNT(*) FROM order_items) AS item_rows,
 """
 
 __all__ = [
-    "broadcast_if_small", "cheapest_order_lines", "order_item_product_pairs", "order_items_sample",
+    "cheapest_order_lines", "order_item_product_pairs", "order_items_sample",
     "order_items_totals", "order_items_with_names", "order_product_join_counts", "product_cogroup",
     "products_never_ordered", "top_products", "top_products_by_revenue",
 ]

@@ -58,6 +58,7 @@ def people_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mean_income_by_job(spark: SparkSession, folder: str) -> DataFrame:
+    """People, income sum and mean income per job exactly as written."""
     people = read_table(spark, folder, "people", ["job", "monthly_income"])
     return people.groupBy("job").agg(
         F.count(F.lit(1)).alias("people"),
@@ -73,6 +74,7 @@ FROM people GROUP BY job
 
 
 def department_averages_over_25(spark: SparkSession, folder: str) -> DataFrame:
+    """Members, mean age and mean income per job among people older than 25."""
     people = read_table(spark, folder, "people", ["job", "age", "monthly_income"])
     return people.where(F.col("age") > 25).groupBy("job").agg(
         F.count(F.lit(1)).alias("members"),
@@ -88,6 +90,7 @@ FROM people WHERE age > 25 GROUP BY job
 
 
 def job_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """People per job, most frequent first (ties by job)."""
     people = read_table(spark, folder, "people", ["job"])
     return people.groupBy("job").agg(F.count(F.lit(1)).alias("people")).orderBy(F.desc("people"), F.asc("job"))
 
@@ -109,6 +112,7 @@ CITY_COUNT_SQL_SQL = CITY_COUNT_QUERY.format(view="people")
 
 
 def people_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Null count of every column of the people table, in table order."""
     return null_profile(read_table(spark, folder, "people"))
 
 
@@ -135,6 +139,7 @@ FROM (SELECT row_no, string_split(assets, '|') AS parts FROM people WHERE assets
 
 
 def people_string_functions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person: name and city joined, formatted income, capitalised name, length, pieces, second piece and collapsed spacing."""
     people = read_table(spark, folder, "people", ["row_no", "name", "city", "monthly_income"])
     parts = space_tokens("name")
     return people.select(

@@ -47,6 +47,7 @@ def write_and_reread(df: DataFrame, path: str, ddl: str, mode: str = "errorifexi
 
 
 def retail_typed_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw retail lines typed (timestamp, decimal price, line value), written as Parquet and read back with the declared schema."""
     lines = spark.read.schema(RETAIL_LINES).parquet(f"{folder.rstrip('/')}/retail_lines.parquet")
     return write_and_reread(type_retail_lines(lines), fresh_dir(spark, "retail_typed"), TYPED_RETAIL_DDL,
                             mode="overwrite")
@@ -76,6 +77,7 @@ def cancelled_total(lines: DataFrame, prefix: str = "C") -> DataFrame:
 
 
 def cancelled_invoice_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed value of all cancelled lines (invoice numbers starting with C); no row when none."""
     return cancelled_total(read_table(spark, folder, "retail_lines", ["invoice_no", "quantity", "unit_price"]))
 
 
@@ -95,6 +97,7 @@ def keyword_lines(lines: DataFrame, keyword: str, min_price: float) -> DataFrame
 
 
 def keyword_lines_over_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines mentioning COFFEE whose price exceeds 20, with the parsed price."""
     return keyword_lines(read_table(spark, folder, "retail_lines"), "COFFEE", 20)
 
 
@@ -126,6 +129,7 @@ AVG_QUANTITY_BY_DESCRIPTION_SQL = AVG_QUANTITY_BY_DESCRIPTION_QUERY.format(view=
 
 
 def invoice_date_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct invoice date text parsed, with formatted forms, year, epoch seconds and the date 365 days on."""
     dates = read_table(spark, folder, "retail_lines", ["invoice_date"]) \
         .where(F.col("invoice_date").isNotNull()).distinct()
     ts = day_first_timestamp("invoice_date")
@@ -183,6 +187,7 @@ def month_grid_revenue(lines: DataFrame, first_month: dt.date, last_month: dt.da
 
 
 def monthly_revenue_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and line count for every country and every month from December 2023 to December 2024."""
     lines = read_table(spark, folder, "retail_lines", ["country", "invoice_date", "quantity", "unit_price"])
     return month_grid_revenue(lines, dt.date(2023, 12, 1), dt.date(2024, 12, 1))
 
@@ -238,6 +243,7 @@ SELECT quantity, COUNT(*) AS count FROM retail_lines GROUP BY quantity HAVING qu
 
 
 def distinct_invoice_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (invoice number, date text, customer, country) headers, by invoice number."""
     lines = read_table(spark, folder, "retail_lines", ["invoice_no", "invoice_date", "customer_id", "country"])
     return lines.distinct().orderBy("invoice_no")
 
@@ -266,6 +272,7 @@ def code_comparison(lines: DataFrame, feed: DataFrame, code: str = "stock_code")
 
 
 def stock_code_set_ops(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock codes of the batch lines against the event feed: counts on each side, shared, lines-only."""
     lines = read_table(spark, folder, "retail_lines", ["stock_code"])
     feed = read_table(spark, folder, "retail_feed", ["stock_code"])
     return code_comparison(lines, feed)

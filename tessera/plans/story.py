@@ -22,6 +22,7 @@ def _lines(spark: SparkSession, folder: str, columns=("value",)) -> DataFrame:
 
 
 def story_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Every space-separated token of the story with its count, most frequent first."""
     return word_counts(_lines(spark, folder), "value").orderBy(F.desc("count"), F.asc("word"))
 
 
@@ -30,11 +31,13 @@ STORY_WORD_COUNT_SQL = _TOKENS_SQL + "SELECT word, COUNT(*) AS count FROM t GROU
 
 
 def story_word_count_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts after lower-casing and dropping empty tokens and 'bir'."""
     counts = word_counts(_lines(spark, folder), "value", lower=True, drop=STOP_WORDS)
     return counts.orderBy(F.desc("count"), F.asc("word"))
 
 
 def story_top_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The twenty most frequent tokens, ties by word descending, ranked."""
     counts = word_counts(_lines(spark, folder), "value")
     return top_k(counts, [F.desc("count"), F.desc("word")], k).withColumn("rank", F.col("rank").cast("int"))
 
@@ -46,6 +49,7 @@ FROM t GROUP BY word ORDER BY count DESC, word DESC LIMIT 20
 
 
 def story_corpus_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, tokens and distinct tokens of the story."""
     return corpus_size(_lines(spark, folder), "value")
 
 
@@ -57,10 +61,12 @@ SELECT (SELECT COUNT(*) FROM story_lines) AS lines,
 
 
 def story_char_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency of each upper-cased character of the story."""
     return char_counts(_lines(spark, folder), "value")
 
 
 def story_line_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Upper, lower and title case, length and trimmed form of every line."""
     lines = _lines(spark, folder, ("line_id", "value"))
     return lines.select(
         "line_id",

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of the Parquet file of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

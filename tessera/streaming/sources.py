@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType | str, fmt: str = "parquet",
                 glob: str | None = None, max_files: int | None = None, **options: str) -> DataFrame:
+    """Stream the files arriving in ``folder`` with a declared schema."""
     reader = spark.readStream.format(fmt).schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
