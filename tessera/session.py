@@ -59,3 +59,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+MB = 1024 * 1024
+
+
+def scale_conf(input_bytes: int, target_partition_bytes: int = 256 * MB) -> dict[str, str]:
+    """Settings that keep scan splits and shuffle partitions near ``target_partition_bytes``
+    for an input of ``input_bytes``.
+
+    Scan splits are capped at the target size. The shuffle starts with enough partitions for
+    the whole input to pass through at the target size (the worst case of a shuffle that does
+    not shrink the data); adaptive execution then coalesces small partitions and splits
+    skewed ones around the same advisory size. At 100 TB and 256 MB this starts about 400,000
+    shuffle partitions, which adaptive execution merges for aggregates that shrink the data.
+    """
+    partitions = max(200, -(-int(input_bytes) // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }

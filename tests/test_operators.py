@@ -180,3 +180,12 @@ def test_broadcast_guard_bounds_rows_and_bytes(spark):
     assert is_small(df, max_rows=1000, max_bytes=10**6)
     assert not is_small(df, max_rows=999, max_bytes=10**6)
     assert not is_small(df, max_rows=1000, max_bytes=50_000)
+
+
+def test_scale_conf_sizes_partitions():
+    from tessera.session import MB, scale_conf
+
+    conf = scale_conf(100 * 1024 ** 4)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * MB)
+    assert conf["spark.sql.files.maxPartitionBytes"] == str(256 * MB)
+    assert scale_conf(10 * MB)["spark.sql.shuffle.partitions"] == "200"
