@@ -73,6 +73,10 @@ def scale_conf(input_bytes: int, target_partition_bytes: int = 256 * MB) -> dict
     not shrink the data); adaptive execution then coalesces small partitions and splits
     skewed ones around the same advisory size. At 100 TB and 256 MB this starts about 400,000
     shuffle partitions, which adaptive execution merges for aggregates that shrink the data.
+
+    Stateful streams are not re-planned adaptively: they fix their state partition count from
+    ``spark.sql.shuffle.partitions`` when first started, so start them with a count sized to
+    their state rather than to a batch input.
     """
     partitions = max(200, -(-int(input_bytes) // target_partition_bytes))
     return {
