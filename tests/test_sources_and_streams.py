@@ -175,3 +175,23 @@ def test_csv_landing_stream_with_declared_schema(spark):
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in feed_rows(spark, whole_seconds).collect())
     with pytest.raises(ValueError):
         drain_to_table(stream, f"{base}/t2", f"{base}/c2", mode="update")
+
+
+def test_watermark_finalises_windows_and_drops_rows_later_than_it(spark):
+    from tessera.streaming.windows import price_and_events, window_agg
+
+    landing = fresh_dir(spark, "watermark_landing")
+    batches = [
+        [feed_row(1, "A", T0 + dt.timedelta(minutes=5), T0), feed_row(2, "A", T0 + dt.timedelta(minutes=10), T0)],
+        [feed_row(3, "A", T0 + dt.timedelta(hours=3), T0)],
+        # Event time 10:30 arrives after the watermark (12:00) has passed its window.
+        [feed_row(4, "A", T0 + dt.timedelta(minutes=30), T0), feed_row(5, "A", T0 + dt.timedelta(hours=3, minutes=10), T0)],
+    ]
+    base = fresh_dir(spark, "watermark_run")
+    for rows in batches:
+        # Each delivery is drained before the next lands; the checkpoint carries the watermark.
+        feed_rows(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        stream = file_stream(spark, landing, RETAIL_FEED)
+        hourly = window_agg(stream, "invoice_ts", "1 hour", price_and_events(), keys=["country"], watermark="1 hour")
+        out = drain_to_table(hourly, f"{base}/t", f"{base}/c", mode="append")
+    assert [(r.window_start, r.events) for r in out.collect()] == [(T0, 2)]
