@@ -44,3 +44,10 @@ def money(c: str | Column, precision: int = 18, scale: int = 2) -> Column:
 def int_div(numerator: str, denominator: str) -> Column:
     """Integer division of two named columns, truncated toward zero; null when dividing by zero."""
     return F.expr(f"CASE WHEN {denominator} = 0 THEN NULL ELSE {numerator} div {denominator} END")
+
+
+def text_to_int(c: str | Column) -> Column:
+    """Whole part of numeric text as a bigint, truncated toward zero ('3300.99' gives 3300);
+    null when unreadable. The text goes through a decimal first, since a direct cast of
+    fractional text to an integer fails under ANSI rules."""
+    return _col(c).try_cast("decimal(38,10)").cast("bigint")
