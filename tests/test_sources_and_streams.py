@@ -195,3 +195,24 @@ def test_watermark_finalises_windows_and_drops_rows_later_than_it(spark):
         hourly = window_agg(stream, "invoice_ts", "1 hour", price_and_events(), keys=["country"], watermark="1 hour")
         out = drain_to_table(hourly, f"{base}/t", f"{base}/c", mode="append")
     assert [(r.window_start, r.events) for r in out.collect()] == [(T0, 2)]
+
+
+def test_dirty_people_csv_read_and_standardised(spark):
+    from tessera.plans.people import standardise_people
+    from tessera.sources.tables import PEOPLE
+
+    path = fresh_dir(spark, "dirty_people")
+    # Made-up hand-entered records: a surplus field, a thousands dot, padding, blanks.
+    lines = [
+        "row_no,name,age,gender,job,city,monthly_income,assets",
+        "1,  ayşe yılmaz ,34,K,Mühendis, izmir ,4.800,ev|araba",
+        "2,MEHMET KAYA,41,,muhendis,İzmir,7200,araba,surplus",
+        "3,ali veli,,E,Doktor,,9100,",
+    ]
+    spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.text(path)
+    people = read_csv(spark, path, schema=PEOPLE)
+    got = {r.row_no: r for r in standardise_people(people).collect()}
+    assert (got[1].name, got[1].city, got[1].monthly_income, got[1].assets) == ("Ayşe Yılmaz", "IZMIR", 4.8, "ev|araba")
+    assert (got[2].name, got[2].gender, got[2].city, got[2].assets) == ("Mehmet Kaya", "Bilinmiyor", "İZMIR", "araba")
+    assert (got[3].age, got[3].city, got[3].assets) == (None, "Bilinmiyor", None)
+    assert got[2].job == "muhendis"
