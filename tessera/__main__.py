@@ -1,7 +1,7 @@
 """Run one report from the command line and write its result as Parquet.
 
     python -m tessera orders.top_products_by_revenue /data/tables /data/out/top_products
-    spark-submit --master yarn tessera/__main__.py census.clean_census /data/tables /data/out/census
+    spark-submit --master yarn --py-files tessera.zip tessera/__main__.py census.clean_census /data/tables /data/out/census
 
 The report is ``<module>.<function>`` under ``tessera.plans``. The output folder must not exist
 yet. With ``--show N`` the first N rows are printed instead of being written.
