@@ -63,3 +63,36 @@ def test_skewed_groupings_combine_map_side(spark, folder):
     for report in (orders.product_cogroup, retail.stock_codes_per_invoice, orders.order_product_join_counts):
         plan = plan_text(report(spark, folder))
         assert "partial_count" in plan
+
+
+def test_lookup_above_the_broadcast_bound_splits_a_hot_key(spark):
+    """Above the size bound the lookup is a shuffle join; adaptive execution splits the
+    partition of a key that carries a third of the rows (thresholds lowered for small data)."""
+    from pyspark.sql import functions as F
+
+    from tessera.operators.joins import lookup
+
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        hot = F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 1000)
+        fact = spark.range(30000).select(hot.alias("k"), "id")
+        dim = spark.range(1000).select(F.col("id").alias("k"), F.concat(F.lit("n"), F.col("id").cast("string")).alias("name"))
+        joined = lookup(fact, dim, "k", "k", ["name"], max_broadcast_rows=10)
+        rows = joined.collect()
+        assert len(rows) == 30000 and all(r.name == f"n{r.k}" for r in rows)
+        plan = plan_text(joined)
+        assert "isFinalPlan=true" in plan and "SortMergeJoin(skew=true)" in plan
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
