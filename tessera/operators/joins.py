@@ -1,7 +1,7 @@
 """Join building blocks: size-checked broadcast lookups, cogroups, nested pairs, join audits.
 
-Large fact tables meet small dimension tables through a broadcast only after one cheap job
-over at most ``n + 1`` rows has bounded the dimension's row count and byte size; above the
+Large fact tables meet small dimension tables through a broadcast only after a check that
+reads at most ``n + 1`` rows has bounded the dimension's row count and byte size; above the
 bound the join is left to a shuffle, where adaptive execution splits skewed partitions. Anything keyed by a
 possibly hot key (a product on a third of all lines) is pre-aggregated before it is shuffled.
 """
@@ -22,10 +22,16 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """True when ``df`` has at most ``max_rows`` rows whose JSON text totals at most
-    ``max_bytes``; one job that reads at most ``max_rows + 1`` rows."""
+    ``max_bytes``.
+
+    Only the size of each row (one integer) comes back, for at most ``max_rows + 1`` rows, and
+    the collect-limit path scans partitions incrementally, stopping as soon as that many rows
+    are seen; a limit under an aggregate would instead start a task on every partition of a
+    large input.
+    """
     size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
-    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
-    return row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
+    sizes = df.select(size.alias("b")).limit(max_rows + 1).collect()
+    return len(sizes) <= max_rows and sum(r["b"] or 0 for r in sizes) <= max_bytes
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
