@@ -224,19 +224,19 @@ RARE_PER_MILLION = 50
 
 
 def census_rare_class_cutoff(spark: SparkSession, folder: str) -> DataFrame:
-    """Trim every text value, then drop rows whose workclass, occupation or native country is
-    carried by fewer than 50 rows per million input rows (at least one)."""
-    rows = trim_strings(read_table(spark, folder, "census_rows"))
+    """Drop rows whose trimmed workclass, occupation or native country is carried by fewer
+    than 50 rows per million input rows (at least one). Those three columns are returned
+    trimmed; every other column is returned exactly as stored."""
+    rows = trim_strings(read_table(spark, folder, "census_rows"), SENTINEL_COLUMNS)
     return rare_value_filter(rows, SENTINEL_COLUMNS, per_million=RARE_PER_MILLION)
 
 
 CENSUS_RARE_CLASS_CUTOFF_SQL = """
 WITH t AS (
-  SELECT trim(split, ' ') AS split, age, trim(workclass, ' ') AS workclass, fnlwgt, trim(education, ' ') AS education,
-         education_num, trim(marital_status, ' ') AS marital_status, trim(occupation, ' ') AS occupation,
-         trim(relationship, ' ') AS relationship, trim(race, ' ') AS race, trim(sex, ' ') AS sex,
-         capital_gain, capital_loss, hours_per_week, trim(native_country, ' ') AS native_country,
-         trim(output, ' ') AS output
+  SELECT split, age, trim(workclass, ' ') AS workclass, fnlwgt, education,
+         education_num, marital_status, trim(occupation, ' ') AS occupation,
+         relationship, race, sex, capital_gain, capital_loss, hours_per_week,
+         trim(native_country, ' ') AS native_country, output
   FROM census_rows
 ), m AS (SELECT GREATEST(1.0, 50.0 * COUNT(*) / 1000000.0) AS min_count FROM t)
 SELECT t.* FROM t, m
