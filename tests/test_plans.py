@@ -96,3 +96,8 @@ def test_lookup_above_the_broadcast_bound_splits_a_hot_key(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_census_parts_push_their_predicate(spark, folder):
+    plan = plan_text(census.census_cleaning_funnel(spark, folder))
+    assert "EqualTo(split,train)" in plan and "EqualTo(split,test)" in plan
