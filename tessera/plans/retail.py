@@ -163,9 +163,10 @@ def month_grid_revenue(lines: DataFrame, first_month: dt.date, last_month: dt.da
     """Revenue and counted lines for every (country, month) between two months inclusive.
 
     One aggregate per (country, month) over all lines of known country, with the month null
-    when the date is unreadable or outside the period, gives both the country list and the
-    cells; the plan reuses its shuffle for both. The dense grid explodes a month sequence per
-    country (no cross join) and is left-joined to the cells, empty cells counting zero.
+    when the date is unreadable or outside the period, gives the cells and the country list;
+    the optimizer plans the list as a distinct over a one-column scan of the country. The
+    dense grid explodes a month sequence per country (no cross join) and is left-joined to the
+    cells, empty cells counting zero.
     """
     ts = day_first_timestamp("invoice_date")
     price = decimal_comma("unit_price")
