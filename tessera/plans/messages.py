@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import fresh_dir
-from tessera.sources.messages import decode_records, encode_records, parse_values, publish_records
+from tessera.sources.messages import decode_records, encode_records, flag_values, parse_values, publish_records
 from tessera.sources.tables import KAFKA_ENVELOPE, read_table
 from tessera.streaming.runner import drain_to_table
 from tessera.streaming.sources import table_stream
@@ -51,11 +51,20 @@ def parse_ad_records(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def kafka_ad_values_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed advertising records; malformed ones are written to a quarantine folder."""
+    """Typed advertising records, with malformed ones set aside, from one read of the topic.
+
+    Every record is parsed once and written partitioned by ``is_good``: the ``is_good=false``
+    partition is the quarantine (partition, offset and raw value of each malformed record),
+    and the good partition is read back as the result. Reading the topic once matters for a
+    live topic, where two reads need not see the same records.
+    """
     messages = spark.read.schema(KAFKA_ENVELOPE).parquet(f"{folder.rstrip('/')}/kafka_messages.parquet")
-    good, bad = parse_ad_records(messages)
-    bad.write.mode("overwrite").parquet(fresh_dir(spark, "ad_records_quarantine"))
-    return good
+    out = fresh_dir(spark, "ad_records")
+    flagged = flag_values(decode_records(messages), AD_FIELDS)
+    flagged.write.mode("overwrite").partitionBy("is_good").parquet(out)
+    # The declared schema types the partition column (discovery would read it as text).
+    good = spark.read.schema(flagged.schema).parquet(out).where(F.col("is_good"))
+    return good.select("key", "partition", "offset", *AD_FIELDS)
 
 
 KAFKA_AD_VALUES_PARSE_SQL = """

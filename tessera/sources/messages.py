@@ -39,24 +39,30 @@ def decode_records(df: DataFrame) -> DataFrame:
     )
 
 
-def parse_values(decoded: DataFrame, fields: Sequence[str], sep: str = ",") -> tuple[DataFrame, DataFrame]:
-    """Split text values into typed double fields.
+def flag_values(decoded: DataFrame, fields: Sequence[str], sep: str = ",") -> DataFrame:
+    """Split text values into typed double fields and flag each record.
 
-    Returns (good, quarantined): a record is good when its value splits into exactly
-    ``len(fields)`` pieces that are all decimal numbers; the rest keep their partition,
-    offset and raw value for inspection.
+    A record is good (``is_good``) when its value splits into exactly ``len(fields)`` pieces
+    that are all decimal numbers; the fields are null on the others. Key, partition, offset and
+    the raw value are kept on every record.
     """
     pieces = F.split(F.col("value"), sep, -1)
-    checks = [F.get(pieces, i).rlike(DECIMAL_NUMBER) for i in range(len(fields))]
     ok = F.col("value").isNotNull() & (F.size(pieces) == len(fields))
-    for c in checks:
-        ok = ok & F.coalesce(c, F.lit(False))
-    flagged = decoded.withColumn("__ok", ok)
-    good = flagged.where("__ok").select(
-        "key", "partition", "offset",
-        *[F.get(pieces, i).cast("double").alias(name) for i, name in enumerate(fields)],
+    for i in range(len(fields)):
+        ok = ok & F.coalesce(F.get(pieces, i).rlike(DECIMAL_NUMBER), F.lit(False))
+    return decoded.select(
+        "key", "partition", "offset", "value",
+        *[F.when(ok, F.get(pieces, i).cast("double")).alias(name) for i, name in enumerate(fields)],
+        ok.alias("is_good"),
     )
-    bad = flagged.where(~F.col("__ok")).select("key", "partition", "offset", "value")
+
+
+def parse_values(decoded: DataFrame, fields: Sequence[str], sep: str = ",") -> tuple[DataFrame, DataFrame]:
+    """(good, quarantined) views of :func:`flag_values`: good records with their typed fields;
+    the rest with their partition, offset and raw value for inspection."""
+    flagged = flag_values(decoded, fields, sep)
+    good = flagged.where("is_good").select("key", "partition", "offset", *fields)
+    bad = flagged.where(~F.col("is_good")).select("key", "partition", "offset", "value")
     return good, bad
 
 
