@@ -19,7 +19,10 @@ def resolve(report: str):
     module_name, _, function_name = report.rpartition(".")
     if not module_name:
         raise SystemExit(f"report must be <module>.<function>, got {report!r}")
-    module = importlib.import_module(f"tessera.plans.{module_name}")
+    try:
+        module = importlib.import_module(f"tessera.plans.{module_name}")
+    except ModuleNotFoundError:
+        raise SystemExit(f"no report module tessera.plans.{module_name}") from None
     fn = getattr(module, function_name, None)
     if not callable(fn):
         raise SystemExit(f"no report {function_name!r} in tessera.plans.{module_name}")
@@ -37,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if not args.output and not args.show:
         parser.error("give an output folder or --show N")
+    report = resolve(args.report)
 
     from pyspark.sql import SparkSession
 
@@ -48,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    result = resolve(args.report)(spark, args.data_folder)
+    result = report(spark, args.data_folder)
     if args.show:
         result.show(args.show, truncate=False)
     else:
