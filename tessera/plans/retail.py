@@ -120,6 +120,9 @@ def avg_quantity_by_description(spark: SparkSession, folder: str, view: str = "r
     Only the two columns the query reads are cached, so the in-memory copy stays a fraction
     of the table.
     """
+    if spark.catalog.tableExists(view):
+        # Release the cache an earlier call left under this name before the view is replaced.
+        spark.catalog.uncacheTable(view)
     read_table(spark, folder, "retail_lines", ["description", "quantity"]).createOrReplaceTempView(view)
     spark.catalog.cacheTable(view)
     return spark.sql(AVG_QUANTITY_BY_DESCRIPTION_QUERY.format(view=view))
