@@ -50,9 +50,11 @@ def country_totals(feed: DataFrame) -> DataFrame:
 
 
 def run_complete(spark: SparkSession, stream: DataFrame, name: str, trigger: dict | None = None) -> DataFrame:
-    """Drain ``stream`` in complete mode into a fresh table folder with its own checkpoint."""
+    """Drain ``stream`` in complete mode into a fresh table folder with its own checkpoint,
+    with one state partition per default task slot of the cluster."""
     base = fresh_dir(spark, name)
-    return drain_to_table(stream, f"{base}/table", f"{base}/checkpoint", mode="complete", trigger=trigger)
+    return drain_to_table(stream, f"{base}/table", f"{base}/checkpoint", mode="complete", trigger=trigger,
+                          state_partitions=spark.sparkContext.defaultParallelism)
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +137,8 @@ def restartable_country_totals(spark: SparkSession, feed_folder: str, table_dir:
     its committed offsets and state, so earlier files are neither recounted nor skipped.
     """
     stream = file_stream(spark, feed_folder, RETAIL_FEED)
-    return drain_to_table(country_totals(stream), table_dir, checkpoint_dir, mode="complete")
+    return drain_to_table(country_totals(stream), table_dir, checkpoint_dir, mode="complete",
+                          state_partitions=spark.sparkContext.defaultParallelism)
 
 
 # Arrival delay buckets: (upper bound in seconds, label); the last bucket is open-ended.

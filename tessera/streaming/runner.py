@@ -48,18 +48,36 @@ def start_to_table(stream: DataFrame, table_dir: str, checkpoint_dir: str, mode:
     return writer.foreachBatch(overwrite).start()
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
 def drain_to_table(stream: DataFrame, table_dir: str, checkpoint_dir: str, mode: str = "append",
-                   trigger: dict | None = None, query_name: str | None = None) -> DataFrame:
-    """Process everything available, stop, and return the table folder as a batch DataFrame."""
-    query = start_to_table(stream, table_dir, checkpoint_dir, mode, trigger, query_name)
+                   trigger: dict | None = None, query_name: str | None = None,
+                   state_partitions: int | None = None) -> DataFrame:
+    """Process everything available, stop, and return the table folder as a batch DataFrame.
+
+    ``state_partitions`` sets the number of state partitions of a new stateful query (Spark
+    takes it from the session's shuffle setting when the query first runs and records it in
+    the checkpoint; a restarted query keeps the recorded number). The session setting is
+    restored once the query has stopped.
+    """
+    conf = stream.sparkSession.conf
+    saved = conf.get(SHUFFLE_PARTITIONS)
+    if state_partitions:
+        conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
     try:
-        if trigger and "availableNow" not in trigger and "once" not in trigger:
-            query.processAllAvailable()
-            query.stop()
-        query.awaitTermination()
+        query = start_to_table(stream, table_dir, checkpoint_dir, mode, trigger, query_name)
+        try:
+            if trigger and "availableNow" not in trigger and "once" not in trigger:
+                query.processAllAvailable()
+                query.stop()
+            query.awaitTermination()
+        finally:
+            if query.isActive:
+                query.stop()
     finally:
-        if query.isActive:
-            query.stop()
+        if state_partitions:
+            conf.set(SHUFFLE_PARTITIONS, saved)
     if query.exception() is not None:
         raise query.exception()
     return stream.sparkSession.read.parquet(table_dir)

@@ -216,3 +216,15 @@ def test_dirty_people_csv_read_and_standardised(spark):
     assert (got[2].name, got[2].gender, got[2].city, got[2].assets) == ("Mehmet Kaya", "Bilinmiyor", "İZMIR", "araba")
     assert (got[3].age, got[3].city, got[3].assets) == (None, "Bilinmiyor", None)
     assert got[2].job == "muhendis"
+
+
+def test_state_partitions_leave_the_session_setting_alone(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    landing = fresh_dir(spark, "state_parts")
+    rows = [feed_row(i, "AB"[i % 2], T0, T0, qty=i) for i in range(1, 9)]
+    feed_rows(spark, rows).write.parquet(landing)
+    base = fresh_dir(spark, "state_parts_run")
+    out = drain_to_table(country_totals(file_stream(spark, landing, RETAIL_FEED)), f"{base}/t", f"{base}/c",
+                         mode="complete", state_partitions=3)
+    assert {r.country: r.quantity_sum for r in out.collect()} == {"B": 1 + 3 + 5 + 7, "A": 2 + 4 + 6 + 8}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
