@@ -217,3 +217,16 @@ def test_fractional_text_to_int(spark):
 
     df = spark.createDataFrame([("3000.50",), ("3300.99",), ("5000.1",), ("-7.9",), ("n/a",)], "s string")
     assert [r[0] for r in df.select(text_to_int("s")).collect()] == [3000, 3300, 5000, -7, None]
+
+
+def test_sql_session_functions(spark):
+    from tessera.functions.sql import register_sql_functions
+
+    names = register_sql_functions(spark)
+    assert set(names) == {"capitalize_words", "title_words", "decimal_comma", "day_first_ts"}
+    got = spark.sql("SELECT decimal_comma(' 2,55 ') AS p, decimal_comma('n/a') AS bad, "
+                    "day_first_ts('3.2.2024 7:05') AS t, day_first_ts('junk') AS none, "
+                    "capitalize_words('ali  veli') AS c, title_words('İZMİR') AS ti").first()
+    assert got.p == decimal.Decimal("2.55") and got.bad is None
+    assert got.t == dt.datetime(2024, 2, 3, 7, 5) and got.none is None
+    assert got.c == "Ali  Veli" and got.ti == "İ" + "ZMİR".lower()
