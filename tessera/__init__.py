@@ -14,4 +14,6 @@ Subpackages:
 * ``plans``     -- the named reports: each takes ``(spark, data_folder)`` and returns a DataFrame.
 """
 
+__version__ = "0.1.0"
+
 __all__ = ["sources", "functions", "operators", "models", "streaming", "plans"]

@@ -108,8 +108,9 @@ FROM w WHERE arrival_ts >= window_start AND arrival_ts < window_start + INTERVAL
 GROUP BY 1
 """
 
-SQL_CHECKED_REPORTS = ["stream_hourly_price_by_country", "stream_sliding_country", "stream_arrivals_by_window",
-            "feed_lateness_profile"]
+SQL_CHECKED_REPORTS = [
+    "stream_hourly_price_by_country", "stream_sliding_country", "stream_arrivals_by_window", "feed_lateness_profile",
+]
 ORDERED = {"feed_lateness_profile": True}
 
 
