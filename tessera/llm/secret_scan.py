@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.batches import append_columns
-from tessera.llm.spans import listed
+from tessera.llm.spans import counted, listed
 from tessera.sources.tables import read_table
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -131,6 +131,6 @@ def document_secrets(spark, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     found = scan_secrets(docs, learn_ratio(docs), keep=["doc_id"])
     known = F.filter("secrets", lambda s: s["kind"] != "random")
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    counts = [counted(F.col("secrets"), kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts[:3], F.sha2(listed(known), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"), counts[3])

@@ -1,4 +1,4 @@
-"""Writing spans of a text as one line."""
+"""Counting the spans of a text, and writing them as one line."""
 
 from __future__ import annotations
 
@@ -10,3 +10,8 @@ def listed(spans: Column) -> Column:
     """Spans (kind, start, end) as ``kind:start:end``, joined by commas in the order they have."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def counted(spans: Column, kind: str) -> Column:
+    """How many of the spans are of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
