@@ -2,10 +2,29 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+class LinkThinner:
+    """Picks links that connect the same items as all links do.
+
+    An item gets a link to each neighbour that no earlier item has reached, and to one of those
+    that the same earlier item has reached. So the links of a dense group don't grow with the
+    square of its size.
+    """
+
+    def __init__(self, size: int):
+        self.reached = np.full(size, -1)
+
+    def pick(self, item: int, neighbours: np.ndarray) -> np.ndarray:
+        by = self.reached[neighbours]
+        self.reached[neighbours[by < 0]] = item
+        earlier, one_each = np.unique(by, return_index=True)
+        return np.concatenate([neighbours[by < 0], neighbours[one_each[earlier >= 0]]])
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For pairs (``a``, ``b``) of linked numbers: each number as ``node`` with the smallest one
     that its links lead to as ``component``.

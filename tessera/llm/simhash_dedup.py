@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.batches import append_columns
-from tessera.llm.components import connected_components
+from tessera.llm.components import LinkThinner, connected_components
 from tessera.operators.joins import broadcast_if_small
 from tessera.sources.tables import read_table
 
@@ -105,24 +105,15 @@ def deal_cells(placed: DataFrame, cell_rows: int) -> DataFrame:
 
 
 def link_cell(code: np.ndarray, compares: np.ndarray, compared: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
-    """Links within one cell that connect the same fingerprints as all its links do.
-
-    A fingerprint gets a link to each neighbour that no earlier one has reached, and to one of
-    those that the same earlier one has reached; so their number doesn't grow with its square.
-    """
+    """Links within one cell that connect the same fingerprints as all its links do."""
     left, right = code[compares], code[compared]
-    reached = np.full(len(right), -1)
-    links = []
+    thinner, links = LinkThinner(len(right)), []
     step = max(1, (1 << 22) // max(1, len(right)))
     for start in range(0, len(left), step):
-        near = np.bitwise_count(left[start:start + step, None] ^ right[None, :]) <= max_bits
-        near &= left[start:start + step, None] != right[None, :]
+        some = left[start:start + step, None]
+        near = (np.bitwise_count(some ^ right) <= max_bits) & (some != right)
         for i in np.flatnonzero(near.any(axis=1)).tolist():
-            found = np.flatnonzero(near[i])
-            by = reached[found]
-            _, one_each = np.unique(by, return_index=True)
-            chosen = np.concatenate([found[by < 0], found[one_each][by[one_each] >= 0]])
-            reached[found[by < 0]] = start + i
+            chosen = thinner.pick(start + i, np.flatnonzero(near[i]))
             links += [(int(left[start + i]), x) for x in right[chosen].tolist()]
     return links
 
