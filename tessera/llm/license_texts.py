@@ -102,6 +102,7 @@ TEXTS = [
     ("BSD-3-Clause", BSD_GRANT + BSD_NO_ENDORSEMENT + BSD_DISCLAIMER),
     ("BSD-3-Clause", "BSD 3-Clause License" + BSD_GRANT + BSD_NO_ENDORSEMENT + BSD_DISCLAIMER),
     ("Zlib", ZLIB), ("Zlib", "zlib License" + ZLIB), ("Apache-2.0", APACHE_NOTICE), ("MPL-2.0", MPL_NOTICE),
+    ("LicenseRef-all-rights-reserved", "All rights reserved."),
 ]
 
 # Names that one-line notices give to licences.
