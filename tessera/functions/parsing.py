@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day-first invoice timestamps; single letters accept both padded and unpadded fields,
-# so '3.2.2024 7:05' and '03.02.2024 07:05' read the same.
-DAY_FIRST_PATTERN = "d.M.yyyy H:mm"
+# so '3.2.2024 7:5' and '03.02.2024 07:05' read the same.
+DAY_FIRST_PATTERN = "d.M.yyyy H:m"
 
 
 def _col(c: str | Column) -> Column:
@@ -47,7 +47,7 @@ def int_div(numerator: str, denominator: str) -> Column:
 
 
 def text_to_int(c: str | Column) -> Column:
-    """Whole part of numeric text as a bigint, truncated toward zero ('3300.99' gives 3300);
+    """Whole part of numeric text as a bigint, truncated toward zero ('17.95' gives 17);
     null when unreadable. The text goes through a decimal first, since a direct cast of
     fractional text to an integer fails under ANSI rules."""
     return _col(c).try_cast("decimal(38,10)").cast("bigint")

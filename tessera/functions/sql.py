@@ -28,6 +28,6 @@ def register_sql_functions(spark: SparkSession) -> list[str]:
     )
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION day_first_ts(s STRING) RETURNS TIMESTAMP "
-        "RETURN try_to_timestamp(trim(s), 'd.M.yyyy H:mm')"
+        "RETURN try_to_timestamp(trim(s), 'd.M.yyyy H:m')"
     )
     return [*_WORD_FUNCTIONS, "decimal_comma", "day_first_ts"]

@@ -9,13 +9,16 @@ and adjusted R squared.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INTERCEPT = "intercept"
@@ -35,9 +38,9 @@ def fit_least_squares(train: DataFrame, features: Sequence[str], label: str) ->
 
 
 def keep_model(model: PipelineModel, path: str) -> PipelineModel:
-    """Save a fitted pipeline to ``path`` (load it with ``PipelineModel.load`` to score new rows
-    in any later job) and return it for scoring in this one."""
-    model.write().save(path)
+    """Save a fitted pipeline to ``path``, replacing an earlier one (load it with
+    ``PipelineModel.load`` to score new rows in any later job), and return it for scoring in this one."""
+    model.write().overwrite().save(path)
     return model
 
 
@@ -61,11 +64,7 @@ def coefficient_terms(model: PipelineModel, features: Sequence[str]) -> list[Ter
     s = lr.summary
     names = list(features) + [INTERCEPT]
     estimates = list(lr.coefficients.toArray()) + [lr.intercept]
-    try:
-        se, tv, pv = s.coefficientStandardErrors, s.tValues, s.pValues
-    except Exception:
-        # Spark gives no standard errors for iterative solvers or an L1 penalty.
-        se = tv = pv = [None] * len(names)
+    se, tv, pv = s.coefficientStandardErrors, s.tValues, s.pValues
     return [Term(n, float(e), _f(a), _f(b), _f(c)) for n, e, a, b, c in zip(names, estimates, se, tv, pv)]
 
 
@@ -87,27 +86,88 @@ def fit_stats(model: PipelineModel) -> FitStats:
     return FitStats(int(s.numInstances), float(s.rootMeanSquaredError), float(s.r2), float(s.r2adj))
 
 
+@dataclass
+class Moments:
+    """Row count, means and centred sums of products of columns: all that least squares needs."""
+    n: int
+    means: np.ndarray
+    products: np.ndarray
+
+
+def centred_moments(df: DataFrame, columns: Sequence[str]) -> Moments:
+    """Two passes over the rows: means, then sums of products of distances from them. Only these
+    numbers reach the driver."""
+    first = df.agg(F.count(F.lit(1)), *[F.avg(c) for c in columns]).first()
+    means = [float(m or 0.0) for m in first[1:]]
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i + 1)]
+    away = [F.col(c) - F.lit(m) for c, m in zip(columns, means)]
+    sums = df.agg(*[F.sum(away[i] * away[j]) for i, j in pairs]).first()
+    products = np.zeros((len(columns), len(columns)))
+    for (i, j), total in zip(pairs, sums):
+        products[i, j] = products[j, i] = total or 0.0
+    return Moments(first[0], np.array(means), products)
+
+
+def dependent_columns(products: np.ndarray, columns: Sequence[str]) -> list[str]:
+    """Columns that are constant or a linear combination of those before them."""
+    scale = np.sqrt(np.diag(products))
+    found, kept = [], []
+    for i, name in enumerate(columns):
+        left = 1.0
+        if scale[i] > 0 and kept:
+            unit = products / np.outer(np.where(scale > 0, scale, 1), np.where(scale > 0, scale, 1))
+            left = 1.0 - unit[i, kept] @ np.linalg.solve(unit[np.ix_(kept, kept)], unit[kept, i])
+        if scale[i] == 0 or left < 1e-10:
+            found.append(name)
+        else:
+            kept.append(i)
+    return found
+
+
+def two_sided_p(t: float, freedom: int) -> float:
+    """Chance that a Student t value is at least this far from zero: one less the density's area
+    between, by Simpson's rule."""
+    x = np.linspace(0.0, min(abs(t), 60.0), 20_001)
+    density = np.exp(math.lgamma((freedom + 1) / 2) - math.lgamma(freedom / 2)
+                     - (freedom + 1) / 2 * np.log1p(x * x / freedom)) / math.sqrt(freedom * math.pi)
+    area = (density[0] + density[-1] + 4 * density[1:-1:2].sum() + 2 * density[2:-1:2].sum()) * x[1] / 3
+    return max(0.0, 1.0 - 2.0 * float(area))
+
+
 def backward_eliminate(train: DataFrame, features: Sequence[str], label: str, alpha: float = 0.05
-                       ) -> tuple[PipelineModel, list[str], int]:
-    """Refit, dropping the single predictor with the largest p value while it exceeds ``alpha``.
+                       ) -> tuple[list[Term], int]:
+    """Drop the predictor with the largest p value, one at a time, while it exceeds ``alpha``.
 
-    The intercept is never dropped. Each round is one distributed fit over the cached
-    training rows. Returns the final model, its predictors and the number of removals.
+    The intercept is never dropped and may be all that stays. The rows are read for their
+    moments once; every round is worked out from these, and the final model is fitted to the
+    rows. Returns its terms and the number of removals. Raises ValueError if predictors are
+    constant or depend on each other, since p values don't exist then.
     """
-    kept = list(features)
-    train = train.select(*kept, label).persist()
-    try:
-        rounds = 0
-        while True:
-            model = fit_least_squares(train, kept, label)
-            terms = [t for t in coefficient_terms(model, kept) if t.term != INTERCEPT]
-            worst = max(terms, key=lambda t: (t.p_value if t.p_value is not None else -1.0))
-            if len(kept) <= 1 or worst.p_value is None or worst.p_value <= alpha:
-                return model, kept, rounds
-            kept.remove(worst.term)
-            rounds += 1
-    finally:
-        train.unpersist()
+    names = [*features, label]
+    moments = centred_moments(train, names)
+    dependent = dependent_columns(moments.products[:-1, :-1], features)
+    if dependent:
+        raise ValueError(f"constant or linearly dependent predictors: {', '.join(dependent)}")
+    kept = list(range(len(features)))
+    while kept:
+        inverse = np.linalg.inv(moments.products[np.ix_(kept, kept)])
+        with_label = moments.products[kept, -1]
+        slopes = inverse @ with_label
+        freedom = moments.n - len(kept) - 1
+        variance = max(0.0, moments.products[-1, -1] - slopes @ with_label) / freedom
+        t_values = np.abs(slopes) / np.sqrt(np.maximum(variance * np.diag(inverse), 1e-300))
+        worst = int(t_values.argmin())  # all share their degrees of freedom, so also the largest p
+        if two_sided_p(t_values[worst], freedom) <= alpha:
+            break
+        kept.pop(worst)
+    removed = len(features) - len(kept)
+    if kept:
+        left = [features[i] for i in kept]
+        return coefficient_terms(fit_least_squares(train, left, label), left), removed
+    error = math.sqrt(moments.products[-1, -1] / (moments.n - 1) / moments.n)
+    mean = float(moments.means[-1])
+    t = mean / error if error else math.inf
+    return [Term(INTERCEPT, mean, error, t, two_sided_p(t, moments.n - 1))], removed
 
 
 TERM_SCHEMA = T.StructType([
@@ -132,7 +192,6 @@ ELIMINATION_SCHEMA = T.StructType([
 ])
 
 
-def elimination_frame(spark: SparkSession, model: PipelineModel, kept: Sequence[str], rounds: int) -> DataFrame:
+def elimination_frame(spark: SparkSession, terms: Sequence[Term], rounds: int) -> DataFrame:
     """The terms left after backward elimination with their estimates and p values."""
-    terms = coefficient_terms(model, kept)
     return spark.createDataFrame([(t.term, t.estimate, t.p_value, rounds) for t in terms], ELIMINATION_SCHEMA)

@@ -7,6 +7,7 @@ not depend on partitioning and is the same on every rerun and cluster size.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,10 @@ from tessera.models.regression import (
     backward_eliminate, coefficient_terms, elimination_frame, fit_least_squares, fit_stats, keep_model, terms_frame,
 )
 from tessera.session import fresh_dir
-from tessera.sources.tables import read_table
+from tessera.sources.messages import DECIMAL_NUMBER, decode_records
+from tessera.sources.tables import KAFKA_ENVELOPE, read_table
+from tessera.streaming.runner import drain_to_table
+from tessera.streaming.sources import table_stream
 
 SEED = 142
 CHANNELS = ["tv", "radio", "newspaper"]
@@ -56,15 +60,36 @@ def ad_multiple_regression(spark: SparkSession, folder: str) -> DataFrame:
                                  schema)
 
 
-def ad_holdout_residuals(spark: SparkSession, folder: str) -> DataFrame:
+def ad_holdout_residuals(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Score held-out markets with the fitted TV-and-radio pipeline model, which is also kept
-    on storage for scoring unlabelled rows later."""
+    in ``model_path`` (a fresh folder if not given) for scoring unlabelled rows later."""
     ads, model = tv_radio_model(spark, folder)
-    kept = keep_model(model, fresh_dir(spark, "sales_model"))
+    kept = keep_model(model, model_path or fresh_dir(spark, "sales_model"))
     scored = kept.transform(ads.where(~F.col("is_train")))
     return scored.select("id", "sales", "prediction", (F.col("sales") - F.col("prediction")).alias("residual"))
 
 
+def ad_sales_forecast(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Forecast sales for the budgets that arrive on the message topic.
+
+    Fits the TV-and-radio model, keeps it in ``model_path`` (replacing an earlier one; a fresh
+    folder if not given), and scores the message stream with what was kept. A message counts if
+    its first two fields are finite numbers, whatever follows them.
+    """
+    path = model_path or fresh_dir(spark, "sales_model")
+    keep_model(tv_radio_model(spark, folder)[1], path)
+    pieces = F.split("value", ",")
+    stream = decode_records(table_stream(spark, folder, "kafka_messages", KAFKA_ENVELOPE))
+    for i, name in enumerate(["tv", "radio"]):
+        piece = F.get(pieces, i)
+        stream = stream.withColumn(name, F.when(piece.rlike(DECIMAL_NUMBER), piece.try_cast("double")))
+    budgets = stream.where("abs(tv) < double('Infinity') and abs(radio) < double('Infinity')")
+    forecast = PipelineModel.load(path).transform(budgets).select(
+        "key", "topic", "partition", "offset", "tv", "radio", "prediction")
+    base = fresh_dir(spark, "sales_forecast")
+    return drain_to_table(forecast, f"{base}/table", f"{base}/checkpoint", mode="append")
+
+
 def ad_coefficient_table(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates, standard errors, t and p values of the three-channel model, least significant first."""
     ads = _ads(spark, folder, [*CHANNELS, "sales"])
@@ -75,8 +100,8 @@ def ad_coefficient_table(spark: SparkSession, folder: str) -> DataFrame:
 def ad_backward_elimination(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFrame:
     """The advertising model after dropping insignificant channels one at a time (alpha 0.05)."""
     ads = _ads(spark, folder, [*CHANNELS, "sales"])
-    model, kept, rounds = backward_eliminate(_train(ads), CHANNELS, "sales", alpha)
-    return elimination_frame(spark, model, kept, rounds)
+    terms, rounds = backward_eliminate(_train(ads), CHANNELS, "sales", alpha)
+    return elimination_frame(spark, terms, rounds)
 
 
 AD_SIMPLE_REGRESSION_SQL = """

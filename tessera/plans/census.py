@@ -92,21 +92,17 @@ def cleaning_funnel(parts: list[DataFrame]) -> DataFrame:
 
 
 def census_parts(spark: SparkSession, folder: str) -> list[DataFrame]:
-    """The train and test parts of the census rows (the ``split`` column names the file).
+    """The files that make up the census rows. The table already holds them together, whatever
+    their ``split`` is called, so it is read once and no row is left out."""
+    return [read_table(spark, folder, "census_rows").drop("split")]
 
-    The part predicate is a plain equality, so it reaches the Parquet reader; on a table
-    partitioned by ``split`` each part reads only its own files.
-    """
-    rows = read_table(spark, folder, "census_rows")
-    return [rows.where(F.col("split") == part).drop("split") for part in ("train", "test")]
 
-
-def clean_census(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean both parts, write them as one CSV folder with a header together with the report of
-    rows left after each filter, and return the cleaned rows read back with the declared
-    schema."""
+def clean_census(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Clean all rows, write them as CSV with a header to ``<out>/rows`` and the report of rows
+    left after each filter to ``<out>/funnel`` (replacing what these hold; a fresh folder if
+    ``out`` is not given), and return the cleaned rows read back with the declared schema."""
     parts = census_parts(spark, folder)
-    out = fresh_dir(spark, "clean_census")
+    out = out or fresh_dir(spark, "clean_census")
     write_csv(cleaning_funnel(parts), f"{out}/funnel", single_file=True, mode="overwrite")
     return write_and_reread_csv(clean_rows(parts), f"{out}/rows", CLEAN_DDL, mode="overwrite")
 

@@ -64,24 +64,13 @@ def life_expectancy_regression(spark: SparkSession, folder: str) -> DataFrame:
 def life_expectancy_elimination(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFrame:
     """The life-expectancy model after backward elimination of insignificant indicators."""
     rows = life_rows(spark, folder)
-    model, kept, rounds = backward_eliminate(rows.where("is_train"), PREDICTORS, LABEL, alpha)
-    return elimination_frame(spark, model, kept, rounds)
-
-
-# Settings searched by default: penalty strength and elastic-net mix.
-DEFAULT_GRID = {"regParam": [0.0, 0.01], "elasticNetParam": [0.0, 0.2]}
-
-# The wide search (64 settings, 320 fits with five folds): tree depth of the aggregation,
-# elastic-net mix, Huber epsilon (used only with the Huber loss), penalty strength, solver
-# and convergence tolerance.
-WIDE_GRID = {
-    "aggregationDepth": [2, 5],
-    "elasticNetParam": [0.0, 0.2],
-    "epsilon": [1.35, 1.5],
-    "regParam": [0.0, 0.01],
-    "solver": ["auto", "l-bfgs"],
-    "tol": [1e-6, 1e-4],
-}
+    terms, rounds = backward_eliminate(rows.where("is_train"), PREDICTORS, LABEL, alpha)
+    return elimination_frame(spark, terms, rounds)
+
+
+# Penalty strengths, in label units per standard deviation of a predictor, each with mixes from
+# ridge (0) to lasso (1): sixteen different models.
+DEFAULT_GRID = {"regParam": [0.003, 0.03, 0.3, 1.0], "elasticNetParam": [0.0, 0.3, 0.7, 1.0]}
 
 GRID_SCHEMA = T.StructType([
     T.StructField("point", T.IntegerType()),

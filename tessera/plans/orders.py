@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions import int_div, money
 from tessera.operators.joins import cogroup_lists, join_audit, keys_absent_from, lookup, nested_pairs
 from tessera.operators.ranking import top_k
+from tessera.session import saved
 from tessera.sources.tables import read_table
 
 
@@ -27,8 +28,10 @@ def top_products(items: DataFrame, products: DataFrame, k: int = 10) -> DataFram
         F.sum(money("order_item_subtotal")).cast("decimal(38,2)").alias("revenue")
     )
     order = [F.desc("revenue"), F.asc("product_id")]
-    best = top_k(revenue, order, k, rank_col=None)
-    named = lookup(best, products, "product_id", "product_id", ["product_name"])
+    best = saved(top_k(revenue, order, k, rank_col=None))
+    # The catalogue shrinks to the winners where it is read, whatever its size.
+    sought = products.join(F.broadcast(best.select("product_id")), "product_id", "left_semi")
+    named = best.join(F.broadcast(sought), "product_id", "left")
     return named.select("product_id", "product_name", "revenue").orderBy(*order)
 
 

@@ -15,7 +15,7 @@ from tessera.functions.sql import register_sql_functions
 from tessera.operators.cleaning import blank_to_default
 from tessera.operators.profiling import null_profile
 from tessera.session import fresh_dir
-from tessera.sources.csv import read_csv, write_csv
+from tessera.sources.csv import read_csv, write_and_reread_csv, write_csv
 from tessera.sources.tables import PEOPLE, read_table
 
 UNKNOWN = "Bilinmiyor"  # "unknown": the fill value for a missing gender or city
@@ -41,20 +41,18 @@ def standardise_people(people: DataFrame, unknown: str = UNKNOWN) -> DataFrame:
     )
 
 
-def clean_people(spark: SparkSession, folder: str) -> DataFrame:
-    """Standardise the records, write them as CSV with a header (overwriting the folder) and
-    return the rows read back with the table's schema."""
+def clean_people(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Standardise the records, write them as CSV with a header to ``out`` (replacing what it
+    holds; a fresh folder if not given) and return the rows read back with the table's schema."""
     cleaned = standardise_people(read_table(spark, folder, "people"))
-    path = fresh_dir(spark, "clean_people")
-    write_csv(cleaned, path, mode="overwrite")
-    return read_csv(spark, path, schema=PEOPLE, empty_as_null=False)
+    return write_and_reread_csv(cleaned, out or fresh_dir(spark, "clean_people"), PEOPLE, mode="overwrite")
 
 
 def people_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write people as CSV with a header and read them back with inferred column types."""
     path = fresh_dir(spark, "people_csv")
     write_csv(read_table(spark, folder, "people"), path)
-    return read_csv(spark, path, infer=True)
+    return read_csv(spark, path, infer=True, empty_as_null=False, multiLine="true")
 
 
 def mean_income_by_job(spark: SparkSession, folder: str) -> DataFrame:

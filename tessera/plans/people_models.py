@@ -24,13 +24,13 @@ def people_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.select("row_no", "label_text", "label", vector_to_array("features").alias("features"))
 
 
-def people_income_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit on the training part of the keyed split; keep the fitted pipeline on storage and
-    score the held-out people with it."""
+def people_income_classifier(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Fit on the training part of the keyed split; keep the fitted pipeline in ``model_path``
+    (replacing an earlier one; a fresh folder if not given) and score the held-out people with it."""
     rows = model_rows(read_table(spark, folder, "people", ["row_no", "age", "job", "city", "monthly_income"]))
     rows = rows.withColumn("is_train", in_training(SPLIT_SEED, "row_no"))
     model, positive = fit_income_classifier(rows.where("is_train"))
-    kept = keep_model(model, fresh_dir(spark, "income_classifier"))
+    kept = keep_model(model, model_path or fresh_dir(spark, "income_classifier"))
     scored = kept.transform(rows.where(~F.col("is_train")))
     return scored.select(
         "row_no", "label_text",

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import day_first_timestamp, decimal_comma
-from tessera.operators.joins import sorted_value_lists
 from tessera.session import fresh_dir
 from tessera.sources.tables import RETAIL_LINES, read_table
 
@@ -46,10 +45,11 @@ def write_and_reread(df: DataFrame, path: str, ddl: str, mode: str = "errorifexi
     return df.sparkSession.read.schema(ddl).parquet(path)
 
 
-def retail_typed_read(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw retail lines typed (timestamp, decimal price, line value), written as Parquet and read back with the declared schema."""
+def retail_typed_read(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Raw retail lines typed (timestamp, decimal price, line value), written as Parquet to ``out``
+    (replacing what it holds; a fresh folder if not given) and read back with the declared schema."""
     lines = spark.read.schema(RETAIL_LINES).parquet(f"{folder.rstrip('/')}/retail_lines.parquet")
-    return write_and_reread(type_retail_lines(lines), fresh_dir(spark, "retail_typed"), TYPED_RETAIL_DDL,
+    return write_and_reread(type_retail_lines(lines), out or fresh_dir(spark, "retail_typed"), TYPED_RETAIL_DDL,
                             mode="overwrite")
 
 
@@ -166,10 +166,9 @@ def month_grid_revenue(lines: DataFrame, first_month: dt.date, last_month: dt.da
     """Revenue and counted lines for every (country, month) between two months inclusive.
 
     One aggregate per (country, month) over all lines of known country, with the month null
-    when the date is unreadable or outside the period, gives the cells and the country list;
-    the optimizer plans the list as a distinct over a one-column scan of the country. The
-    dense grid explodes a month sequence per country (no cross join) and is left-joined to the
-    cells, empty cells counting zero.
+    when the date is unreadable or outside the period, gives the cells. Those of a country, at
+    most one a month, become a map; exploding the months of the period and looking each up
+    gives the dense grid from a single scan, empty cells counting zero.
     """
     ts = day_first_timestamp("invoice_date")
     price = decimal_comma("unit_price")
@@ -180,13 +179,14 @@ def month_grid_revenue(lines: DataFrame, first_month: dt.date, last_month: dt.da
     per_country = lines.where(F.col("country").isNotNull()) \
         .select("country", in_period.alias("month"), value.alias("value")) \
         .groupBy("country", "month").agg(F.sum("value").alias("revenue"), F.count("value").alias("lines"))
-    cells = per_country.where(F.col("month").isNotNull())
+    cell = F.when(F.col("month").isNotNull(), F.struct("month", F.struct("revenue", "lines")))
+    cells = per_country.groupBy("country").agg(F.map_from_entries(F.collect_list(cell)).alias("cells"))
     months = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
-    grid = per_country.select("country").distinct().select("country", F.explode(months).alias("month"))
-    return grid.join(cells, ["country", "month"], "left").select(
+    found = cells.select("country", "cells", F.explode(months).alias("month")).withColumn("cell", F.try_element_at("cells", "month"))
+    return found.select(
         "country", "month",
-        F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)").alias("revenue"),
-        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce("cell.revenue", F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+        F.coalesce("cell.lines", F.lit(0)).cast("bigint").alias("lines"),
     )
 
 
@@ -218,11 +218,10 @@ FROM grid g LEFT JOIN cells c ON c.country = g.country AND c.month = g.month
 def stock_codes_per_invoice(spark: SparkSession, folder: str) -> DataFrame:
     """Sorted stock codes per invoice number, repeats kept, and the invoice's line count.
 
-    Lines are counted per (invoice, code) map-side before the lists are built, so repeated
-    codes and repeated lines travel as one counted pair.
+    An invoice has few lines and fewer repeats, so they are gathered in one shuffle.
     """
     lines = read_table(spark, folder, "retail_lines", ["invoice_no", "stock_code"])
-    codes = sorted_value_lists(lines, "invoice_no", "stock_code", "invoice_no", "codes")
+    codes = lines.groupBy("invoice_no").agg(F.array_sort(F.collect_list("stock_code")).alias("codes"))
     return codes.select("invoice_no", "codes", F.size("codes").cast("bigint").alias("n_lines"))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -61,6 +61,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed now and read from the checkpoint folder from now on, so that later steps
+    neither repeat its work nor lose it with an executor."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 MB = 1024 * 1024
 
 

@@ -51,6 +51,8 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, sin
 
 def write_and_reread_csv(df: DataFrame, path: str, schema: StructType | str, sep: str = ",",
                          mode: str = "errorifexists") -> DataFrame:
-    """Write ``df`` as CSV with a header and return the rows read back with ``schema``."""
+    """Write ``df`` as CSV with a header and return the rows read back with ``schema``, with line
+    breaks, empty strings and nulls as they were. Such files are read whole, one to a task, so
+    keep the partitions of ``df`` moderate."""
     write_csv(df, path, sep=sep, mode=mode)
-    return read_csv(df.sparkSession, path, schema=schema, sep=sep, empty_as_null=False)
+    return read_csv(df.sparkSession, path, schema=schema, sep=sep, empty_as_null=False, multiLine="true")

@@ -13,21 +13,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# A decimal number: optional sign, digits with an optional fraction, or a bare fraction, and an
+# optional exponent.
+DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]{1,3})?$"
+
+
+def plain_number(c: str) -> Column:
+    """The shortest text that reads back to the same number, written without an exponent unless
+    that would take more than 18 decimals or 20 digits before the point."""
+    text = F.col(c).cast("string")
+    exact = text.try_cast("decimal(38,18)")
+    plain = F.regexp_replace(exact.cast("string"), r"([.][0-9]+?)0*$", "$1")
+    return F.when(text.contains("E") & (exact.cast("double") == F.col(c)), plain).otherwise(text)
 
 
 def encode_records(df: DataFrame, key: str, value_cols: Sequence[str], sep: str = ",") -> DataFrame:
     """``key`` as decimal text and the value columns joined by ``sep`` without quoting.
 
-    Numbers use Spark's text form of a double (the shortest text that reads back to the same
-    value, with at least one fractional digit). A null in any value column nulls the value.
+    Doubles take the shortest text that reads back to the same value, with at least one
+    fractional digit. A null in any value column nulls the value.
     """
     parts: list[Column] = []
     for i, c in enumerate(value_cols):
         if i:
             parts.append(F.lit(sep))
-        parts.append(F.col(c).cast("string"))
+        parts.append(plain_number(c))
     return df.select(F.col(key).cast("string").alias("key"), F.concat(*parts).alias("value"))
 
 

@@ -32,5 +32,7 @@ def line_stream(spark: SparkSession, folder: str, max_files: int | None = None,
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema: StructType | str,
                  max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet table ``<folder>/<table>.parquet`` as a source."""
-    return file_stream(spark, folder, schema, fmt="parquet", glob=f"{table}.parquet", max_files=max_files)
+    """Stream the Parquet table ``<folder>/<table>.parquet``, a single file or a folder of part
+    files. A stream can't load a single file by its path, but it can load a pattern that only
+    that path matches."""
+    return file_stream(spark, f"{folder.rstrip('/')}/{table}.parque[t]", schema, fmt="parquet", max_files=max_files)

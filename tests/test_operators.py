@@ -195,28 +195,28 @@ def test_inline_bag_operations(spark):
     from tessera.operators.sets import subtract_keep_duplicates
 
     # Small made-up bags of numbers.
-    a = spark.createDataFrame([(v,) for v in [1, 2, 2, 2, 5, 6, 6, 2, 5]], "v int")
-    b = spark.createDataFrame([(v,) for v in [17, 22, 22, 29, 17, 62, 5, 6]], "v int")
-    assert a.union(b).count() == 17
-    assert sorted(r.v for r in a.intersect(b).collect()) == [5, 6]
-    assert sorted(r.v for r in subtract_keep_duplicates(b, a).collect()) == [17, 17, 22, 22, 29, 62]
-    assert tuple(b.agg(F.sum("v"), F.count("v")).first()) == (180, 8)
+    a = spark.createDataFrame([(v,) for v in [4, 9, 9, 13, 4, 9, 30]], "v int")
+    b = spark.createDataFrame([(v,) for v in [41, 58, 58, 4, 41, 30]], "v int")
+    assert a.union(b).count() == 13
+    assert sorted(r.v for r in a.intersect(b).collect()) == [4, 30]
+    assert sorted(r.v for r in subtract_keep_duplicates(b, a).collect()) == [41, 41, 58, 58]
+    assert tuple(b.agg(F.sum("v"), F.count("v")).first()) == (232, 6)
     with_null = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k int, s string")
     assert subtract_keep_duplicates(with_null, with_null.where("k = 1")).count() == 1
 
 
 def test_inline_keyed_sums_and_integer_means(spark):
-    pairs = spark.createDataFrame([("a", 3), ("a", 1), ("b", 7), ("a", 5)], "k string, v long")
+    pairs = spark.createDataFrame([("x", 12), ("y", 20), ("x", 9), ("y", 25), ("y", 4)], "k string, v long")
     got = pairs.groupBy("k").agg(F.sum("v").alias("s"), F.count("v").alias("n")) \
         .select("k", "s", int_div("s", "n").alias("mean")).orderBy("k")
-    assert rows(got) == [("a", 9, 3), ("b", 7, 7)]
+    assert rows(got) == [("x", 21, 10), ("y", 49, 16)]
 
 
 def test_fractional_text_to_int(spark):
     from tessera.functions import text_to_int
 
-    df = spark.createDataFrame([("3000.50",), ("3300.99",), ("5000.1",), ("-7.9",), ("n/a",)], "s string")
-    assert [r[0] for r in df.select(text_to_int("s")).collect()] == [3000, 3300, 5000, -7, None]
+    df = spark.createDataFrame([("17.95",), ("0.4",), ("86000.07",), ("-7.9",), ("n/a",)], "s string")
+    assert [r[0] for r in df.select(text_to_int("s")).collect()] == [17, 0, 86000, -7, None]
 
 
 def test_sql_session_functions(spark):

@@ -24,23 +24,20 @@ def folder():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-def test_flagship_uses_top_k_and_a_broadcast_lookup(spark, folder):
+def test_flagship_reduces_the_catalogue_to_the_winners_before_any_shuffle(spark, folder):
     plan = plan_text(orders.top_products_by_revenue(spark, folder))
-    assert "TakeOrderedAndProject" in plan
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-    assert "partial_sum" in plan
-    assert "ReadSchema: struct<order_item_product_id:int,order_item_subtotal:float>" in plan
+    assert plan.count("BroadcastHashJoin LeftSemi") and "SortMergeJoin" not in plan
     assert "ReadSchema: struct<product_id:int,product_name:string>" in plan
 
 
 @pytest.mark.parametrize("report", [census.census_category_profile, census.census_sentinel_profile,
                                     census.census_describe, people.people_null_profile,
-                                    census.census_cleaning_funnel, story.story_corpus_counts])
+                                    census.census_cleaning_funnel, story.story_corpus_counts,
+                                    retail.monthly_revenue_grid])
 def test_profiles_scan_once(spark, folder, report):
     plan = plan_text(report(spark, folder))
     scans = [line for line in plan.splitlines() if line.strip().startswith("(") and "Scan parquet" in line]
-    expected = 2 if report is census.census_cleaning_funnel else 1  # the two census parts
-    assert len(scans) == expected
+    assert len(scans) == 1
 
 
 @pytest.mark.parametrize("report", [
@@ -60,7 +57,7 @@ def test_filters_reach_the_scan(spark, folder):
 
 
 def test_skewed_groupings_combine_map_side(spark, folder):
-    for report in (orders.product_cogroup, retail.stock_codes_per_invoice, orders.order_product_join_counts):
+    for report in (orders.product_cogroup, orders.order_product_join_counts):
         plan = plan_text(report(spark, folder))
         assert "partial_count" in plan
 
@@ -98,6 +95,6 @@ def test_lookup_above_the_broadcast_bound_splits_a_hot_key(spark):
                 spark.conf.set(k, v)
 
 
-def test_census_parts_push_their_predicate(spark, folder):
-    plan = plan_text(census.census_cleaning_funnel(spark, folder))
-    assert "EqualTo(split,train)" in plan and "EqualTo(split,test)" in plan
+def test_invoice_codes_are_gathered_in_one_shuffle(spark, folder):
+    plan = plan_text(retail.stock_codes_per_invoice(spark, folder))
+    assert len([line for line in plan.splitlines() if line.startswith("(") and "Exchange" in line]) == 1

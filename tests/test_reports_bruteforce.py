@@ -209,7 +209,8 @@ def test_life_expectancy_regression_matches_numpy(spark):
 
 def test_grid_search_reports_every_point(spark):
     got = life_expectancy.life_expectancy_grid_search(spark, folder_of("sf0.01")).collect()
-    assert len(got) == 4 and sum(r.is_best for r in got) == 1
+    assert len(got) == 16 and sum(r.is_best for r in got) == 1
+    assert len({round(r.cv_rmse, 9) for r in got}) >= 12  # the settings give different models
     best = min(got, key=lambda r: r.cv_rmse)
     assert best.is_best and best.train_rmse is not None and best.train_r2 > 0.5
 
