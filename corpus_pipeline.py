@@ -15,7 +15,7 @@ from tessera.llm.pii import find_personal_data, masked, train_classifier
 from tessera.llm.sentencepiece_codec import encode_texts
 from tessera.llm.simhash_dedup import group_near_copies
 from tessera.operators.joins import broadcast_if_small
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, saved
 from tessera.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -30,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    copies = group_near_copies(docs).where("doc_id != component_id").select("doc_id").distinct().checkpoint()
+    copies = saved(group_near_copies(docs).where("doc_id != component_id").select("doc_id").distinct())
     return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(COLUMNS)
 
 

@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import saved
+
 
 class LinkThinner:
     """Picks links that connect the same items as all links do.
@@ -37,11 +39,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     itself are ignored; repeated links are harmless.
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    edges = edges.where("a is not null and b is not null and a != b").distinct().checkpoint()
+    edges = saved(edges.where("a is not null and b is not null and a != b").distinct())
     seen = None
     while (state := digest(edges)) != seen:
         seen = state
-        edges = hand_down(hand_up(edges)).checkpoint()
+        edges = saved(hand_down(hand_up(edges)))
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         edges.select("v", "v").distinct())
 

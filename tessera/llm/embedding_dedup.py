@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tessera.llm.components import LinkThinner, connected_components
 from tessera.llm.hnsw import BATCH, SmallWorld
 from tessera.operators.joins import broadcast_if_small
+from tessera.session import saved
 from tessera.sources.tables import read_table
 
 MIN_COSINE = 0.98
@@ -127,9 +128,9 @@ def group_near_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: str =
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf"))))
     usable = finite & F.exists("embedding", lambda x: x != 0) & F.col("id").isNotNull() & F.col("label").isNotNull()
     groups = rows.where(usable).groupBy("label", "embedding").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    groups = groups.withColumn("space", F.xxhash64("label", F.size("embedding"))).checkpoint()
+    groups = saved(groups.withColumn("space", F.xxhash64("label", F.size("embedding"))))
 
-    sizes = groups.groupBy("space").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards")).checkpoint()
+    sizes = saved(groups.groupBy("space").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards")))
     dealt = groups.join(broadcast_if_small(sizes), "space").withColumn("own", F.pmod(F.xxhash64("id"), "shards").cast("int"))
     line = lambda last: F.explode(F.sequence(F.lit(0), last))
     columns = ["space", "shard", "part", "is_query", "id", "copies", "embedding"]
@@ -137,7 +138,7 @@ def group_near_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: str =
         "shard", F.col("own")).withColumn("is_query", F.lit(False))
     asked = dealt.withColumn("shard", line(F.col("shards") - 1)).withColumn(
         "part", F.floor(F.col("own") / QUERY_SHARDS).cast("int")).withColumn("is_query", F.lit(True))
-    found = search_shards(built.select(columns).union(asked.select(columns)), ["space", "shard", "part"], min_cosine).checkpoint()
+    found = saved(search_shards(built.select(columns).union(asked.select(columns)), ["space", "shard", "part"], min_cosine))
 
     components = connected_components(found.where("b is not null").select("a", "b"))
     links = found.where("b is null").groupBy(F.col("a").alias("first_id")).agg(F.sum("links").alias("links"))

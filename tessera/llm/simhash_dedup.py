@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from tessera.llm.batches import append_columns
 from tessera.llm.components import LinkThinner, connected_components
 from tessera.operators.joins import broadcast_if_small
+from tessera.session import saved
 from tessera.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -90,8 +91,8 @@ def deal_cells(placed: DataFrame, cell_rows: int) -> DataFrame:
     """Lay a grid over each anchor with more than ``cell_rows`` fingerprints. One at home goes to
     all cells of a row to compare others, and every one goes to all cells of a column to be
     compared, so that any two still meet in exactly one cell, and no task gets a whole anchor."""
-    crowded = placed.groupBy("block", "anchor").count().where(F.col("count") > cell_rows).select(
-        "block", "anchor", F.ceil(F.col("count") / cell_rows).cast("int").alias("side")).checkpoint()
+    crowded = saved(placed.groupBy("block", "anchor").count().where(F.col("count") > cell_rows).select(
+        "block", "anchor", F.ceil(F.col("count") / cell_rows).cast("int").alias("side")))
     side = F.coalesce("side", F.lit(1))
     line = F.sequence(F.lit(0), side - 1)
     own = F.pmod(F.xxhash64("code"), side).cast("int")
@@ -162,8 +163,8 @@ def group_near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Other columns are not read. Equal fingerprints are searched for once.
     """
     docs = df.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    docs = add_fingerprints(docs, keep=["doc_id"], shingle=shingle).checkpoint()
-    codes = docs.groupBy(F.col("fingerprint").alias("code")).agg(F.min("doc_id").alias("first_id")).checkpoint()
+    docs = saved(add_fingerprints(docs, keep=["doc_id"], shingle=shingle))
+    codes = saved(docs.groupBy(F.col("fingerprint").alias("code")).agg(F.min("doc_id").alias("first_id")))
     groups = connected_components(link_codes(codes.select("code"), max_bits, cell_rows))
     grouped = codes.join(groups.withColumnRenamed("node", "code"), "code", "left").select(
         "code", "first_id", F.coalesce("component", "code").alias("component"))
