@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 # and tables are set up there and never travel with the rows.
 Factory = Callable[[], Callable[[list], Sequence[pa.Array]]]
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 def append_columns(df: DataFrame, source: str, factory: Factory, fields: T.StructType,
@@ -21,7 +21,7 @@ def append_columns(df: DataFrame, source: str, factory: Factory, fields: T.Struc
     (default: all).
 
     An input column that has the name of a new one is replaced. Rows stay in their partition
-    and order; nothing is shuffled. Batches are cut to about 16 MB of text, so memory follows
+    and order; nothing is shuffled. Batches are cut to about 4 MB of text, so memory follows
     the largest row and not the batch length.
     """
     new = set(fields.fieldNames())
@@ -38,6 +38,8 @@ def append_columns(df: DataFrame, source: str, factory: Factory, fields: T.Struc
             for batch in slices(whole):
                 columns = [batch.column(i) for i in range(position)]
                 yield pa.RecordBatch.from_arrays([*columns, *compute(batch.column(position).to_pylist())], names)
+        # The Python worker lives on for other tasks; its spare memory would count against them.
+        pa.default_memory_pool().release_unused()
 
     return packed.mapInArrow(run, schema)
 

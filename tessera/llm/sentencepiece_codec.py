@@ -1,14 +1,13 @@
 """Encoding texts to SentencePiece ids and decoding ids to text, by a table of distinct words.
 
-Running text repeats its words, so each Python worker segments a distinct marked word once and
-joins the ids back by position. The table is local to a worker: a table for the whole corpus would have
+Running text repeats its words, so each task segments a distinct marked word once and joins the
+ids back by position. The table is local to a task: a table for the whole corpus would have
 to shuffle every word position, which is far more data than the texts themselves.
 """
 
 from __future__ import annotations
 
 import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +19,8 @@ from tessera.llm.batches import append_columns
 from tessera.llm.pieces import check_splits_at_markers, default_model_path, marked_words, read_model, word_processor
 from tessera.sources.tables import read_table
 
-# Distinct words that a worker keeps before it starts its table anew (about 150 MB).
-TABLE_WORDS = 500_000
+# Distinct words that a task keeps before it starts its table anew (about 80 MB).
+TABLE_WORDS = 250_000
 
 ENCODED = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
 
@@ -55,12 +54,6 @@ class WordTable:
                 for w in words]
 
 
-@lru_cache(maxsize=1)
-def word_table(model: bytes) -> WordTable:
-    """The table of this Python worker, kept from task to task."""
-    return WordTable(model)
-
-
 def encode_texts(df: DataFrame, model: bytes, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Append ``ids`` (the model's ids and its end id) and ``decoded`` (the text that the ids
     decode to) to the columns ``keep``.
@@ -72,7 +65,7 @@ def encode_texts(df: DataFrame, model: bytes, text_col: str = "text", keep: list
     check_splits_at_markers(model)
 
     def factory():
-        table = word_table(model)
+        table = WordTable(model)
 
         def compute(texts: list) -> list[pa.Array]:
             encoded = table.encode(texts)
