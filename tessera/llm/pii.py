@@ -160,7 +160,7 @@ def train_classifier(df: DataFrame, text_col: str = "text") -> dict[tuple[str, s
     for kind, form, gazetteer, context, *_, n in counts:
         patterns[kind, int(form), int(gazetteer), int(context)] += n
     share = estimate_reliability(patterns)
-    weights: dict[tuple[str, str], list[float]] = defaultdict(lambda: [1.0, 1.0])
+    weights: dict[tuple[str, str], list[float]] = defaultdict(lambda: [0.0, 0.0])
     total = [1.0, 1.0]
     for row in counts:
         likely = share[row[0], int(row[1]), int(row[2]), int(row[3])] * row[-1]
@@ -169,7 +169,9 @@ def train_classifier(df: DataFrame, text_col: str = "text") -> dict[tuple[str, s
             weights[name, value][1] += likely
             weights[name, value][0] += row[-1] - likely
     bias = math.log(total[1] / total[0])
-    return {("", ""): bias} | {k: math.log(w[1] / w[0]) - bias for k, w in weights.items()}
+    # Every sign starts from two spans that say nothing, so that a rare sign weighs little.
+    no, yes = (2 * t / sum(total) for t in total)
+    return {("", ""): bias} | {k: math.log((w[1] + yes) / (w[0] + no)) - bias for k, w in weights.items()}
 
 
 def find_personal_data(df: DataFrame, weights: dict[tuple[str, str], float], text_col: str = "text") -> DataFrame:
