@@ -49,5 +49,6 @@ def int_div(numerator: str, denominator: str) -> Column:
 def text_to_int(c: str | Column) -> Column:
     """Whole part of numeric text as a bigint, truncated toward zero ('17.95' gives 17);
     null when unreadable. The text goes through a decimal first, since a direct cast of
-    fractional text to an integer fails under ANSI rules."""
-    return _col(c).try_cast("decimal(38,10)").cast("bigint")
+    fractional text to an integer fails under ANSI rules. Digits that the decimal can't hold are
+    cut off beforehand, as they could round it up."""
+    return F.regexp_replace(_col(c), r"(\.[0-9]{10})[0-9]+", "$1").try_cast("decimal(38,10)").try_cast("bigint")

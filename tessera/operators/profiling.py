@@ -8,7 +8,7 @@ combines map-side before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,3 +65,15 @@ def numeric_describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     wide = df.agg(*aggs)
     return _stack(wide, columns, [[f"n{i}", f"m{i}", f"s{i}", f"lo{i}", f"hi{i}"] for i in range(len(columns))],
                   ["n", "mean", "stddev", "min_value", "max_value"])
+
+
+def text_profile(df: DataFrame, tests: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """One row per (string) column: how many values pass each test, and ``max_length``, the
+    characters of the longest value (0 when there is none)."""
+    aggs, names = [], []
+    for i, c in enumerate(df.columns):
+        values = {f"{name} {i}": F.count_if(test(F.col(c))) for name, test in tests.items()}
+        values[f"max_length {i}"] = F.coalesce(F.max(F.length(c)), F.lit(0))
+        aggs += [v.alias(name) for name, v in values.items()]
+        names.append(list(values))
+    return _stack(df.agg(*aggs), df.columns, names, [*tests, "max_length"])

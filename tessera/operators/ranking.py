@@ -31,9 +31,10 @@ def with_row_index(df: DataFrame, order_col: str, index_col: str = "row_index",
 
     Rows are range-partitioned on ``order_col``; each range counts its rows, the small table
     of per-range counts gives every range its starting offset, and rows are numbered within
-    their range. Only one row per range is combined across ranges.
+    their range. Only one row per range is combined across ranges. There are as many ranges as
+    the session's shuffles have partitions, unless ``partitions`` says otherwise.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds come from sampling, so the ranged rows are checkpointed once and both the
     # counts and the numbering below read the same assignment.
     ranged = df.repartitionByRange(n, order_col).withColumn("__range", F.spark_partition_id()).checkpoint()

@@ -8,6 +8,8 @@ or native country, drop hand-picked rare classes, merge education levels, reorde
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,11 +71,12 @@ def has_rare_class() -> Column:
     return contains_any_of(RARE_CLASSES)
 
 
-def clean_rows(parts: list[DataFrame]) -> DataFrame:
-    """Union the parts and apply every cleaning rule; columns in the published order."""
+def clean_rows(parts: list[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
+    """Union the parts and apply every cleaning rule; columns in the published order, after those
+    in ``keep``."""
     rows = normalise(union_parts(parts))
     kept = rows.where(~has_sentinel() & ~has_rare_class())
-    return kept.withColumn("education_merged", recode("education", EDUCATION_GROUPS)).select(*CLEAN_COLUMNS)
+    return kept.withColumn("education_merged", recode("education", EDUCATION_GROUPS)).select(*keep, *CLEAN_COLUMNS)
 
 
 def cleaning_funnel(parts: list[DataFrame]) -> DataFrame:
@@ -221,18 +224,19 @@ RARE_PER_MILLION = 50
 
 def census_rare_class_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """Drop rows whose trimmed workclass, occupation or native country is carried by fewer
-    than 50 rows per million input rows (at least one). Those three columns are returned
-    trimmed; every other column is returned exactly as stored."""
-    rows = trim_strings(read_table(spark, folder, "census_rows"), SENTINEL_COLUMNS)
+    than 50 rows per million input rows (at least one). All nine text columns that describe a
+    person are returned trimmed."""
+    rows = trim_strings(read_table(spark, folder, "census_rows"), CENSUS_TEXT_COLUMNS)
     return rare_value_filter(rows, SENTINEL_COLUMNS, per_million=RARE_PER_MILLION)
 
 
 CENSUS_RARE_CLASS_CUTOFF_SQL = """
 WITH t AS (
-  SELECT split, age, trim(workclass, ' ') AS workclass, fnlwgt, education,
-         education_num, marital_status, trim(occupation, ' ') AS occupation,
-         relationship, race, sex, capital_gain, capital_loss, hours_per_week,
-         trim(native_country, ' ') AS native_country, output
+  SELECT split, age, trim(workclass, ' ') AS workclass, fnlwgt, trim(education, ' ') AS education,
+         education_num, trim(marital_status, ' ') AS marital_status, trim(occupation, ' ') AS occupation,
+         trim(relationship, ' ') AS relationship, trim(race, ' ') AS race, trim(sex, ' ') AS sex,
+         capital_gain, capital_loss, hours_per_week,
+         trim(native_country, ' ') AS native_country, trim(output, ' ') AS output
   FROM census_rows
 ), m AS (SELECT GREATEST(1.0, 50.0 * COUNT(*) / 1000000.0) AS min_count FROM t)
 SELECT t.* FROM t, m

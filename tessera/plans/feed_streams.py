@@ -79,7 +79,32 @@ def stream_arrivals_by_window(spark: SparkSession, folder: str) -> DataFrame:
     return result.orderBy("window_start")
 
 
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each event of the feed once, as it was first delivered."""
+    first = F.min(F.struct("arrival_ts", "invoice_ts", "country", "quantity", "unit_price")).alias("event")
+    return feed.groupBy("id").agg(first).select("id", "event.*")
+
+
+def stream_unique_hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly revenue per country over the feed stream, each redelivered event counted once.
+
+    The stream keeps the first delivery of every event, however late it comes; the windows are
+    summed up over what it has kept, so neither the order of rows nor their batches matter.
+    """
+    events = run_complete(spark, first_deliveries(_feed(spark, folder)), "unique_events")
+    sums = [F.count(F.lit(1)).alias("events"), F.sum(F.col("quantity") * F.col("unit_price")).alias("revenue")]
+    return window_agg(events, "invoice_ts", "1 hour", sums, keys=["country"])
+
+
 # Batch statements of the same windows, used to check the streams.
+STREAM_UNIQUE_HOURLY_REVENUE_SQL = """
+WITH e AS (SELECT * FROM retail_feed QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY arrival_ts) = 1)
+SELECT time_bucket(INTERVAL 1 HOUR, invoice_ts) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, invoice_ts) + INTERVAL 1 HOUR AS window_end,
+       country, COUNT(*) AS events, SUM(quantity * unit_price) AS revenue
+FROM e GROUP BY 1, 2, 3
+"""
+
 STREAM_HOURLY_PRICE_BY_COUNTRY_SQL = """
 SELECT time_bucket(INTERVAL 1 HOUR, invoice_ts) AS window_start,
        time_bucket(INTERVAL 1 HOUR, invoice_ts) + INTERVAL 1 HOUR AS window_end,
@@ -110,6 +135,7 @@ GROUP BY 1
 
 SQL_CHECKED_REPORTS = [
     "stream_hourly_price_by_country", "stream_sliding_country", "stream_arrivals_by_window", "feed_lateness_profile",
+    "stream_unique_hourly_revenue",
 ]
 ORDERED = {"feed_lateness_profile": True}
 

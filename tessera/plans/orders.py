@@ -8,7 +8,7 @@ rows through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import int_div, money
@@ -170,8 +170,48 @@ SELECT (SELECT COUNT(*) FROM order_items) AS item_rows,
           (SELECT 1 FROM products p WHERE p.product_id = i.order_item_product_id)) AS unmatched_item_rows
 """
 
+
+def bought_together(items: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+    """For each product the ``k`` others that most orders hold along with it, with their names.
+
+    An order's products are few and count once each. Every two of them are paired in one order
+    only, and each product with itself, which counts its orders in the same pass; the other
+    direction is added to the counts, not to the pairs. A join by order lets adaptive execution
+    split an order that is unusually large.
+    """
+    held = items.select(F.col("order_item_order_id").alias("order_id"),
+                        F.col("order_item_product_id").alias("product_id")).distinct()
+    others = held.withColumnRenamed("product_id", "companion_id")
+    pairs = saved(held.join(others, "order_id").where("product_id <= companion_id").groupBy(
+        "product_id", "companion_id").agg(F.count(F.lit(1)).alias("orders_together")))
+    orders = pairs.where("product_id = companion_id").select("product_id", F.col("orders_together").alias("orders"))
+    apart = pairs.where("product_id < companion_id")
+    both = apart.union(apart.select("companion_id", "product_id", "orders_together"))
+    order = Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "companion_id")
+    best = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).join(orders, "product_id")
+    named = lookup(best, products, "companion_id", "product_id", [F.col("product_name").alias("companion_name")])
+    return named.select("product_id", "rank", "companion_id", "companion_name", "orders_together",
+                        (F.col("orders_together") / F.col("orders")).alias("share"))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For every product, the five products most often bought in the same order."""
+    items = read_table(spark, folder, "order_items", ["order_item_order_id", "order_item_product_id"])
+    return bought_together(items, read_table(spark, folder, "products", ["product_id", "product_name"]))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH h AS (SELECT DISTINCT order_item_order_id AS o, order_item_product_id AS p FROM order_items),
+n AS (SELECT p, COUNT(*) AS orders FROM h GROUP BY 1),
+t AS (SELECT a.p, b.p AS q, COUNT(*) AS together FROM h a JOIN h b ON a.o = b.o AND a.p <> b.p GROUP BY 1, 2),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY p ORDER BY together DESC, q) AS rank FROM t)
+SELECT r.p AS product_id, CAST(rank AS INTEGER) AS rank, q AS companion_id, product_name AS companion_name,
+       together AS orders_together, together / orders AS share
+FROM r JOIN n ON n.p = r.p LEFT JOIN products ON products.product_id = q WHERE rank <= 5
+"""
+
 __all__ = [
-    "cheapest_order_lines", "order_item_product_pairs", "order_items_sample",
+    "bought_together", "cheapest_order_lines", "order_item_product_pairs", "order_items_sample",
     "order_items_totals", "order_items_with_names", "order_product_join_counts", "product_cogroup",
-    "products_never_ordered", "top_products", "top_products_by_revenue",
+    "products_bought_together", "products_never_ordered", "top_products", "top_products_by_revenue",
 ]

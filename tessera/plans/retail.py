@@ -14,8 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import day_first_timestamp, decimal_comma
+from tessera.functions import day_first_timestamp, decimal_comma, text_to_int
+from tessera.operators.profiling import text_profile
 from tessera.session import fresh_dir
+from tessera.sources.csv import read_csv
 from tessera.sources.tables import RETAIL_LINES, read_table
 
 TYPED_RETAIL_DDL = (
@@ -290,3 +292,46 @@ SELECT COALESCE(l.stock_code, f.stock_code) AS stock_code,
        CAST(CASE WHEN COALESCE(f.n, 0) = 0 THEN COALESCE(l.n, 0) ELSE 0 END AS BIGINT) AS lines_only
 FROM l FULL OUTER JOIN f ON l.stock_code = f.stock_code
 """
+
+
+def price_bands(lines: DataFrame) -> DataFrame:
+    """Lines, units and revenue per whole-number price band. The band is the price cut toward zero;
+    lines without a readable price, or with one beyond the integer range, share a null band."""
+    band = text_to_int(F.replace(F.trim("unit_price"), F.lit(","), F.lit("."))).try_cast("int")
+    value = F.col("quantity").cast("decimal(10,0)") * decimal_comma("unit_price")
+    return lines.select(band.alias("price_band"), "quantity", value.alias("value")).groupBy("price_band").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
+        F.sum(F.when(F.col("price_band").isNotNull(), F.col("value"))).cast("decimal(38,2)").alias("revenue"))
+
+
+def retail_price_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Retail lines, units and revenue by whole-number price."""
+    return price_bands(read_table(spark, folder, "retail_lines", ["unit_price", "quantity"]))
+
+
+RETAIL_PRICE_BANDS_SQL = """
+WITH p AS (
+  SELECT quantity, TRY_CAST(replace(trim(unit_price), ',', '.') AS DECIMAL(18,2)) AS price,
+         TRY_CAST(trunc(TRY_CAST(replace(trim(unit_price), ',', '.') AS DECIMAL(38,10))) AS INTEGER) AS price_band
+  FROM retail_lines
+)
+SELECT price_band, COUNT(*) AS lines, CAST(SUM(quantity) AS BIGINT) AS units,
+       CAST(SUM(CASE WHEN price_band IS NOT NULL THEN quantity * price END) AS DECIMAL(38,2)) AS revenue
+FROM p GROUP BY 1
+"""
+
+
+def delivered_column_profile(spark: SparkSession, path: str) -> DataFrame:
+    """What the columns of a delivered retail file hold, read as plain text: filled fields, whole
+    numbers, decimal-comma numbers, day-first times and the longest field. Tells which type each
+    column can take before one is declared."""
+    text = ", ".join(f"`{c}` string" for c in RETAIL_LINES.names)
+    lines = read_csv(spark, path, schema=text, sep=";", escape='"', multiLine="true")
+    # Parsing a field that is no time is slow, so those without a time's marks aren't tried.
+    marked = lambda c: c.contains(".") & c.contains(":")
+    return text_profile(lines, {
+        "filled": lambda c: F.length(c) > 0,
+        "whole_numbers": lambda c: c.rlike(r"\A-?[0-9]+\z"),
+        "comma_numbers": lambda c: c.rlike(r"\A-?[0-9]+,[0-9]+\z"),
+        "day_first_times": lambda c: F.when(marked(c), day_first_timestamp(c)).isNotNull(),
+    })

@@ -58,8 +58,8 @@ def drain_to_table(stream: DataFrame, table_dir: str, checkpoint_dir: str, mode:
 
     ``state_partitions`` sets the number of state partitions of a new stateful query (Spark
     takes it from the session's shuffle setting when the query first runs and records it in
-    the checkpoint; a restarted query keeps the recorded number). The session setting is
-    restored once the query has stopped.
+    the checkpoint; a restarted query keeps the recorded number). A query copies the settings when
+    it starts, so the session gets its own back at once, not when the query has stopped.
     """
     conf = stream.sparkSession.conf
     saved = conf.get(SHUFFLE_PARTITIONS)
@@ -67,17 +67,17 @@ def drain_to_table(stream: DataFrame, table_dir: str, checkpoint_dir: str, mode:
         conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
     try:
         query = start_to_table(stream, table_dir, checkpoint_dir, mode, trigger, query_name)
-        try:
-            if trigger and "availableNow" not in trigger and "once" not in trigger:
-                query.processAllAvailable()
-                query.stop()
-            query.awaitTermination()
-        finally:
-            if query.isActive:
-                query.stop()
     finally:
         if state_partitions:
             conf.set(SHUFFLE_PARTITIONS, saved)
+    try:
+        if trigger and "availableNow" not in trigger and "once" not in trigger:
+            query.processAllAvailable()
+            query.stop()
+        query.awaitTermination()
+    finally:
+        if query.isActive:
+            query.stop()
     if query.exception() is not None:
         raise query.exception()
     return stream.sparkSession.read.parquet(table_dir)

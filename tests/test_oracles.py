@@ -8,7 +8,7 @@ import os
 import pytest
 from oracle import assert_same, duckdb_rows
 
-from tessera.plans import advertising, census, feed_streams, messages, orders, people, retail, story
+from tessera.plans import advertising, census, customers, feed_streams, messages, orders, people, retail, story
 
 CASES = [
     (orders.top_products_by_revenue, orders.TOP_PRODUCTS_BY_REVENUE_SQL, True),
@@ -28,6 +28,10 @@ CASES = [
     (retail.quantity_counts_over_5, retail.QUANTITY_COUNTS_OVER_5_SQL, False),
     (retail.distinct_invoice_headers, retail.DISTINCT_INVOICE_HEADERS_SQL, False),
     (retail.stock_code_set_ops, retail.STOCK_CODE_SET_OPS_SQL, False),
+    (retail.retail_price_bands, retail.RETAIL_PRICE_BANDS_SQL, False),
+    (orders.products_bought_together, orders.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    (customers.customer_value_scores, customers.CUSTOMER_VALUE_SCORES_SQL, False),
+    (customers.customer_cohort_retention, customers.CUSTOMER_COHORT_RETENTION_SQL, False),
 ]
 CASES += [(getattr(m, n), getattr(m, n.upper() + "_SQL"), getattr(m, "ORDERED", {}).get(n, False))
           for m in (census, people, story, feed_streams, messages, advertising) for n in m.SQL_CHECKED_REPORTS]
