@@ -14,10 +14,13 @@ from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, Vec
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.models.convergence import warn_at_ceiling
+
 HIGH, LOW = "iyi", "kötü"  # income class names: "good" above the threshold, "bad" otherwise
 INCOME_THRESHOLD = 7000.0
 CATEGORICAL = ["job", "city"]
 NUMERIC = ["age", "monthly_income"]
+MAX_ITERATIONS = 30
 
 
 def income_class(income: str = "monthly_income", threshold: float = INCOME_THRESHOLD) -> Column:
@@ -62,6 +65,8 @@ def fit_income_classifier(train: DataFrame) -> tuple[PipelineModel, str]:
     labelled = train.withColumn("label", (F.col("label_text") == positive).cast("double"))
     stages = feature_pipeline(invalid="skip").getStages() + [
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, elasticNetParam=0.0,
-                           family="binomial", maxIter=30)
+                           family="binomial", maxIter=MAX_ITERATIONS)
     ]
-    return Pipeline(stages=stages).fit(labelled), positive
+    model = Pipeline(stages=stages).fit(labelled)
+    warn_at_ceiling("the income classifier", model.stages[-1].summary.totalIterations, MAX_ITERATIONS)
+    return model, positive

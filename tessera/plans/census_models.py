@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.models.convergence import warn_at_ceiling
 from tessera.models.regression import keep_model
 from tessera.plans.census import CLEAN_COLUMNS, clean_rows
 from tessera.session import fresh_dir
@@ -42,9 +43,12 @@ def fit_income_model(train: DataFrame) -> PipelineModel:
     """Fit preparation and model on cleaned training rows, which are kept at hand for its passes."""
     rows = train.withColumn("model_label", (F.col("output") == HIGH).cast("double")).persist()
     try:
-        return income_pipeline().fit(rows)
+        model = income_pipeline().fit(rows)
     finally:
         rows.unpersist()
+    fitted = model.stages[-1]
+    warn_at_ceiling("the census income model", fitted.summary.totalIterations, fitted.getMaxIter())
+    return model
 
 
 def census_income_classifier(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:

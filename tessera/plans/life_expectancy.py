@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import in_training, key_unit
+from tessera.models.convergence import warn_at_ceiling
 from tessera.models.regression import (
     backward_eliminate, coefficient_terms, elimination_frame, fit_least_squares, fit_stats,
 )
@@ -72,6 +73,8 @@ def life_expectancy_elimination(spark: SparkSession, folder: str, alpha: float =
 # ridge (0) to lasso (1): sixteen different models.
 DEFAULT_GRID = {"regParam": [0.003, 0.03, 0.3, 1.0], "elasticNetParam": [0.0, 0.3, 0.7, 1.0]}
 
+MAX_ITERATIONS = 100
+
 GRID_SCHEMA = T.StructType([
     T.StructField("point", T.IntegerType()),
     T.StructField("reg_param", T.DoubleType()),
@@ -91,7 +94,7 @@ def grid_search(train: DataFrame, features: list[str], label: str, grid: dict[st
     setting on all training rows. Folds come from a key hash (``fold`` column), so they are
     repeatable."""
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    lr = LinearRegression(featuresCol="features", labelCol=label, maxIter=20)
+    lr = LinearRegression(featuresCol="features", labelCol=label, maxIter=MAX_ITERATIONS)
     builder = ParamGridBuilder()
     for name, values in grid.items():
         builder = builder.addGrid(lr.getParam(name), values)
@@ -99,7 +102,9 @@ def grid_search(train: DataFrame, features: list[str], label: str, grid: dict[st
     cv = CrossValidator(estimator=Pipeline(stages=[assembler, lr]), estimatorParamMaps=maps,
                         evaluator=RegressionEvaluator(labelCol=label, metricName="rmse"),
                         numFolds=folds, foldCol="fold", parallelism=parallelism, seed=SEED)
-    return cv.fit(train), maps, lr
+    model = cv.fit(train)
+    warn_at_ceiling("the best regression of the grid", model.bestModel.stages[-1].summary.totalIterations, MAX_ITERATIONS)
+    return model, maps, lr
 
 
 def life_expectancy_grid_search(spark: SparkSession, folder: str, grid: dict[str, list] | None = None

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Files of a table that one micro-batch takes, so that a long table doesn't arrive in a single one.
+FILES_PER_BATCH = 2000
+
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType | str, fmt: str = "parquet",
                 glob: str | None = None, max_files: int | None = None, **options: str) -> DataFrame:
@@ -31,7 +34,7 @@ def line_stream(spark: SparkSession, folder: str, max_files: int | None = None,
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema: StructType | str,
-                 max_files: int | None = None) -> DataFrame:
+                 max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet table ``<folder>/<table>.parquet``, a single file or a folder of part
     files. A stream can't load a single file by its path, but it can load a pattern that only
     that path matches."""

@@ -2,6 +2,7 @@
 
 import os
 import random
+import warnings
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from tessera.functions import text_to_int
-from tessera.models.clustering import silhouette_sweep
+from tessera.models.clustering import best_kmeans, silhouette_sweep
 from tessera.operators.scores import rank_scores
 from tessera.plans import census_models
 from tessera.session import fresh_dir
@@ -60,3 +61,14 @@ def test_silhouette_equals_a_direct_computation(spark):
     other = np.where(np.arange(3) == group[:, None], np.inf, mean).min(axis=1)
     assert silhouette == pytest.approx(((other - own) / np.maximum(own, other)).mean())
     assert cost == pytest.approx(sum(((points[group == g] - points[group == g].mean(axis=0)) ** 2).sum() for g in range(3)))
+
+
+def test_a_fit_that_runs_out_of_iterations_warns(spark):
+    rng = np.random.default_rng(2)
+    features = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(
+        spark.createDataFrame(pd.DataFrame(rng.normal(size=(300, 2)), columns=["x", "y"]))).persist()
+    with pytest.warns(RuntimeWarning, match="ceiling of 1 iterations"):
+        best_kmeans(features, 5, seeds=[1], max_iter=1)
+    with warnings.catch_warnings():
+        warnings.simplefilter("error", RuntimeWarning)
+        best_kmeans(features, 5, seeds=[1])

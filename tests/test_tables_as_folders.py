@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tessera.plans import advertising, feed_streams, messages
 from tessera.session import fresh_dir
+from tessera.sources.tables import RETAIL_FEED
+from tessera.streaming.runner import start_to_table
+from tessera.streaming.sources import table_stream
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +42,13 @@ def test_forecast_scores_every_readable_budget_with_the_kept_model(spark, split_
     model = advertising.ad_multiple_regression(spark, source).first()
     expected = F.lit(model.intercept) + model.b_tv * F.col("tv") + model.b_radio * F.col("radio")
     assert got.where(F.abs(F.col("prediction") - expected) > 1e-6).count() == 0
+
+
+def test_a_table_arrives_in_batches_of_some_files(spark, split_tables):
+    _, many = split_tables
+    stream = table_stream(spark, many, "retail_feed", RETAIL_FEED, max_files=1)
+    base = fresh_dir(spark, "batches")
+    query = start_to_table(stream, f"{base}/table", f"{base}/checkpoint")
+    query.awaitTermination()
+    assert [p["numInputRows"] > 0 for p in query.recentProgress].count(True) == 3
+    assert spark.read.parquet(f"{base}/table").count() == spark.read.parquet(f"{many}/retail_feed.parquet").count()
