@@ -16,7 +16,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.spans import counted, listed
+from tessera.llm.spans import between, blocks_of, bound, counted, listed, runs_of, running
 from tessera.sources.tables import read_table
 
 # Exact forms, in the order in which spans that start together are listed. A run of characters is
@@ -86,34 +86,41 @@ def matches(text: Column, kind: str) -> Column:
     pieces = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("piece"),
                           F.regexp_extract_all(text, F.lit(pattern), F.lit(1)).alias("value"))
 
-    def add(found: Column, piece: Column) -> Column:
-        end = found["end"] + F.length(piece["piece"])
-        span = F.struct((end - F.length(piece["value"])).alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
-                        F.lit(kind).alias("kind"), end.alias("end"), piece["value"].alias("value"))
-        return F.struct(end.alias("end"), F.when(value_is_valid(kind, piece["value"]), F.concat(
-            found["spans"], F.array(span))).otherwise(found["spans"]).alias("spans"))
+    def span(start: Column, piece: Column) -> Column:
+        end = start + F.length(piece["piece"])
+        found = F.struct((end - F.length(piece["value"])).alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
+                         F.lit(kind).alias("kind"), end.alias("end"), piece["value"].alias("value"))
+        return F.when(value_is_valid(kind, piece["value"]), F.array(found)).otherwise(none)
 
     none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,value:string>>")
     needs = {"email": "@", "phone": "+"}.get(kind)
     # Every form has a digit or an @, which most texts lack.
     likely = text.contains(needs) if needs else text.rlike("[0-9]")
-    return F.when(likely, F.aggregate(pieces, F.struct(F.lit(0).alias("end"), none.alias("spans")), add)["spans"]).otherwise(none)
+    return F.when(likely, running(pieces, lambda end, p: end + F.length(p["piece"]), span, none)).otherwise(none)
 
 
 def candidates(df: DataFrame, text_col: str) -> DataFrame:
     """Add ``found`` (spans of exact form) and ``doubtful`` (the others, less those that overlap)."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     df = df.withColumn("found", F.array_sort(F.concat(*[matches(text, k) for k in BASE_FORMS])))
-    apart = lambda s: ~F.exists("found", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    return df.withColumn("doubtful", F.filter(F.concat(*[matches(text, k) for k in OTHER_FORMS]), apart))
+    overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
 
+    def apart(found: Column, run: Column) -> Column:
+        whole = F.struct(F.get(run, F.lit(0))["start"].alias("start"), F.get(run, F.size(run) - 1)["end"].alias("end"))
+        return bound(F.struct(run.alias("run"), F.filter(found, lambda b: overlap(b, whole)).alias("near")), lambda x: F.filter(
+            x["run"], lambda s: ~F.exists(x["near"], lambda b: overlap(b, s))))
 
-def signs(text: Column, span: Column) -> dict[str, Column]:
-    """The labelers' votes on a span (1 for, 0 against, -1 none) and what it looks like."""
+    # Bound, since the optimizer may put what a column stands for in its place, and so into a loop.
+    return df.withColumn("doubtful", bound(F.col("found"), lambda found: F.concat(*[
+        F.flatten(F.transform(runs_of(matches(text, k)), lambda run: apart(found, run))) for k in OTHER_FORMS])))
+
+
+def signs(blocks: Column, span: Column) -> dict[str, Column]:
+    """The labelers' votes on a span of a text in blocks (1 for, 0 against, -1 none) and what the
+    span looks like."""
     by_kind = lambda patterns: F.coalesce(*[
         F.when(span["kind"] == k, span["value"].rlike(p).cast("int")) for k, p in patterns.items()], F.lit(-1))
-    start = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-    before = F.substring(text, start + 1, span["start"] - start)
+    before = between(blocks, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["start"])
     return {
         "form": by_kind(STRICT), "gazetteer": by_kind(GAZETTEER),
         "context": F.when(before.rlike(FOR_WORDS), 1).when(before.rlike(AGAINST_WORDS), 0).otherwise(-1),
@@ -151,10 +158,12 @@ def train_classifier(df: DataFrame, text_col: str = "text") -> dict[tuple[str, s
 
     The number of distinct signs is bounded, so only small tables of counts reach the driver.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    spans = candidates(df.select(F.col(text_col).alias("text")), "text").select(
-        "text", F.explode(F.concat("found", "doubtful")).alias("span"))
-    signed = spans.select(F.col("span.kind").alias("kind"), *[v.cast("string").alias(k) for k, v in signs(text, F.col("span")).items()])
+    spans = F.concat("found", "doubtful")
+    signed_span = lambda blocks: lambda span: F.struct(
+        span["kind"].alias("kind"), *[v.cast("string").alias(k) for k, v in signs(blocks, span).items()])
+    found = candidates(df.select(F.col(text_col).alias("text")), "text")
+    signed = found.select(F.explode(F.when(F.size(spans) > 0, bound(blocks_of(F.col("text")), lambda blocks: F.transform(
+        spans, signed_span(blocks))))).alias("span")).select("span.*")
     counts = [tuple(r) for r in signed.groupBy(*signed.columns).count().collect()]
     patterns: dict[tuple, int] = defaultdict(int)
     for kind, form, gazetteer, context, *_, n in counts:
@@ -182,11 +191,10 @@ def find_personal_data(df: DataFrame, weights: dict[tuple[str, str], float], tex
     Null texts count as empty. Rows are handled one by one, so repeated rows and keys and an empty
     table need no special care; an input column named ``pii`` is replaced.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
     table = F.create_map(*[F.lit(x) for (name, value), w in weights.items() for x in (f"{name}={value}", w)])
 
-    def likely(span: Column) -> Column:
-        found = signs(text, span)
+    def likely(blocks: Column, span: Column) -> Column:
+        found = signs(blocks, span)
         score = F.lit(weights["", ""])
         for name, value in found.items():
             score = score + F.coalesce(F.element_at(table, F.concat(F.lit(f"{name}="), value.cast("string"))), F.lit(0.0))
@@ -195,22 +203,23 @@ def find_personal_data(df: DataFrame, weights: dict[tuple[str, str], float], tex
     columns = [c for c in df.columns if c != "pii"]
     packed = df.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.col(f"`{text_col}`").alias("text"))
     found = candidates(packed, "text")
-    return found.withColumn("pii", F.array_sort(F.concat("found", F.filter("doubtful", likely)))).select("row.*", "pii")
+    others = F.when(F.size("doubtful") > 0, bound(blocks_of(F.col("text")), lambda blocks: F.filter(
+        "doubtful", lambda span: likely(blocks, span)))).otherwise(F.col("doubtful"))
+    return found.withColumn("pii", F.array_sort(F.concat("found", others))).select("row.*", "pii")
 
 
 def masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; overlapping spans merge."""
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
+    none = F.array().cast("array<string>")
 
-    def add(done: Column, span: Column) -> Column:
-        kept = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        return F.struct(F.greatest(done["end"], span["end"]).alias("end"), F.when(
-            span["start"] >= done["end"], F.concat(done["parts"], F.array(kept, F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))))
-        ).otherwise(done["parts"]).alias("parts"))
+    def part(blocks: Column, end: Column, span: Column) -> Column:
+        mark = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+        return F.when(span["start"] >= end, F.array(between(blocks, end, span["start"]), mark)).otherwise(none)
 
-    whole = F.aggregate(spans, start, add, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(text, done["end"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    parts = bound(blocks_of(text), lambda blocks: running(
+        spans, lambda end, span: F.greatest(end, span["end"]), lambda end, span: part(blocks, end, span), none))
+    rest = F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text))
+    return F.when(F.size(spans) > 0, F.concat(F.array_join(parts, ""), rest)).otherwise(text)
 
 
 def document_personal_data(spark, folder: str) -> DataFrame:

@@ -146,6 +146,19 @@ def test_cards_contexts_and_masks(spark):
     assert got == ["pay <CARD> now", texts[1], "phone <LOCAL_PHONE>", texts[3], "<EMAIL> and <EMAIL>"]
 
 
+def test_texts_with_very_many_addresses(spark):
+    # Invented addresses and numbers, with characters of two UTF-16 units between them.
+    rng = random.Random(7)
+    gap = lambda: "".join(rng.choice("é🎉 x") for _ in range(rng.randint(0, 90)))
+    text = "".join(f"{gap()} u{i}@mail.example phone (415) 555-{i % 10000:04d} " for i in range(5_000))
+    docs = frame(spark, [text])
+    found = pii.find_personal_data(docs, pii.train_classifier(docs))
+    (spans, mask), = found.select("pii", pii.masked(F.col("text"), F.col("pii"))).collect()
+    forms = r"(u[0-9]+@mail\.example)|\(415\) 555-[0-9]{4}"
+    assert [(s.start, s.end) for s in spans] == [m.span() for m in re.finditer(forms, text)]
+    assert mask == re.sub(forms, lambda m: "<EMAIL>" if m[1] else "<LOCAL_PHONE>", text)
+
+
 def test_secrets_of_known_and_unknown_form(spark):
     # Invented secrets.
     rng = random.Random(6)
