@@ -89,19 +89,24 @@ def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of chunks sorted by key, those that are repeats. The first of a digest comes first."""
-    held = None
+    # Whether the held row equals the one before it; its own ``later`` stays as it came, since the
+    # next row is compared by that.
+    held, met = None, False
     for batch in batches:
         table = pa.Table.from_batches([batch] if held is None else [held, batch])
+        if not table.num_rows:
+            continue
         key, later = table["key"].to_numpy(), table["later"].to_numpy()
-        same = np.concatenate([[False], (key[1:] == key[:-1]) & ~later[1:] & ~later[:-1]])
+        same = np.concatenate([[met], (key[1:] == key[:-1]) & ~later[1:] & ~later[:-1]])
         repeated = table["repeated"].to_numpy() | same | np.append(same[1:], False)
-        table = table.set_column(5, "repeated", pa.array(repeated)).set_column(6, "later", pa.array(later | same))
-        # The last row waits for its successor; what it knows of its predecessor stays in it.
-        done = table.slice(0, table.num_rows - 1)
+        last = table.num_rows - 1
+        table = table.set_column(5, "repeated", pa.array(repeated))
+        done = table.set_column(6, "later", pa.array(later | same)).slice(0, last)
         yield from done.filter(done["repeated"]).to_batches()
-        held = table.slice(table.num_rows - 1).combine_chunks().to_batches()[0]
+        held, met = table.slice(last).combine_chunks().to_batches()[0], bool(same[-1])
     if held is not None:
-        yield held.filter(held.column("repeated"))
+        held = held.set_column(6, "later", pa.array([met or held["later"][0].as_py()]))
+        yield held.filter(held["repeated"])
 
 
 def shared_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:

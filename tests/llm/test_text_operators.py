@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -123,6 +124,19 @@ def test_shared_passages_resist_shifts(spark):
     assert all(texts[i][r.start:r.end].strip() in passage for i, r in got.items())
 
 
+def test_repeated_chunks_do_not_depend_on_batch_borders():
+    # Equal keys from several tasks; those marked later are known repeats with keys of their own.
+    keys = [1, 1, 1, 1, 2, 3, 3, 4, 5, 5, 5]
+    later = [k == 4 for k in keys]
+    n = len(keys)
+    whole = pa.RecordBatch.from_arrays([pa.array(x).cast(t) for x, t in zip(
+        (keys, range(n), [0] * n, [9] * n, [2] * n, later, later), chunk_dedup.CHUNKS.types)], schema=chunk_dedup.CHUNKS)
+    expected = [(i, later[i] or keys[i] in keys[:i]) for i in range(n) if later[i] or keys.count(keys[i]) > 1]
+    for size in range(1, n + 1):
+        found = chunk_dedup.match(whole.slice(i, size) for i in range(0, n, size))
+        assert [(r["doc_id"], r["later"]) for b in found for r in b.to_pylist()] == expected
+
+
 def test_personal_data_forms_equal_python_patterns(spark):
     forms = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
