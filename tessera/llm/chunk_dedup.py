@@ -1,7 +1,7 @@
 """Finding passages that several texts share, by content-defined chunks.
 
 A gear hash rolls over the bytes of each text; where it takes certain values at a blank, the text is
-cut. Cuts depend on nearby bytes alone, so a passage is cut alike wherever it stands, and text
+cut. Long stretches without blanks are cut between any two characters in the same way. Cuts depend on nearby bytes alone, so a passage is cut alike wherever it stands, and text
 inserted before it shifts nothing. Chunks with equal digests are repeats; neighbouring repeats make
 up a passage. A false match needs equal 64-bit digests in a row, so wider ones are not needed.
 """
@@ -27,19 +27,56 @@ WINDOW_BYTES = 16
 # A cut at one in 4 blanks on average; where none came for LONG_BYTES, at one in 2.
 STRONG_BITS, WEAK_BITS = 2, 1
 LONG_BYTES = 64
+# In stretches without a blank that are longer than LONG_BYTES, a cut at one in 16 characters.
+INNER_BITS = 4
+# Text without blanks has a word for so many bytes: two Chinese characters, or six Latin letters.
+WORD_BYTES = 6
 
 GEAR = np.random.default_rng(20).integers(0, 1 << 32, 256, dtype=np.uint32)
 
-
-def cut_points(data: np.ndarray) -> np.ndarray:
-    """Where the chunks of a text (its bytes) end."""
+# First two UTF-8 bytes of characters in scripts that put no blanks between words: Thai and Lao,
+# Burmese, Khmer, kana and Chinese characters, and the rarer Chinese ones of four bytes.
+UNSPACED = np.zeros(1 << 16, bool)
+for first, last in [(0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE381, 0xE9BF), (0xEFA4, 0xEFAB), (0xF0A0, 0xF0B3)]:
+    UNSPACED[first:last + 1] = True
+
+
+def unbroken(data: np.ndarray) -> np.ndarray | None:
+    """Which bytes of a text are in a stretch of over LONG_BYTES without a blank; None if none are."""
+    blank = (data == 32) | (data == 10)
+    lengths = np.diff(np.flatnonzero(blank), prepend=-1, append=len(data))
+    # Each length takes in the blank after its stretch, or the text's end.
+    long = lengths > LONG_BYTES + 1
+    return np.repeat(long, lengths)[:len(data)] & ~blank if long.any() else None
+
+
+def word_counts(data: np.ndarray, long: np.ndarray | None, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Words of each chunk: those between blanks, and by length where words have no blanks between
+    them. A chunk with any letter has at least one."""
+    letters = data > 32
+    begins = np.diff(letters.astype(np.int8), prepend=0) == 1
+    dense = np.zeros(len(data), bool) if long is None else long.copy()
+    if data.max() >= 0xE0:
+        dense[:-1] |= UNSPACED[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        for _ in range(3):  # the other bytes of a character
+            dense[1:] |= dense[:-1] & ((data[1:] & 0xC0) == 0x80)
+    if not dense.any():
+        words = np.concatenate([[0], np.cumsum(begins)])
+        return words[ends] - words[starts]
+    words, length, marks = (np.concatenate([[0], np.cumsum(x)]) for x in (begins & ~dense, dense, letters))
+    return np.maximum(words[ends] - words[starts] + length[ends] // WORD_BYTES - length[starts] // WORD_BYTES, marks[ends] > marks[starts])
+
+
+def cut_points(data: np.ndarray, long: np.ndarray | None) -> np.ndarray:
+    """Where the chunks of a text (its bytes) end, given which bytes are in unbroken stretches."""
     gear = GEAR[data]
     width = 1
     while width < WINDOW_BYTES:  # the hash of the last 2, 4, 8, 16 bytes
         gear[width:] += gear[:-width] << np.uint32(width)
         width *= 2
     # The bits just below the window's width have taken in all of its bytes.
-    value = gear >> np.uint32(WINDOW_BYTES - STRONG_BITS) & np.uint32((1 << STRONG_BITS) - 1)
+    top = lambda bits: gear >> np.uint32(WINDOW_BYTES - bits) & np.uint32((1 << bits) - 1)
+    value = top(STRONG_BITS)
     blank = np.flatnonzero((data == 32) | (data == 10))
     value = value[blank]
     strong = blank[value == 0]
@@ -47,6 +84,11 @@ def cut_points(data: np.ndarray) -> np.ndarray:
     before = np.searchsorted(strong, weak) - 1
     lone = weak - np.where(before < 0, -LONG_BYTES, strong[before]) >= LONG_BYTES if len(strong) else np.ones(len(weak), bool)
     ends = np.union1d(strong, weak[lone]) + 1
+    if long is not None:
+        hit = top(INNER_BITS) == 0
+        # Not within a run of hits, as a repeated character would be cut at every place.
+        inner = long[1:-1] & long[2:] & hit[1:-1] & ~hit[:-2] & ((data[2:] & 0xC0) != 0x80)
+        ends = np.union1d(ends, np.flatnonzero(inner) + 2)
     return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
 
 
@@ -57,13 +99,12 @@ def chunk_rows(ids: list, texts: list[str | None]) -> list[np.ndarray]:
         if text and id_ is not None:
             data = text.encode("utf-8", "surrogatepass")
             array = np.frombuffer(data, np.uint8)
-            ends = cut_points(array)
+            long = unbroken(array)
+            ends = cut_points(array, long)
             starts = np.concatenate([[0], ends[:-1]])
             digests = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())), np.uint64, len(ends))
             chars = np.concatenate([[0], np.cumsum((array & 0xC0) != 0x80)])
-            letters = (array > 32).astype(np.int8)
-            words = np.concatenate([[0], np.cumsum(np.diff(letters, prepend=0) == 1)])
-            out.append(np.stack([digests.view(np.int64), np.full(len(ends), id_), chars[starts], chars[ends], words[ends] - words[starts]]))
+            out.append(np.stack([digests.view(np.int64), np.full(len(ends), id_), chars[starts], chars[ends], word_counts(array, long, starts, ends)]))
     return list(np.concatenate(out, axis=1)) if out else [np.zeros(0, np.int64)] * 5
 
 
@@ -113,7 +154,8 @@ def shared_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """One row per passage of at least ``min_words`` words whose chunks all occur elsewhere too:
     ``doc_id``, ``start`` and ``end`` (characters, end exclusive), ``n_words``, and ``n_later``, the
     words that occur in a document of a smaller id or earlier in this one. Removing passages that
-    are all later leaves one copy of each.
+    are all later leaves one copy of each. Where a script or a long string has no blanks between
+    words, six bytes count as one.
 
     Texts without such a passage have no row; nor have null and empty texts, and rows without an
     id. A repeated row counts as another copy of its text. Other columns are not read.

@@ -124,6 +124,26 @@ def test_shared_passages_resist_shifts(spark):
     assert all(texts[i][r.start:r.end].strip() in passage for i, r in got.items())
 
 
+def test_shared_passages_without_blanks(spark):
+    # Random characters, made up for the test.
+    rng = random.Random(8)
+    text = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    han = [chr(c) for c in range(0x4E00, 0x5200)]
+    texts, passages = [], []
+    for letters in (han, [chr(c) for c in range(0xE01, 0xE2F)], "abcdefghij0123456789"):
+        passage = text(letters, 400)
+        texts += [text(letters, 150) + passage + text(letters, 90), text(letters, 31) + passage]
+        passages += [passage] * 2
+    lines = "\n".join(text(han, 12) for _ in range(12))
+    texts += [lines, lines, "z" * 5000, text(han, 500)]
+    got = {r.doc_id: r for r in chunk_dedup.shared_passages(frame(spark, texts)).collect()}
+    assert set(got) == set(range(8))
+    for i, passage in enumerate(passages):
+        assert texts[i][got[i].start:got[i].end] in passage and got[i].end - got[i].start >= 300
+        assert got[i].n_later == (got[i].n_words if i % 2 else 0)
+    assert all((got[i].start, got[i].end) == (0, len(lines)) for i in (6, 7))
+
+
 def test_repeated_chunks_do_not_depend_on_batch_borders():
     # Equal keys from several tasks; those marked later are known repeats with keys of their own.
     keys = [1, 1, 1, 1, 2, 3, 3, 4, 5, 5, 5]
