@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import LinkThinner, connected_components
-from tessera.llm.hnsw import BATCH, SmallWorld
+from tessera.llm.hnsw import BATCH, LINKS, SmallWorld
 from tessera.operators.joins import broadcast_if_small
 from tessera.session import saved
 from tessera.sources.tables import read_table
@@ -32,7 +32,7 @@ MARGIN = 1e-4
 
 
 class AuditedShard:
-    """The vectors of one shard, their graph, and a beam wide enough to find what is there."""
+    """The vectors of one shard, their graph, and a beam wide enough to find what is there, if any is."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, copies: np.ndarray, min_cosine: float):
         order = np.random.default_rng(0).permutation(len(ids))
@@ -44,22 +44,31 @@ class AuditedShard:
         self.thinner = LinkThinner(len(ids))
         self.beam = self.audited_beam()
 
-    def audited_beam(self) -> int:
-        """Widen the beam until the search finds each of a sample of the shard's vectors from a
-        made-up neighbour that lies exactly at the threshold."""
-        sample = self.exact[:AUDIT_QUERIES]
-        aside = np.random.default_rng(1).normal(size=sample.shape)
+    def audited_beam(self) -> int | None:
+        """Widen the beam until the search finds all that a full comparison finds, for a sample of
+        the shard's vectors and for made-up neighbours that lie exactly at the threshold. None if
+        comparing with the whole shard is as cheap as the beam that would be needed."""
+        rng = np.random.default_rng(1)
+        # The search enters through the upper layers, so vectors there are found more easily.
+        lowest = np.arange(len(self.graph.layers[-2]) if len(self.graph.layers) > 1 else 0, len(self.ids))
+        sample = self.exact[rng.choice(lowest, min(AUDIT_QUERIES, len(lowest)), replace=False)]
+        aside = rng.normal(size=sample.shape)
         aside -= (aside * sample).sum(axis=1, keepdims=True) * sample
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-30)
-        queries = (self.min_cosine * sample + (1 - self.min_cosine ** 2) ** 0.5 * aside).astype(np.float32)
+        made_up = self.min_cosine * sample + (1 - self.min_cosine ** 2) ** 0.5 * aside
+        queries = np.concatenate([sample, made_up]).astype(np.float32)
+        linked = [np.flatnonzero(self.units @ q >= self.min_cosine - MARGIN / 10) for q in queries]
         beam = FIRST_BEAM
         while beam < len(self.ids):
-            found, near = self.graph.search(queries, beam)
+            parts = [self.graph.search(queries[i:i + BATCH], beam) for i in range(0, len(queries), BATCH)]
             # A beam full of vectors above the threshold is settled by a full comparison.
-            if ((found == np.arange(len(sample))[:, None]).any(axis=1) | (near[:, -1] >= self.min_cosine)).all():
-                break
+            if all(near[-1] >= self.min_cosine - MARGIN or np.isin(there, found).all() for there, found, near in zip(
+                    linked, *(np.concatenate(x) for x in zip(*parts)))):
+                return beam
             beam *= 2
-        return beam
+            if beam * 2 * LINKS >= len(self.ids):  # each vector in the beam has its links looked at
+                break
+        return None
 
     def links(self, ids: np.ndarray, vectors: np.ndarray, copies: np.ndarray) -> Iterator[tuple[int, int | None, int]]:
         """For each query its number of links here, as (id, null, number), and pairs of ids that
@@ -67,10 +76,13 @@ class AuditedShard:
         exact = vectors.astype(np.float64)
         exact /= np.linalg.norm(exact, axis=1, keepdims=True)
         units = exact.astype(np.float32)
-        found, near = self.graph.search(units, min(self.beam, len(self.ids)))
-        full = near[:, -1] >= self.min_cosine - MARGIN
+        if self.beam is None:
+            full = np.ones(len(ids), bool)
+        else:
+            found, near = self.graph.search(units, self.beam)
+            full = near[:, -1] >= self.min_cosine - MARGIN
         for i, id_ in enumerate(ids.tolist()):
-            # More may lie beyond a beam that is full of links: compare with the whole shard.
+            # More may lie beyond a beam that is full of links, or no beam will do: compare with the whole shard.
             candidates = np.flatnonzero(self.units @ units[i] >= self.min_cosine - MARGIN) if full[i] else \
                 found[i][near[i] >= self.min_cosine - MARGIN]
             linked = candidates[self.exact[candidates] @ exact[i] >= self.min_cosine]

@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from tessera.llm.embedding_dedup import group_near_vectors
+from tessera.llm.embedding_dedup import AuditedShard, group_near_vectors
+from tessera.llm.hnsw import SmallWorld
 
 
 @pytest.mark.parametrize("shard_rows", [50_000, 60])
@@ -25,3 +26,22 @@ def test_links_and_groups_equal_all_pairs(spark, shard_rows):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (near[i].sum() - 1, group[i], group[i] == i)
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, *_ in odd)
     assert group_near_vectors(df.limit(0)).count() == 0
+
+
+def test_vectors_that_the_graph_cannot_reach_are_linked(monkeypatch):
+    class Torn(SmallWorld):
+        """A graph in which no link leads to the vectors outside the upper layers."""
+
+        def __init__(self, vectors):
+            super().__init__(vectors)
+            self.layers[-1][self.layers[-1] >= len(self.layers[-2])] = -1
+
+    monkeypatch.setattr("tessera.llm.embedding_dedup.SmallWorld", Torn)
+    rng = np.random.default_rng(2)
+    base = rng.normal(size=(4_500, 16))
+    vectors = np.concatenate([base, base + rng.normal(0, 0.01, base.shape)]).astype(np.float32)
+    ids, copies = np.arange(len(vectors)), np.ones(len(vectors), np.int64)
+    shard = AuditedShard(ids, vectors, copies, 0.98)
+    asked = slice(0, 300)
+    linked = {a for a, b, n in shard.links(ids[asked], vectors[asked], copies[asked]) if b is None and n}
+    assert linked == set(range(300))
