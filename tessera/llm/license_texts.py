@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 MIT_GRANT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -131,7 +134,26 @@ NOTICES = [
 ]
 
 
+# Longer licences are files named by their identifier. Copies of them often lack what follows the
+# terms, and older ones give an earlier address of the Free Software Foundation.
+TERMS_END = "END OF TERMS AND CONDITIONS"
+ADDRESS = r"51 Franklin St(?:reet)?, Fifth Floor, Boston,? MA\s+02110-1301,?\s+USA"
+EARLIER_ADDRESSES = ["59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA"]
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """Identifier and text of the longer licences in the versions that are in use."""
+    out = []
+    for file in sorted(files("tessera.llm").joinpath("licenses").iterdir(), key=lambda f: f.name):
+        text = file.read_text(encoding="utf-8")
+        versions = {text} | {re.sub(ADDRESS, other, text) for other in EARLIER_ADDRESSES}
+        for version in sorted(versions):
+            terms, mark, _ = version.partition(TERMS_END)
+            out += [(file.name.removesuffix(".txt"), t) for t in dict.fromkeys([version, terms + mark, terms])]
+    return out
+
+
 def known_licenses() -> list[tuple[str, str]]:
     """Identifier and text of every known licence text and one-line notice."""
-    return TEXTS + [(spdx, notice.format(name)) for spdx, names in NAMES.items()
+    return TEXTS + long_texts() + [(spdx, notice.format(name)) for spdx, names in NAMES.items()
                     for name in [*names, spdx] for notice in NOTICES]

@@ -210,3 +210,13 @@ def test_licences_by_canonical_text(spark):
     texts = ["Copyright (c) 2020 Someone Invented\n" + mit.upper().replace(",", " ,"), "intro\nlicenced under the MIT Licence!\nend", mit + "more", None, ""]
     got = {(r.doc_id, r.line, r.license) for r in license_scan.find_licenses(frame(spark, texts)).collect()}
     assert got == {(0, 0, "MIT"), (1, 2, "MIT")}
+
+
+def test_full_texts_of_long_licences(spark):
+    folder = os.path.join(os.path.dirname(license_scan.__file__), "licenses")
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"]
+    texts = [open(os.path.join(folder, f"{n}.txt"), encoding="utf-8").read() for n in names]
+    texts.append(texts[0].split("APPENDIX")[0])
+    texts.append(texts[2].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA"))
+    found = license_scan.find_licenses(frame(spark, texts)).where("line = 0").collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate([*names, "Apache-2.0", "GPL-2.0-only"]))
