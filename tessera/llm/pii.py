@@ -58,6 +58,19 @@ CONTEXT_CHARS = 40
 FOR_WORDS = r"(?i)\b(?:e-?mail|mail|phone|tel|mobile|cell|call|fax|contact|ssn|social security|iban|account|card|visa|telefon|handy|konto|teléfono|correo|tarjeta|téléphone|courriel|carte|compte)\b"
 AGAINST_WORDS = r"(?i)\b(?:version|isbn|issn|order|invoice|part|serial|model|page|figure|table|section|chapter|build|sku)\b"
 LABELERS = ("form", "gazetteer", "context")
+# A labeler's vote weighs as if it had been right on so many spans before.
+VOTE_SPANS = 4
+
+# Invented spans, each in its text, and whether they are personal data. No classifier learns from
+# them; they set how likely a span must be to count.
+LABELLED = [
+    ("Ann Example (303) 555-0142", True), ("Bob Example\n720-555-0117\n", True), ("reach me at 503.555.0163", True),
+    ("Lee Example 219-09-9998", True), ("social security 457-55-5462", True), ("\n321-54-9876\n", True),
+    ("pay to FR14 2004 1010 0505 0001 3M02 606", True), ("IBAN NL91ABNA0417164300", True), ("\nES91 2100 0418 4502 0005 1332", True),
+    ("order 303-555-0142", False), ("model 720-555-0117", False), ("range 103-155-0163", False), ("sum 020 155 0163", False),
+    ("invoice 219-09-9998", False), ("serial 457-55-5462", False), ("code 000-54-9876", False), ("code 950-00-1234", False),
+    ("key ZX14 2004 1010 0505 0001", False), ("part FR14 2004 1010 0505 0001", False), ("build QQ91ABNA0417164300", False),
+]
 
 
 def value_is_valid(kind: str, value: Column) -> Column:
@@ -153,23 +166,39 @@ def estimate_reliability(patterns: dict[tuple, int], rounds: int = 50) -> dict[t
     return share
 
 
+def signed_spans(df: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per candidate in column ``text``: its kind and signs, after the columns ``keep``."""
+    spans = F.concat("found", "doubtful")
+    signed_span = lambda blocks: lambda span: F.struct(
+        span["kind"].alias("kind"), *[v.cast("string").alias(k) for k, v in signs(blocks, span).items()])
+    return candidates(df, "text").select(*keep, F.explode(F.when(F.size(spans) > 0, bound(
+        blocks_of(F.col("text")), lambda blocks: F.transform(spans, signed_span(blocks))))).alias("span")).select(*keep, "span.*")
+
+
+def best_threshold(scores: list[tuple[float, bool]]) -> float:
+    """The score that parts labelled spans with the fewest errors, in the widest gap that does."""
+    ranked = sorted(scores)
+    errors = lambda cut: sum((score > cut) != personal for score, personal in ranked)
+    gaps = [(a, b) for (a, _), (b, _) in zip(ranked, ranked[1:]) if a < b]
+    return min(((errors((a + b) / 2), a - b, (a + b) / 2) for a, b in gaps), default=(0, 0, 0.0))[2]
+
+
 def train_classifier(df: DataFrame, text_col: str = "text") -> dict[tuple[str, str], float]:
-    """Log-odds of each sign of a span, learned from all candidates in the texts.
+    """Log-odds of each sign of a span, learned from all candidates in the texts, and shifted so that
+    zero parts the labelled spans best: most candidates are of exact form and say little about how
+    common personal data is among the others.
 
     The number of distinct signs is bounded, so only small tables of counts reach the driver.
     """
-    spans = F.concat("found", "doubtful")
-    signed_span = lambda blocks: lambda span: F.struct(
-        span["kind"].alias("kind"), *[v.cast("string").alias(k) for k, v in signs(blocks, span).items()])
-    found = candidates(df.select(F.col(text_col).alias("text")), "text")
-    signed = found.select(F.explode(F.when(F.size(spans) > 0, bound(blocks_of(F.col("text")), lambda blocks: F.transform(
-        spans, signed_span(blocks))))).alias("span")).select("span.*")
+    signed = signed_spans(df.select(F.col(text_col).alias("text")), [])
     counts = [tuple(r) for r in signed.groupBy(*signed.columns).count().collect()]
     patterns: dict[tuple, int] = defaultdict(int)
     for kind, form, gazetteer, context, *_, n in counts:
         patterns[kind, int(form), int(gazetteer), int(context)] += n
     share = estimate_reliability(patterns)
     weights: dict[tuple[str, str], list[float]] = defaultdict(lambda: [0.0, 0.0])
+    for name in LABELERS:
+        weights[name, "0"][0] = weights[name, "1"][1] = VOTE_SPANS
     total = [1.0, 1.0]
     for row in counts:
         likely = share[row[0], int(row[1]), int(row[2]), int(row[3])] * row[-1]
@@ -180,13 +209,17 @@ def train_classifier(df: DataFrame, text_col: str = "text") -> dict[tuple[str, s
     bias = math.log(total[1] / total[0])
     # Every sign starts from two spans that say nothing, so that a rare sign weighs little.
     no, yes = (2 * t / sum(total) for t in total)
-    return {("", ""): bias} | {k: math.log((w[1] + yes) / (w[0] + no)) - bias for k, w in weights.items()}
+    odds = {k: math.log((w[1] + yes) / (w[0] + no)) - bias for k, w in weights.items()}
+    labelled = signed_spans(df.sparkSession.createDataFrame(LABELLED, "text string, personal boolean").coalesce(1), ["personal"])
+    threshold = best_threshold([(sum(odds.get(sign, 0.0) for sign in zip(signed.columns[1:], values)), personal)
+                                for personal, _, *values in labelled.collect()])
+    return {("", ""): -threshold} | odds
 
 
 def find_personal_data(df: DataFrame, weights: dict[tuple[str, str], float], text_col: str = "text") -> DataFrame:
     """Add ``pii``: spans (start, rank, kind, end, value) of personal data in order of start and
-    kind, in characters, end exclusive. Spans of exact form always count; of the others, those that
-    the classifier finds likelier than not and that both their form and their context speak for.
+    kind, in characters, end exclusive. Spans of exact form always count; of the others, those to
+    which the classifier gives odds above its threshold.
 
     Null texts count as empty. Rows are handled one by one, so repeated rows and keys and an empty
     table need no special care; an input column named ``pii`` is replaced.
@@ -198,7 +231,7 @@ def find_personal_data(df: DataFrame, weights: dict[tuple[str, str], float], tex
         score = F.lit(weights["", ""])
         for name, value in found.items():
             score = score + F.coalesce(F.element_at(table, F.concat(F.lit(f"{name}="), value.cast("string"))), F.lit(0.0))
-        return (score > 0) & (found["form"] == 1) & (found["context"] == 1)
+        return score > 0
 
     columns = [c for c in df.columns if c != "pii"]
     packed = df.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.col(f"`{text_col}`").alias("text"))

@@ -220,3 +220,15 @@ def test_full_texts_of_long_licences(spark):
     texts.append(texts[2].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA"))
     found = license_scan.find_licenses(frame(spark, texts)).where("line = 0").collect()
     assert sorted((r.doc_id, r.license) for r in found) == list(enumerate([*names, "Apache-2.0", "GPL-2.0-only"]))
+
+
+def test_other_numbers_count_without_a_cue_word(spark):
+    # Invented data.
+    texts = {
+        "Phone numbers:\n(415) 555-2671\n(212) 555-0148\n646-555-0199\n": 3, "Staff\nAnn 123-45-6789\nBob 234-56-7891\n": 2,
+        "DE89 3704 0044 0532 0130 00 and GB82 WEST 1234 5698 7654 32": 2, "order 123-45-6789": 0, "part 415-555-2671": 0,
+        "section 000-12-3456": 0, "see 123-456-7890 there": 0, "serial AB12 CDEF GHIJ KLMN": 0, "isbn 978-555-2671": 0,
+    }
+    documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    found = pii.find_personal_data(frame(spark, list(texts)), pii.train_classifier(documents))
+    assert {r.text: len(r.pii) for r in found.collect()} == texts
