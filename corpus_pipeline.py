@@ -23,8 +23,12 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told, such as those without any letter; fill in the
-    language of those that have none."""
-    labelled = label_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    language of those that have none. If no document has a language to learn from, all with letters
+    stay, and their language stays open."""
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
+    labelled = label_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED)
     return labelled.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
 
