@@ -33,9 +33,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = saved(group_near_copies(docs).where("doc_id != component_id").select("doc_id").distinct())
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(COLUMNS)
+    """Keep one row of each group of near copies, that with the smallest id. Ids may be missing or
+    repeated, so rows are told apart by their place in the files."""
+    last = F.lit((1 << 63) - 1)
+    row = F.struct(F.coalesce("doc_id", last).alias("id"), F.xxhash64("_metadata.file_path").alias("file"),
+                   F.col("_metadata.row_index").alias("index"))
+    placed = docs.select(*COLUMNS, row.alias("row"))
+    copies = saved(group_near_copies(placed, "row").where("doc_id != component_id").select(F.col("doc_id").alias("row")))
+    return placed.join(broadcast_if_small(copies), "row", "left_anti").select(COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

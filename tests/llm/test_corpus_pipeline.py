@@ -15,3 +15,11 @@ def test_documents_without_any_language_label_stay(spark, tmp_path):
     docs = documents(spark, tmp_path, [(1, "the cat went out", None), (2, "12 %", None), (3, "кот", None)])
     kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()
     assert sorted((r.doc_id, r.lang) for r in kept) == [(1, None), (3, None)]
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark, tmp_path):
+    one, two, three, four = ("one two three four five", "other words stand in here", "nothing like the rest at all", "a text of its own again")
+    docs = documents(spark, tmp_path, [(1, one, "en"), (1, one, "en"), (2, one, "en"), (2, two, "en"), (None, one, "en"),
+                                       (None, three, "en"), (None, three, "en"), (5, four, "en")])
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, str(tmp_path)).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(1, one), (2, two), (None, three), (5, four)} and len(kept) == 4
