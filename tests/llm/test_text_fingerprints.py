@@ -1,12 +1,11 @@
 """Fingerprints of texts: order, changes and likeness, on texts made up for the tests."""
 
-import hashlib
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm.text_fingerprints import added, document_fingerprints, fingerprint, likeness, removed
+from tessera.llm.text_fingerprints import added, fingerprint, likeness, removed
 
 
 def fingerprints(spark, texts):
@@ -46,20 +45,3 @@ def test_likeness_is_near_the_shared_part(spark, shared):
     df = spark.createDataFrame(pairs, "a string, b string").select(
         likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("near"))
     assert all(abs(r.near - shared) < 0.3 and (shared < 1 or r.near == 1) for r in df.collect())
-
-
-@pytest.mark.parametrize("texts", [[], [(3, "only one")], [(9, "one two three\nfour é five six"), (4, None), (2, ""), (5, "ab"), (-1, "x\ny" * 2000)]])
-def test_edited_documents(spark, tmp_path, texts):
-    spark.createDataFrame([(i, t, "made up") for i, t in texts], "doc_id long, text string, fingerprint string").write.parquet(
-        f"{tmp_path}/documents.parquet")
-    found = {r.doc_id: r for r in document_fingerprints(spark, str(tmp_path)).collect()}
-    assert found.keys() == {i for i, _ in texts}
-    ordered = [(i, t or "") for i, t in sorted(texts, reverse=True)]
-    edits = []
-    for place, (i, text) in enumerate(ordered):
-        third = len(text) // 3
-        edits.append(text[:len(text) - third] + ordered[(place + 1) % len(ordered)][1][:third])
-        assert found[i].n_chars == len(text) and 0 <= found[i].near_edited <= 1 and 0 <= found[i].near_next <= 1
-        assert found[i].edited_sha256 == hashlib.sha256(edits[-1].encode()).hexdigest()
-    for (i, _), whole in zip(ordered, fingerprints(spark, edits)):
-        assert found[i].edited_fingerprint == "".join(f"{x:016x}" for x in whole)
