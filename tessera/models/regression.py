@@ -52,7 +52,7 @@ def linear_stage(model: PipelineModel) -> LinearRegressionModel:
 @dataclass
 class Term:
     term: str
-    estimate: float
+    estimate: float | None
     std_error: float | None
     t_value: float | None
     p_value: float | None
@@ -75,9 +75,9 @@ def _f(x):
 @dataclass
 class FitStats:
     n: int
-    rmse: float
-    r2: float
-    adj_r2: float
+    rmse: float | None
+    r2: float | None
+    adj_r2: float | None
 
 
 def fit_stats(model: PipelineModel) -> FitStats:
@@ -134,40 +134,76 @@ def two_sided_p(t: float, freedom: int) -> float:
     return max(0.0, 1.0 - 2.0 * float(area))
 
 
+def terms_from_moments(moments: Moments, features: Sequence[str], kept: Sequence[int]) -> tuple[list[Term], FitStats]:
+    """Least squares on the ``kept`` columns (by position; the label comes last). The others get terms
+    without values. With as many terms as rows, errors, t and p values don't exist and are null."""
+    kept = list(kept)
+    inverse = np.linalg.inv(moments.products[np.ix_(kept, kept)])
+    with_label = moments.products[kept, -1]
+    slopes = inverse @ with_label
+    total, freedom = float(moments.products[-1, -1]), moments.n - len(kept) - 1
+    unexplained = max(0.0, total - float(slopes @ with_label))
+    means = moments.means[kept]
+
+    def term(name: str, estimate: float, factor: float) -> Term:
+        if freedom <= 0:
+            return Term(name, estimate, None, None, None)
+        error = math.sqrt(unexplained / freedom * factor)
+        t = estimate / error if error else math.copysign(math.inf, estimate)
+        return Term(name, estimate, error, t, two_sided_p(t, freedom))
+
+    found = {features[i]: term(features[i], float(slope), float(inverse[j, j])) for j, (i, slope) in enumerate(zip(kept, slopes))}
+    terms = [found.get(name, Term(name, None, None, None, None)) for name in features]
+    terms.append(term(INTERCEPT, float(moments.means[-1] - slopes @ means), 1 / moments.n + float(means @ inverse @ means)))
+    r2 = 1 - unexplained / total if total else None
+    adjusted = 1 - (1 - r2) * (moments.n - 1) / freedom if r2 is not None and freedom > 0 else None
+    return terms, FitStats(moments.n, math.sqrt(unexplained / moments.n), r2, adjusted)
+
+
+def independent_columns(moments: Moments, features: Sequence[str]) -> list[int]:
+    """Positions of the predictors that are neither constant nor a combination of earlier ones."""
+    dependent = set(dependent_columns(moments.products[:-1, :-1], features))
+    return [i for i, name in enumerate(features) if name not in dependent]
+
+
+def least_squares_terms(train: DataFrame, features: Sequence[str], label: str) -> tuple[list[Term], FitStats]:
+    """Coefficients and fit statistics of the label on all features.
+
+    Constant predictors, and those that are a combination of earlier ones, as any are beyond one fewer
+    than the rows, keep their terms but have no values; the fit leaves them out. Without rows, no term
+    has values.
+    """
+    moments = centred_moments(train, [*features, label])
+    if not moments.n:
+        return [Term(name, None, None, None, None) for name in [*features, INTERCEPT]], FitStats(0, None, None, None)
+    kept = independent_columns(moments, features)
+    if len(kept) == len(features) and moments.n > len(features) + 1:
+        model = fit_least_squares(train, features, label)
+        return coefficient_terms(model, features), fit_stats(model)
+    return terms_from_moments(moments, features, kept)
+
+
 def backward_eliminate(train: DataFrame, features: Sequence[str], label: str, alpha: float = 0.05
                        ) -> tuple[list[Term], int]:
     """Drop the predictor with the largest p value, one at a time, while it exceeds ``alpha``.
 
-    The intercept is never dropped and may be all that stays. The rows are read for their
-    moments once; every round is worked out from these, and the final model is fitted to the
-    rows. Returns its terms and the number of removals. Raises ValueError if predictors are
-    constant or depend on each other, since p values don't exist then.
+    Predictors that are constant or a combination of earlier ones go first, and then the last ones
+    while there are too few rows for p values; all count as removals. The intercept is never dropped
+    and may be all that stays. The rows are read for their moments once, and every round is worked out
+    from these. Returns the terms that stay and the number of removals.
     """
-    names = [*features, label]
-    moments = centred_moments(train, names)
-    dependent = dependent_columns(moments.products[:-1, :-1], features)
-    if dependent:
-        raise ValueError(f"constant or linearly dependent predictors: {', '.join(dependent)}")
-    kept = list(range(len(features)))
+    moments = centred_moments(train, [*features, label])
+    if not moments.n:
+        return [Term(INTERCEPT, None, None, None, None)], len(features)
+    kept = independent_columns(moments, features)[:max(0, moments.n - 2)]
     while kept:
-        inverse = np.linalg.inv(moments.products[np.ix_(kept, kept)])
-        with_label = moments.products[kept, -1]
-        slopes = inverse @ with_label
-        freedom = moments.n - len(kept) - 1
-        variance = max(0.0, moments.products[-1, -1] - slopes @ with_label) / freedom
-        t_values = np.abs(slopes) / np.sqrt(np.maximum(variance * np.diag(inverse), 1e-300))
-        worst = int(t_values.argmin())  # all share their degrees of freedom, so also the largest p
-        if two_sided_p(t_values[worst], freedom) <= alpha:
+        terms, _ = terms_from_moments(moments, features, kept)
+        worst = min(kept, key=lambda i: abs(terms[i].t_value))  # all share their degrees of freedom, so also the largest p
+        if terms[worst].p_value <= alpha:
             break
-        kept.pop(worst)
-    removed = len(features) - len(kept)
-    if kept:
-        left = [features[i] for i in kept]
-        return coefficient_terms(fit_least_squares(train, left, label), left), removed
-    error = math.sqrt(moments.products[-1, -1] / (moments.n - 1) / moments.n)
-    mean = float(moments.means[-1])
-    t = mean / error if error else math.inf
-    return [Term(INTERCEPT, mean, error, t, two_sided_p(t, moments.n - 1))], removed
+        kept.remove(worst)
+    left = terms_from_moments(moments, features, kept)[0]
+    return [t for t in left if t.estimate is not None], len(features) - len(kept)
 
 
 TERM_SCHEMA = T.StructType([

@@ -19,9 +19,7 @@ from pyspark.sql import types as T
 
 from tessera.functions import in_training, key_unit
 from tessera.models.convergence import warn_at_ceiling
-from tessera.models.regression import (
-    backward_eliminate, coefficient_terms, elimination_frame, fit_least_squares, fit_stats,
-)
+from tessera.models.regression import backward_eliminate, elimination_frame, least_squares_terms
 from tessera.sources.tables import LIFE_INDICATORS, read_table
 
 SEED = 142
@@ -53,11 +51,9 @@ TERM_STATS_SCHEMA = T.StructType([
 
 
 def life_expectancy_regression(spark: SparkSession, folder: str) -> DataFrame:
-    """Least squares of life expectancy on year, eighteen indicators and status, with t and p values and fit statistics."""
-    rows = life_rows(spark, folder)
-    model = fit_least_squares(rows.where("is_train"), PREDICTORS, LABEL)
-    s = fit_stats(model)
-    terms = coefficient_terms(model, PREDICTORS)
+    """Least squares of life expectancy on year, eighteen indicators and status, with t and p values and
+    fit statistics. Predictors that the rows can't tell from earlier ones have a term without values."""
+    terms, s = least_squares_terms(life_rows(spark, folder).where("is_train"), PREDICTORS, LABEL)
     return spark.createDataFrame(
         [(t.term, t.estimate, t.t_value, t.p_value, s.rmse, s.r2, s.adj_r2) for t in terms], TERM_STATS_SCHEMA)
 

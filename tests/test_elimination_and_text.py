@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tessera.functions import day_first_timestamp
-from tessera.models.regression import backward_eliminate, two_sided_p
+from tessera.models.regression import backward_eliminate, least_squares_terms, two_sided_p
 from tessera.session import fresh_dir
 from tessera.sources.csv import write_and_reread_csv
 from tessera.sources.messages import decode_records, encode_records, flag_values
@@ -31,11 +31,30 @@ def test_a_real_predictor_stays(spark):
 
 
 @pytest.mark.parametrize("other", ["constant", "collinear"])
-def test_dependent_predictors_are_named(spark, other):
-    a = np.random.default_rng(5).normal(size=100)
+def test_dependent_predictors_go_first(spark, other):
+    rng = np.random.default_rng(5)
+    a = rng.normal(size=100)
     b = np.ones(100) if other == "constant" else 3 * a + 1
-    with pytest.raises(ValueError, match="predictors: b$"):
-        backward_eliminate(columns(spark, a=a, b=b, y=a + 1), ["a", "b"], "y")
+    df = columns(spark, a=a, b=b, y=a + rng.normal(size=100) / 10)
+    terms, removed = backward_eliminate(df, ["a", "b"], "y")
+    assert [t.term for t in terms] == ["a", "intercept"] and removed == 1
+    terms, stats = least_squares_terms(df, ["a", "b"], "y")
+    assert [(t.term, t.p_value is None) for t in terms] == [("a", False), ("b", True), ("intercept", False)]
+    slope, intercept = np.polyfit(a, np.array([r.y for r in df.collect()]), 1)
+    assert [terms[0].estimate, terms[2].estimate] == pytest.approx([slope, intercept]) and stats.n == 100
+
+
+def test_fewer_rows_than_terms(spark):
+    rng = np.random.default_rng(6)
+    names = [f"x{i}" for i in range(20)]
+    values = {name: rng.normal(size=13) for name in names}
+    df = columns(spark, **values, y=3 * values["x1"] + rng.normal(size=13) / 100)
+    terms, stats = least_squares_terms(df, names, "y")
+    assert len(terms) == 21 and sum(t.estimate is not None for t in terms) == 13 and all(t.p_value is None for t in terms)
+    assert stats.rmse == pytest.approx(0, abs=1e-6) and stats.adj_r2 is None
+    terms, removed = backward_eliminate(df, names, "y")
+    assert removed == 21 - len(terms) and all(t.p_value <= 0.05 for t in terms[:-1]) and "x1" in [t.term for t in terms]
+    assert backward_eliminate(df.limit(0), names, "y")[1] == 20 and len(least_squares_terms(df.limit(0), names, "y")[0]) == 21
 
 
 def test_student_t_tail():
