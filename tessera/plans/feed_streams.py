@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.session import fresh_dir
 from tessera.sources.tables import RETAIL_FEED, read_table
+from tessera.streaming.merging import append_first_rows, merge_to_table
 from tessera.streaming.runner import drain_to_table
 from tessera.streaming.sources import file_stream, table_stream
 from tessera.streaming.windows import price_and_events, window_agg
@@ -88,10 +89,12 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 def stream_unique_hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly revenue per country over the feed stream, each redelivered event counted once.
 
-    The stream keeps the first delivery of every event, however late it comes; the windows are
-    summed up over what it has kept, so neither the order of rows nor their batches matter.
+    The stream appends all deliveries to a table, so no batch touches what earlier ones wrote. The windows
+    are summed up over the first delivery of each event, however late it or another one comes.
     """
-    events = run_complete(spark, first_deliveries(_feed(spark, folder)), "unique_events")
+    base = fresh_dir(spark, "feed_deliveries")
+    deliveries = _feed(spark, folder).select("id", "arrival_ts", "invoice_ts", "country", "quantity", "unit_price")
+    events = first_deliveries(drain_to_table(deliveries, f"{base}/table", f"{base}/checkpoint"))
     sums = [F.count(F.lit(1)).alias("events"), F.sum(F.col("quantity") * F.col("unit_price")).alias("revenue")]
     return window_agg(events, "invoice_ts", "1 hour", sums, keys=["country"])
 
@@ -168,6 +171,26 @@ def restartable_country_totals(spark: SparkSession, feed_folder: str, table_dir:
                           state_partitions=spark.sparkContext.defaultParallelism)
 
 
+def update_product_status(spark: SparkSession, feed_folder: str, table_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Bring a stored table of products up to date with the files in ``feed_folder``: events, units sold, and
+    the latest price by event time. Run again with the same folders after more files land."""
+    priced = F.when(F.col("unit_price").isNotNull(), F.struct("invoice_ts", "id", "arrival_ts", "unit_price"))
+    rows = file_stream(spark, feed_folder, RETAIL_FEED).select(
+        "stock_code", F.lit(1).cast("long").alias("events"), F.col("quantity").cast("long").alias("units"), priced.alias("latest"))
+
+    def combine(df: DataFrame) -> DataFrame:
+        return df.groupBy("stock_code").agg(F.sum("events").alias("events"), F.sum("units").alias("units"), F.max("latest").alias("latest"))
+
+    return merge_to_table(rows, table_dir, checkpoint_dir, ["stock_code"], combine).select(
+        "stock_code", "events", "units", F.col("latest.unit_price").alias("unit_price"), F.col("latest.invoice_ts").alias("priced_at"))
+
+
+def append_unique_events(spark: SparkSession, feed_folder: str, table_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Append the files in ``feed_folder`` to a table without events that were delivered before, which are
+    remembered for 48 hours. Run again with the same folders after more files land."""
+    return append_first_rows(file_stream(spark, feed_folder, RETAIL_FEED), table_dir, checkpoint_dir, "id", "arrival_ts", 48)
+
+
 # Arrival delay buckets: (upper bound in seconds, label); the last bucket is open-ended.
 LATENESS_BUCKETS = [(600, "under 10 minutes"), (3600, "10 to 60 minutes"), (6 * 3600, "1 to 6 hours"),
                     (36 * 3600, "6 to 36 hours"), (None, "over 36 hours")]

@@ -134,7 +134,14 @@ MALL_SHOPPERS = T.StructType([
 
 STORY_LINES = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("value", T.StringType())])
 
+# Event times are stored without a zone and mean UTC; read as timestamps, they are taken as such.
+EVENTS = T.StructType([
+    T.StructField("event_id", T.LongType()), T.StructField("ts", T.TimestampType()), T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()), T.StructField("value", T.DoubleType()), T.StructField("props", T.StringType()),
+])
+
 SCHEMAS = {
+    "events": EVENTS,
     "retail_lines": RETAIL_LINES, "retail_feed": RETAIL_FEED, "order_items": ORDER_ITEMS, "products": PRODUCTS,
     "people": PEOPLE, "census_rows": CENSUS_ROWS, "ad_spend": AD_SPEND, "life_expectancy": LIFE_EXPECTANCY,
     "mall_shoppers": MALL_SHOPPERS, "story_lines": STORY_LINES, "kafka_messages": KAFKA_ENVELOPE,

@@ -12,7 +12,8 @@ import duckdb
 
 TABLES = [
     "retail_lines", "retail_feed", "order_items", "products", "people", "census_rows", "ad_spend",
-    "life_expectancy", "mall_shoppers", "story_lines", "kafka_messages",
+    "life_expectancy", "mall_shoppers", "story_lines", "kafka_messages", "events", "orders", "lineitem", "customer",
+    "nation", "region",
 ]
 
 

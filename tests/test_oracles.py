@@ -8,7 +8,10 @@ import os
 import pytest
 from oracle import assert_same, duckdb_rows
 
-from tessera.plans import advertising, census, customers, feed_streams, messages, orders, people, retail, story
+from tessera.plans import (
+    advertising, census, customers, event_streams, events, feed_streams, market, messages, orders, people, retail, retail_days,
+    story,
+)
 
 CASES = [
     (orders.top_products_by_revenue, orders.TOP_PRODUCTS_BY_REVENUE_SQL, True),
@@ -34,7 +37,8 @@ CASES = [
     (customers.customer_cohort_retention, customers.CUSTOMER_COHORT_RETENTION_SQL, False),
 ]
 CASES += [(getattr(m, n), getattr(m, n.upper() + "_SQL"), getattr(m, "ORDERED", {}).get(n, False))
-          for m in (census, people, story, feed_streams, messages, advertising) for n in m.SQL_CHECKED_REPORTS]
+          for m in (census, people, story, feed_streams, messages, advertising, events, event_streams, market, retail_days)
+          for n in m.SQL_CHECKED_REPORTS]
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
