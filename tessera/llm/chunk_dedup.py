@@ -1,9 +1,10 @@
 """Finding passages that several texts share, by content-defined chunks.
 
 A gear hash rolls over the bytes of each text; where it takes certain values at a blank, the text is
-cut. Long stretches without blanks are cut between any two characters in the same way. Cuts depend on nearby bytes alone, so a passage is cut alike wherever it stands, and text
-inserted before it shifts nothing. Chunks with equal digests are repeats; neighbouring repeats make
-up a passage. A false match needs equal 64-bit digests in a row, so wider ones are not needed.
+cut. Long stretches without blanks are cut between any two characters in the same way. Cuts depend on
+nearby bytes alone, so a passage is cut alike wherever it stands, and text inserted before it shifts
+nothing. Each chunk is taken together with as many after it as make up the shortest passage. Such runs
+with equal digests are repeats, and those that overlap make up a passage.
 """
 
 from __future__ import annotations
@@ -21,11 +22,11 @@ from tessera.llm.batches import slices
 from tessera.sources.tables import read_table
 
 # Repeated words in a row that make a passage. Up to a chunk is lost at each end of one, so this
-# finds passages from about twice that length.
+# surely finds passages from about twice that length.
 MIN_WORDS = 20
 WINDOW_BYTES = 16
-# A cut at one in 4 blanks on average; where none came for LONG_BYTES, at one in 2.
-STRONG_BITS, WEAK_BITS = 2, 1
+# A cut at one in 8 blanks on average; where none came for LONG_BYTES, at one in 2.
+STRONG_BITS, WEAK_BITS = 3, 1
 LONG_BYTES = 64
 # In stretches without a blank that are longer than LONG_BYTES, a cut at one in 16 characters.
 INNER_BITS = 4
@@ -92,44 +93,51 @@ def cut_points(data: np.ndarray, long: np.ndarray | None) -> np.ndarray:
     return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
 
 
-def chunk_rows(ids: list, texts: list[str | None]) -> list[np.ndarray]:
-    """Columns of the chunks of some texts: digest, document, first and last character, words."""
-    out = []
+def run_rows(ids: list, texts: list[str | None], min_words: int) -> list[np.ndarray]:
+    """Columns of the runs of chunks of some texts: digest, document, first and last character, and the
+    numbers of words before the run and up to its end. A run ends with the first chunk that brings it to
+    ``min_words``, or at the end of the text."""
+    out = [np.zeros((6, 0), np.int64)]
     for id_, text in zip(ids, texts):
         if text and id_ is not None:
             data = text.encode("utf-8", "surrogatepass")
             array = np.frombuffer(data, np.uint8)
             long = unbroken(array)
-            ends = cut_points(array, long)
-            starts = np.concatenate([[0], ends[:-1]])
-            digests = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())), np.uint64, len(ends))
+            cuts = np.concatenate([[0], cut_points(array, long)])
+            words = np.concatenate([[0], np.cumsum(word_counts(array, long, cuts[:-1], cuts[1:]))])
+            last = np.searchsorted(words, words[:-1] + min_words)
+            first = np.flatnonzero(last < len(cuts))
+            last = last[first]
+            if len(last) and last[-1] < len(cuts) - 1:  # the end of the text belongs to the last run, made longer
+                first, last = np.append(first, first[-1]), np.append(last, len(cuts) - 1)
+            digests = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(cuts[first].tolist(), cuts[last].tolist())), np.uint64, len(first))
             chars = np.concatenate([[0], np.cumsum((array & 0xC0) != 0x80)])
-            out.append(np.stack([digests.view(np.int64), np.full(len(ends), id_), chars[starts], chars[ends], word_counts(array, long, starts, ends)]))
-    return list(np.concatenate(out, axis=1)) if out else [np.zeros(0, np.int64)] * 5
+            out.append(np.stack([digests.view(np.int64), np.full(len(first), id_), chars[cuts[first]], chars[cuts[last]], words[first], words[last]]))
+    return list(np.concatenate(out, axis=1))
 
 
-CHUNKS = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()),
-                    ("words", pa.int32()), ("repeated", pa.bool_()), ("later", pa.bool_())])
-CHUNK_TYPES = "key long, doc_id long, start int, end int, words int, repeated boolean, later boolean"
+RUNS = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("before", pa.int32()),
+                  ("words", pa.int32()), ("repeated", pa.bool_()), ("later", pa.bool_())])
+RUN_TYPES = "key long, doc_id long, start int, end int, before int, words int, repeated boolean, later boolean"
 
 
-def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks of a batch of texts. Of equal ones only the first goes by its digest; the later ones
-    are known to be repeats and go by a key of their own, so that a common chunk fills no task."""
+def cut(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Runs of a batch of texts. Of equal ones only the first goes by its digest; the later ones are
+    known to be repeats and go by a key of their own, so that a common passage fills no task."""
     for whole in batches:
         for batch in slices(whole):
-            digest, doc, start, end, words = chunk_rows(*(c.to_pylist() for c in batch.columns))
+            rows = run_rows(*(c.to_pylist() for c in batch.columns), min_words)
+            digest, doc, start = rows[:3]
             order = np.lexsort((start, doc, digest))
-            digest, doc, start, end, words = (x[order] for x in (digest, doc, start, end, words))
+            digest, *rest = (x[order] for x in rows)
             later = np.concatenate([[False], digest[1:] == digest[:-1]])[:len(digest)]
             repeated = later | np.append(later[1:], False)[:len(digest)]
             key = np.where(later, digest + np.arange(len(digest)) * 0x9E3779B97F4A7C1, digest)
-            yield pa.RecordBatch.from_arrays([pa.array(x).cast(t) for x, t in zip(
-                (key, doc, start, end, words, repeated, later), CHUNKS.types)], schema=CHUNKS)
+            yield pa.RecordBatch.from_arrays([pa.array(x).cast(t) for x, t in zip((key, *rest, repeated, later), RUNS.types)], schema=RUNS)
 
 
 def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of chunks sorted by key, those that are repeats. The first of a digest comes first."""
+    """Of runs sorted by key, those that are repeats. The first of a digest comes first."""
     # Whether the held row equals the one before it; its own ``later`` stays as it came, since the
     # next row is compared by that.
     held, met = None, False
@@ -141,35 +149,40 @@ def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same = np.concatenate([[met], (key[1:] == key[:-1]) & ~later[1:] & ~later[:-1]])
         repeated = table["repeated"].to_numpy() | same | np.append(same[1:], False)
         last = table.num_rows - 1
-        table = table.set_column(5, "repeated", pa.array(repeated))
-        done = table.set_column(6, "later", pa.array(later | same)).slice(0, last)
+        table = table.set_column(6, "repeated", pa.array(repeated))
+        done = table.set_column(7, "later", pa.array(later | same)).slice(0, last)
         yield from done.filter(done["repeated"]).to_batches()
         held, met = table.slice(last).combine_chunks().to_batches()[0], bool(same[-1])
     if held is not None:
-        held = held.set_column(6, "later", pa.array([met or held["later"][0].as_py()]))
+        held = held.set_column(7, "later", pa.array([met or held["later"][0].as_py()]))
         yield held.filter(held["repeated"])
 
 
 def shared_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """One row per passage of at least ``min_words`` words whose chunks all occur elsewhere too:
-    ``doc_id``, ``start`` and ``end`` (characters, end exclusive), ``n_words``, and ``n_later``, the
-    words that occur in a document of a smaller id or earlier in this one. Removing passages that
-    are all later leaves one copy of each. Where a script or a long string has no blanks between
-    words, six bytes count as one.
-
-    Texts without such a passage have no row; nor have null and empty texts, and rows without an
-    id. A repeated row counts as another copy of its text. Other columns are not read.
+    """One row per passage each of whose words lies in a stretch of at least ``min_words`` words that stands
+    elsewhere too, as it is: ``doc_id``, ``start`` and ``end`` (characters, end exclusive), ``n_words``, and
+    ``n_later``, the words in stretches that occur in a document of a smaller id or earlier in this one.
+    Removing passages that are all later leaves one copy of each. Where a script or a long string has no
+    blanks between words, six bytes count as one.
+
+    Texts without such a passage have no row; nor have null and empty texts, and rows without an id. A
+    repeated row counts as another copy of its text. Rows that share an id but not their text are read as
+    one document, whose passages may cover each other. Other columns are not read.
     """
     texts = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    chunks = texts.mapInArrow(cut, CHUNK_TYPES).repartition("key").sortWithinPartitions("key", "later", "doc_id", "start")
-    repeats = chunks.mapInArrow(match, CHUNK_TYPES).groupBy("doc_id", "start", "end", "words").agg(F.min("later").alias("later"))
-    order = Window.partitionBy("doc_id").orderBy("start", "end")
-    begins = (F.col("start") > F.coalesce(F.lag("end").over(order), F.lit(-1))).cast("int")
-    runs = repeats.withColumn("begins", begins).withColumn("run", F.sum("begins").over(order))
-    passages = runs.groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
-        F.sum(F.when(F.col("later"), F.col("words")).otherwise(0)).alias("n_later"))
-    return passages.where(F.col("n_words") >= min_words).drop("run")
+    runs = texts.mapInArrow(lambda batches: cut(batches, min_words), RUN_TYPES)
+    runs = runs.repartition("key").sortWithinPartitions("key", "later", "doc_id", "start")
+    repeats = runs.mapInArrow(match, RUN_TYPES).groupBy("doc_id", "start", "end", "before", "words").agg(F.min("later").alias("later"))
+    order = Window.partitionBy("doc_id").orderBy("start", "end", "before", "words")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    # Runs overlap, so each one adds only the words after those that came before.
+    added = lambda words: F.greatest(F.lit(0), F.col("words") - F.greatest("before", F.coalesce(F.max(words).over(earlier), F.lit(0))))
+    placed = repeats.withColumns({
+        "begins": (F.col("start") > F.coalesce(F.max("end").over(earlier), F.lit(-1))).cast("int"),
+        "more": added(F.col("words")), "more_later": F.when(F.col("later"), added(F.when(F.col("later"), F.col("words")))).otherwise(0)})
+    return placed.withColumn("passage", F.sum("begins").over(order)).groupBy("doc_id", "passage").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("more").alias("n_words"),
+        F.sum("more_later").alias("n_later")).drop("passage")
 
 
 def document_shared_passages(spark, folder: str) -> DataFrame:

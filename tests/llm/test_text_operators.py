@@ -4,6 +4,8 @@ import itertools
 import os
 import random
 import re
+import time
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -124,6 +126,24 @@ def test_shared_passages_resist_shifts(spark):
     assert all(texts[i][r.start:r.end].strip() in passage for i, r in got.items())
 
 
+def test_passages_really_stand_elsewhere(spark):
+    # Few different words, so that short phrases repeat all the time, and some longer copies.
+    rng = random.Random(9)
+    words = lambda n: [rng.choice("abcdefgh") * rng.randint(1, 3) for _ in range(n)]
+    passages = [words(n) for n in (15, 30, 60, 90)]
+    texts = [" ".join(words(rng.randrange(60)) + rng.choice([[], *passages])[rng.randrange(9):] + words(40)) for _ in range(300)]
+    stretches = Counter(" ".join(own[i:i + 20]) for own in map(str.split, texts) for i in range(len(own) - 19))
+    covered = {i: set() for i in range(len(texts))}
+    for r in chunk_dedup.shared_passages(frame(spark, texts)).collect():
+        first = texts[r.doc_id][:r.start].count(" ")
+        assert len(texts[r.doc_id][r.start:r.end].split()) == r.n_words >= 20 and 0 <= r.n_later <= r.n_words
+        covered[r.doc_id].update(range(first, first + r.n_words))
+    for i, own in enumerate(map(str.split, texts)):
+        shared = {k for j in range(len(own) - 19) if stretches[" ".join(own[j:j + 20])] > 1 for k in range(j, j + 20)}
+        assert covered[i] <= shared and (len(shared) < 55 or covered[i])
+    assert any(covered.values())
+
+
 def test_shared_passages_without_blanks(spark):
     # Random characters, made up for the test.
     rng = random.Random(8)
@@ -150,7 +170,7 @@ def test_repeated_chunks_do_not_depend_on_batch_borders():
     later = [k == 4 for k in keys]
     n = len(keys)
     whole = pa.RecordBatch.from_arrays([pa.array(x).cast(t) for x, t in zip(
-        (keys, range(n), [0] * n, [9] * n, [2] * n, later, later), chunk_dedup.CHUNKS.types)], schema=chunk_dedup.CHUNKS)
+        (keys, range(n), [0] * n, [9] * n, [0] * n, [2] * n, later, later), chunk_dedup.RUNS.types)], schema=chunk_dedup.RUNS)
     expected = [(i, later[i] or keys[i] in keys[:i]) for i in range(n) if later[i] or keys.count(keys[i]) > 1]
     for size in range(1, n + 1):
         found = chunk_dedup.match(whole.slice(i, size) for i in range(0, n, size))
@@ -205,6 +225,36 @@ def test_secrets_of_known_and_unknown_form(spark):
     assert [r.secrets for r in secret_scan.scan_secrets(frame(spark, [None, ""]), ratio).collect()] == [[], []]
 
 
+def test_secrets_equal_plain_patterns():
+    # Invented strings.
+    forms = {"assign": (r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, re.I | re.A),
+             "access": ("(AKIA[A-Z0-9]+)", 16, 0), "hex": ("([0-9a-f]+)", 32, 0)}
+    rng = random.Random(10)
+    parts = ["password", "Token", "api_key", "apikey", "API-KEY", "secret", "ſecret", "\"", "'", " ", "  ", ":", "=", "AKIA", "AKIAX", "0123456789abcdef", "ABCDEFGHIJKL",
+             "deadbeef", "é", "x/y.z", "\n", "0"]
+    for _ in range(3000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 14)))
+        expected = [(kind, m.start(), m.end()) for kind, (form, least, flags) in forms.items()
+                    for m in re.finditer(form, text, flags) if len(m[1]) >= least]
+        assert [x[:3] for x in secret_scan.known_forms(text)] == expected
+
+
+def test_secrets_of_long_texts_and_ordinary_strings(spark):
+    # Invented secrets and names.
+    rng = random.Random(11)
+    letters = "ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789"
+    key = lambda n: "".join(rng.choice(letters) for _ in range(n))
+    words = ["share", "local", "applications", "default", "reader", "user", "table", "index", "result", "value", "number"]
+    name = lambda: rng.choice("/_-").join(rng.choice(words) for _ in range(5))
+    ratio = secret_scan.learn_ratio(frame(spark, [f"{name()} {name()} {name()} password={key(30)} token: {key(24)}" for _ in range(500)]))
+    ordinary = ["/usr/local/share/applications/defaults", "A" * 24, "=" * 60, "-" * 80, "_" * 30, "table_index_result_value_number"]
+    assert [secret_scan.find_secrets(x, ratio) for x in ordinary] == [[]] * len(ordinary)
+    assert sum(bool(secret_scan.find_secrets(key(32), ratio)) for _ in range(200)) >= 190
+    begin = time.monotonic()
+    found = secret_scan.find_secrets(" ".join(f"token={key(20)} {key(40)}" for _ in range(40_000)), ratio)
+    assert sum(s["kind"] == "assign" for s in found) == 40_000 and time.monotonic() - begin < 20
+
+
 def test_licences_by_canonical_text(spark):
     mit = dict(license_scan.known_licenses()[:1])["MIT"]
     texts = ["Copyright (c) 2020 Someone Invented\n" + mit.upper().replace(",", " ,"), "intro\nlicenced under the MIT Licence!\nend", mit + "more", None, ""]
@@ -212,6 +262,21 @@ def test_licences_by_canonical_text(spark):
     assert got == {(0, 0, "MIT"), (1, 2, "MIT")}
 
 
+@pytest.mark.parametrize("sign", ["Copyright (c) 2020 A", "(c) 2020 A", "© 2020 A", " * (C) 2020 A", "# Copyright 2020 A"])
+def test_copyright_lines_of_any_form(spark, sign):
+    mit = dict(license_scan.known_licenses()[:1])["MIT"]
+    found = license_scan.find_licenses(frame(spark, [f"{sign}\n\n{mit}", f"{mit.strip()} {sign}"])).collect()
+    assert [(r.doc_id, r.line, r.license) for r in found] == [(0, 0, "MIT")]
+
+
+def test_no_licence_is_sorted_out_early(spark):
+    known = license_scan.known_licenses()
+    other = {usual: other for other, usual in license_scan.SPELLINGS.items()}
+    texts = [text for _, text in known] + [re.sub("license|acknowledgment|authorization|organization|favor", lambda m: other[m[0]], text) for _, text in known]
+    found = license_scan.find_licenses(frame(spark, texts)).where("line = 0").select("doc_id").distinct().count()
+    assert found == len(texts)
+
+
 def test_full_texts_of_long_licences(spark):
     folder = os.path.join(os.path.dirname(license_scan.__file__), "licenses")
     names = ["Apache-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"]
