@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.decontamination import find_passages
+from tessera.llm.decontamination import WINDOW_WORDS, find_passages
 from tessera.llm.language_id import UNDETERMINED, label_languages, learn_languages
 from tessera.llm.pieces import default_model_path, read_model
 from tessera.llm.pii import find_personal_data, masked, train_classifier
@@ -44,20 +44,23 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item: as many words in a row as a window has.
+    Items shorter than that, such as a single word, are too common to tell. Null and empty texts stay, and
+    repeated rows share their fate; without benchmark items all documents stay."""
     found = find_passages(docs, read_table(spark, folder, "benchmark"), keep=COLUMNS)
-    return found.where(F.size("spans") == 0).select(COLUMNS)
+    return found.where(~F.exists("spans", lambda s: s["end"] - s["start"] >= WINDOW_WORDS)).select(COLUMNS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data in the texts by its kind."""
+    """Replace personal data in the texts by its kind. Null texts stay null; each row is masked by itself."""
     found = find_personal_data(docs, train_classifier(docs))
     clean = found.withColumn("text", masked(F.col("text"), F.col("pii")))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the SentencePiece ids of each text, and whether they decode to the same text."""
+    """Add the SentencePiece ids of each text, and whether they decode to the same text. A null text has the
+    ids of an empty one."""
     encoded = encode_texts(docs, read_model(default_model_path("piece_bpe_32k.model")))
     return encoded.withColumn("decodes_exactly", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
 
