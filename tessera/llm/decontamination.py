@@ -10,6 +10,7 @@ are located by walking to the nearest sampled suffix position, and their words m
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -22,8 +23,10 @@ from tessera.llm.batches import append_columns
 from tessera.sources.tables import read_table
 
 WINDOW_WORDS = 10
-# Text of benchmark items that one pass searches for, and so the size of what is broadcast.
-BLOCK_BYTES = 16 << 20
+# Text of benchmark items that one pass searches for. Its windows take about 25 MB in each worker
+# for ordinary text, and 150 MB if hardly a word repeats.
+BLOCK_BYTES = 8 << 20
+SEARCHED_WINDOWS = 1 << 17
 SAMPLE_RATE = 8
 
 # Bytes that make up words: digits, letters, and all of any character outside ASCII.
@@ -38,20 +41,42 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class Windows:
-    """The distinct windows of a block of items as numbers, by length, with the items of each."""
+    """The distinct windows of a block of items and the items of each, all as places in arrays.
+
+    ``words`` holds the numbered words of all items. A window is a place in it and a length, and
+    the items of window ``w`` are ``owners[bounds[w]:bounds[w + 1]]``.
+    """
 
     def __init__(self, items: list[tuple[int, str | None]], size: int):
         self.vocabulary: dict[bytes, int] = {}
-        owners: dict[tuple[int, ...], set[int]] = defaultdict(set)
-        for item, text in items:
-            words = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text)]
-            for start in range(max(1, len(words) - size + 1) if words else 0):
-                owners[tuple(words[start:start + size])].add(item)
-        by_length: dict[int, list[tuple[int, ...]]] = defaultdict(list)
-        for window in owners:
-            by_length[len(window)].append(window)
-        self.groups = [(np.array(w, dtype=np.int64), [sorted(owners[x]) for x in w]) for w in by_length.values()]
-        self.shortest = min(by_length, default=0)
+        coded = [np.zeros(0, np.int32)]
+        for _, text in items:
+            words = words_of(text)
+            coded.append(np.fromiter((self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words), np.int32, len(words)))
+        self.words = np.concatenate(coded)
+        lengths = np.array([len(c) for c in coded[1:]], np.int64)
+        counts = np.where(lengths > 0, np.maximum(1, lengths - size + 1), 0)
+        owner = np.repeat(np.arange(len(items)), counts)
+        start = np.arange(counts.sum()) + np.repeat(np.cumsum(lengths) - lengths - np.cumsum(counts) + counts, counts)
+        length = np.minimum(lengths, size)[owner]
+        # Windows get equal numbers if they agree in length and in one word after the other.
+        number = length
+        for place in range(size):
+            word = np.where(place < length, self.words[np.minimum(start + place, len(self.words) - 1)], 0)
+            number = np.unique(number * (len(self.vocabulary) + 1) + word, return_inverse=True)[1]
+        _, first = np.unique(number, return_index=True)
+        self.start, self.length = start[first].astype(np.int32), length[first].astype(np.int32)
+        pairs = np.unique(number * max(1, len(items)) + owner)
+        self.bounds = np.searchsorted(pairs, np.arange(len(first) + 1) * max(1, len(items))).astype(np.int32)
+        self.owners = np.array([item for item, _ in items], np.int64)[pairs % max(1, len(items))]
+        self.shortest = int(self.length.min(initial=size))
+
+    def groups(self) -> Iterator[tuple[np.ndarray, int]]:
+        """Windows of one length that are searched for together, and that length."""
+        for length in np.unique(self.length).tolist():
+            same = np.flatnonzero(self.length == length)
+            for begin in range(0, len(same), SEARCHED_WINDOWS):
+                yield same[begin:begin + SEARCHED_WINDOWS], length
 
 
 class FMIndex:
@@ -95,13 +120,15 @@ class FMIndex:
             row = np.where(high, zeros + ones[row], row - ones[row])
         return row - start
 
-    def search(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Occurrences of windows of one length: window numbers and positions in the text."""
-        found = np.arange(len(windows))
-        found = found[(windows < len(self.first) - 1).all(axis=1)]
+    def search(self, words: np.ndarray, start: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Occurrences of the windows of one length that start at places of ``words``: which of
+        them, and positions in the text."""
+        found = np.arange(len(start))
         low, high = np.zeros(len(found), np.int64), np.full(len(found), len(self.transform))
-        for symbols in windows.T[::-1]:
-            symbol = symbols[found]
+        for place in reversed(range(length)):
+            symbol = words[start[found] + place]
+            known = symbol < len(self.first) - 1
+            found, low, high, symbol = (x[known] for x in (found, low, high, symbol))
             low, high = (self.first[symbol] + self.rank(symbol, x) for x in (low, high))
             found, low, high = (x[low < high] for x in (found, low, high))
         counts = high - low
@@ -128,7 +155,7 @@ def search_shard(texts: list[str | None], windows: Windows) -> list[tuple[int, l
     edges = np.flatnonzero(np.diff((stream > 0).astype(np.int8)))
     run_start, run_end = edges[::2] + 1, edges[1::2] + 1
     long = run_end - run_start >= max(1, windows.shortest)
-    if not windows.groups or not long.any():
+    if not len(windows.start) or not long.any():
         return out
     # Each run keeps the unknown word or text border after it as its end.
     lengths = (run_end - run_start + 1)[long]
@@ -136,13 +163,13 @@ def search_shard(texts: list[str | None], windows: Windows) -> list[tuple[int, l
     index = FMIndex(stream[places])
     change = np.zeros(len(places) + 1, np.int64)
     items: dict[int, set[int]] = defaultdict(set)
-    for patterns, owners in windows.groups:
-        window, position = index.search(patterns)
+    for chosen, length in windows.groups():
+        window, position = index.search(windows.words, windows.start[chosen], length)
         np.add.at(change, position, 1)
-        np.add.at(change, position + patterns.shape[1], -1)
+        np.add.at(change, position + length, -1)
         doc = np.searchsorted(starts, places[position], "right") - 1
-        for d, w in np.unique(np.stack([doc, window], axis=1), axis=0).tolist():
-            items[d].update(owners[w])
+        for d, w in np.unique(np.stack([doc, chosen[window]], axis=1), axis=0).tolist():
+            items[d].update(windows.owners[windows.bounds[w]:windows.bounds[w + 1]].tolist())
     hit = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(change[:-1]) > 0, [0]]).astype(np.int8)))
     first, last = places[hit[::2]], places[hit[1::2] - 1]
     for d, a, b in zip((np.searchsorted(starts, first, "right") - 1).tolist(), first.tolist(), last.tolist()):
@@ -163,7 +190,7 @@ def find_passages(df: DataFrame, items: DataFrame, text_col: str = "text", item_
     are never found. Rows are handled one by one, and repeated items are all reported. Input
     columns with the names of new ones are replaced.
     """
-    items = items.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("item_text")).dropna()
+    items = items.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("item_text")).dropna().distinct()
     total = items.agg(F.sum(F.octet_length("item_text"))).first()[0] or 0
     blocks = -(-total // BLOCK_BYTES) or 1
     kept = [c for c in (df.columns if keep is None else keep) if c not in ("n_words", "spans", "items")]
