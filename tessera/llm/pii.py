@@ -1,8 +1,8 @@
 """Finding personal data by weak supervision, with built-in functions alone.
 
 Emails, IP addresses, payment cards and international phone numbers have exact forms and always
-count. Other number forms (local phone numbers, social security numbers, bank accounts) may be
-something else. Three labelers vote on each candidate of either sort: a strict regular expression,
+count. Other forms (local phone numbers, tax and social security numbers, bank accounts, names of
+people) may be something else. Three labelers vote on each candidate of either sort: a strict regular expression,
 a gazetteer of known codes, and the words before it. Expectation-maximisation estimates how
 reliable each labeler is from how they agree, and the resulting probabilities train a classifier
 over the votes and the looks of a span. It decides which of the other candidates count.
@@ -28,10 +28,23 @@ BASE_FORMS = {
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Señor|Señora|Monsieur|Madame"
+# Common given names of English, German, Spanish and French speakers.
+GIVEN_NAMES = (
+    "Alice|Amy|Andrew|Ann|Anna|Anthony|Barbara|Brian|Carol|Charles|Daniel|David|Deborah|Donald|Dorothy|Edward|Elizabeth|"
+    "Emily|Emma|George|Helen|James|Jane|Jason|Jennifer|Jessica|John|Joseph|Karen|Kenneth|Kevin|Laura|Linda|Margaret|Maria|"
+    "Mary|Matthew|Michael|Nancy|Patricia|Paul|Peter|Rebecca|Richard|Robert|Ronald|Sandra|Sarah|Steven|Susan|Thomas|William|"
+    "Andreas|Birgit|Claudia|Dieter|Franziska|Friedrich|Hans|Heike|Heinrich|Ingrid|Jürgen|Karl|Katharina|Klaus|Matthias|"
+    "Monika|Petra|Sabine|Stefan|Ursula|Uwe|Wolfgang|Alejandro|Ana|Antonio|Carlos|Carmen|Diego|Fernando|Francisco|Isabel|"
+    "Javier|José|Juan|Lucía|Luis|Manuel|Miguel|Pablo|Pedro|Pilar|Rafael|Rosa|Sofía|Antoine|Camille|Catherine|Céline|Chloé|"
+    "François|Françoise|Hélène|Isabelle|Jacques|Jean|Julien|Louis|Luc|Mathieu|Nathalie|Nicolas|Philippe|Pierre|Sylvie|Thierry"
+)
 OTHER_FORMS = {
     "local_phone": r"(?<![\w+.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![\w-])",
     "ssn": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
     "iban": r"(?<!\w)[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?(?!\w)",
+    "name": rf"(?=[A-Z])(?<![\p{{L}}\p{{N}}])(?:(?:{TITLES})\.?\x20(?:\p{{Lu}}(?:\p{{Ll}}+|\.)\x20)?|(?:{GIVEN_NAMES})\x20(?:\p{{Lu}}\.\x20)?)"
+            r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?(?![\p{L}\p{N}])",
 }
 FORMS = BASE_FORMS | OTHER_FORMS
 KINDS = list(FORMS)
@@ -43,8 +56,12 @@ STRICT = {
     "card": r"^[0-9]{4}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{2,7}$|^[0-9]{4}([\x20-])[0-9]{6}\2[0-9]{5}$",
     "phone": r"^\+[1-9][0-9]{0,2}[\x20.-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[\x20.-]?[0-9]{2,4}){1,4}$",
     "local_phone": r"^\([2-9][0-9]{2}\)\x20?[2-9][0-9]{2}-[0-9]{4}$|^[2-9][0-9]{2}([.-])[2-9][0-9]{2}\1[0-9]{4}$",
-    "ssn": r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}$",
+    # Social security numbers, and the tax numbers that start with 9.
+    "ssn": r"^(?:(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}|9[0-9]{2}-(?:5[0-9]|6[0-5]|7[0-9]|8[0-8]|9[0-24-9]))-(?!0000)[0-9]{4}$",
     "iban": r"^[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,4})?)$",
+    # A surname is none of the words that make a name one of a place, a building or a firm.
+    "name": r"^(?!.*\x20(?:Street|Road|Avenue|Square|Park|Bridge|Hall|Hospital|Airport|Station|University|College|School|Museum|"
+            r"Island|River|Bay|Prize|Award|Inc|Ltd|Corp|Company|Bank|Day|Straße|Platz|Brücke|Schule)$)",
 }
 # Codes that real data of a kind begins or ends with; kinds without a list get no vote.
 GAZETTEER = {
@@ -52,24 +69,35 @@ GAZETTEER = {
     "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)",
     "phone": r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])",
     "iban": r"^(?:AT|BE|CH|CZ|DE|DK|ES|FI|FR|GB|GR|HU|IE|IT|LU|NL|NO|PL|PT|RO|SE|TR)",
+    "name": rf"(?:^|\x20)(?:{GIVEN_NAMES})\x20",
 }
 # Words before a span that speak for personal data, and words that speak against it.
 CONTEXT_CHARS = 40
-FOR_WORDS = r"(?i)\b(?:e-?mail|mail|phone|tel|mobile|cell|call|fax|contact|ssn|social security|iban|account|card|visa|telefon|handy|konto|teléfono|correo|tarjeta|téléphone|courriel|carte|compte)\b"
+FOR_WORDS = r"(?i)\b(?:e-?mail|mail|phone|tel|mobile|cell|call|fax|contact|name|dear|regards|sincerely|signed|attn|patient|employee|born|ssn|social security|iban|account|card|visa|telefon|handy|konto|teléfono|correo|tarjeta|téléphone|courriel|carte|compte)\b"
 AGAINST_WORDS = r"(?i)\b(?:version|isbn|issn|order|invoice|part|serial|model|page|figure|table|section|chapter|build|sku)\b"
 LABELERS = ("form", "gazetteer", "context")
 # A labeler's vote weighs as if it had been right on so many spans before.
 VOTE_SPANS = 4
 
 # Invented spans, each in its text, and whether they are personal data. No classifier learns from
-# them; they set how likely a span must be to count.
+# them; they set how likely a span must be to count. The phone numbers are kept for fiction, the tax
+# numbers for advertisements, and the accounts are the examples of their countries' formats.
 LABELLED = [
     ("Ann Example (303) 555-0142", True), ("Bob Example\n720-555-0117\n", True), ("reach me at 503.555.0163", True),
-    ("Lee Example 219-09-9998", True), ("social security 457-55-5462", True), ("\n321-54-9876\n", True),
+    ("mobile 206-555-0188", True), ("\n(617) 555-0125\n", True), ("my number, 312-555-0170, is new", True),
+    ("Lee Example 987-65-4320", True), ("social security 987-65-4321", True), ("\n987-65-4322\n", True),
+    ("filed under 987-65-4323 last year", True), ("ssn: 987-65-4324", True),
     ("pay to FR14 2004 1010 0505 0001 3M02 606", True), ("IBAN NL91ABNA0417164300", True), ("\nES91 2100 0418 4502 0005 1332", True),
+    ("transfer it to BE68 5390 0754 7034 today", True),
+    ("Dear Mrs. Linda Sample,", True), ("signed, Peter Muster", True), ("we met Carmen Ejemplo there", True),
+    ("\nJean Exemple\n", True), ("Herr Klaus Beispiel wohnt hier", True),
     ("order 303-555-0142", False), ("model 720-555-0117", False), ("range 103-155-0163", False), ("sum 020 155 0163", False),
-    ("invoice 219-09-9998", False), ("serial 457-55-5462", False), ("code 000-54-9876", False), ("code 950-00-1234", False),
+    ("part 206-555-0188", False), ("from 117-020-4411 up", False),
+    ("invoice 987-65-4320", False), ("serial 987-65-4321", False), ("code 000-54-9876", False), ("code 950-00-1234", False),
+    ("lot 666-12-3456 sold", False),
     ("key ZX14 2004 1010 0505 0001", False), ("part FR14 2004 1010 0505 0001", False), ("build QQ91ABNA0417164300", False),
+    ("along Charles Street to", False), ("the Robert Company", False), ("at John Park in", False), ("section James Hall", False),
+    ("over Victoria and Dr. Bridge", False),
 ]
 
 
@@ -89,6 +117,15 @@ def value_is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def checks_out(iban: Column) -> Column:
+    """Whether an account number leaves 1 when divided by 97: its first four characters move to the
+    end, and letters count from 10 for A."""
+    plain = F.replace(iban, F.lit(" "), F.lit(""))
+    moved = F.concat(F.substring(plain, F.lit(5), F.length(plain)), F.substring(plain, 1, 4))
+    return F.aggregate(F.split(moved, ""), F.lit(0), lambda rest, c: F.when(
+        c.rlike("[0-9]"), rest * 10 + F.ascii(c) - 48).otherwise(rest * 100 + F.ascii(c) - 55) % 97) == 1
+
+
 def matches(text: Column, kind: str) -> Column:
     """Leftmost matches of a form that don't overlap, as spans with their values.
 
@@ -107,8 +144,8 @@ def matches(text: Column, kind: str) -> Column:
 
     none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,value:string>>")
     needs = {"email": "@", "phone": "+"}.get(kind)
-    # Every form has a digit or an @, which most texts lack.
-    likely = text.contains(needs) if needs else text.rlike("[0-9]")
+    # Most texts lack the character that a form needs.
+    likely = text.contains(needs) if needs else text.rlike(OTHER_FORMS["name"] if kind == "name" else "[0-9]")
     return F.when(likely, running(pieces, lambda end, p: end + F.length(p["piece"]), span, none)).otherwise(none)
 
 
@@ -133,13 +170,14 @@ def signs(blocks: Column, span: Column) -> dict[str, Column]:
     span looks like."""
     by_kind = lambda patterns: F.coalesce(*[
         F.when(span["kind"] == k, span["value"].rlike(p).cast("int")) for k, p in patterns.items()], F.lit(-1))
+    strict = by_kind(STRICT)
     before = between(blocks, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["start"])
     return {
-        "form": by_kind(STRICT), "gazetteer": by_kind(GAZETTEER),
+        "form": F.when((span["kind"] == "iban") & ~checks_out(span["value"]), 0).otherwise(strict), "gazetteer": by_kind(GAZETTEER),
         "context": F.when(before.rlike(FOR_WORDS), 1).when(before.rlike(AGAINST_WORDS), 0).otherwise(-1),
-        "separators": F.length(F.regexp_replace(span["value"], r"[\w]", "")),
+        "separators": F.least(F.length(F.regexp_replace(span["value"], r"[\p{L}\p{N}]", "")), F.lit(8)),
         "length": F.least(F.length(span["value"]), F.lit(40)),
-        "left": F.regexp_replace(F.right(before, F.lit(1)), r"[\p{L}\p{N}]", "a"),
+        "left": F.regexp_replace(F.regexp_replace(F.right(before, F.lit(1)), r"[\p{L}\p{N}]", "a"), r"[^a\x20\n]", "."),
     }
 
 

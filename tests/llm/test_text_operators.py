@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import pickle
 import random
 import re
 import time
@@ -69,6 +70,13 @@ def test_benchmark_blocks_join_up(spark, monkeypatch):
     assert sorted(map(tuple, got)) == [(0, 8, 6, [1, 2]), (1, 0, 0, []), (2, 0, 0, [])]
 
 
+def test_windows_take_little_more_room_than_their_texts():
+    rng = random.Random(12)
+    items = [(i, " ".join(f"w{rng.randrange(2000)}" for _ in range(80))) for i in range(2000)]
+    size = sum(len(text) for _, text in items)
+    assert len(pickle.dumps(decontamination.Windows(items, 10))) < 6 * size
+
+
 def test_viterbi_finds_the_best_labelling():
     rng = np.random.default_rng(1)
     for _ in range(100):
@@ -297,3 +305,26 @@ def test_other_numbers_count_without_a_cue_word(spark):
     documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     found = pii.find_personal_data(frame(spark, list(texts)), pii.train_classifier(documents))
     assert {r.text: len(r.pii) for r in found.collect()} == texts
+
+
+def test_doubtful_spans_of_texts_that_set_no_threshold(spark):
+    # Invented people; numbers kept for fiction and advertisements, and examples of account formats.
+    personal = [
+        "You can ring (213) 555-0161 after six", "fax 404-555-0138", "\n515.555.0109\n", "new number: 602-555-0153", "Tim, (702) 555-0127",
+        "her tax number is 987-65-4325", "987-65-4326 (Kim)", "SSN 987-65-4327", "\n987-65-4328", "id 987-65-4329 on file",
+        "GB29 NWBK 6016 1331 9268 19", "account DE89370400440532013000", "konto AT61 1904 3002 3457 3201", "CH93 0076 2011 6238 5295 7 is mine",
+        "Yesterday Michael Probe called", "regards\nSarah Placeholder", "Frau Petra Vorlage", "escribe a Juan Modelo hoy", "avec Mme et M. puis Hélène Modèle",
+        "patient Dr. Nobody",
+    ]
+    other = [
+        "invoice 213-555-0161", "between 104-555-0138 and", "page 515.555.0109", "size 602-055-0153", "sku 702-555-0127",
+        "order 987-65-4325", "item 000-65-4326", "model 987-65-4327", "row 912-34-5678", "part 123-45-0000",
+        "GB28 NWBK 6016 1331 9268 19 XX00", "serial XX89370400440532013000", "build QZ61 1904 3002 3457 3201", "code AB12 CDEF GHIJ KLMN",
+        "on Thomas Road", "near George Square", "the Louis Prize", "in William Street", "table Dr. School", "Peter and the others",
+    ]
+    texts = personal + other
+    documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    found = pii.find_personal_data(frame(spark, texts), pii.train_classifier(documents)).where(F.size("pii") > 0)
+    found = {r.text for r in found.select("text").collect()}
+    missed, wrong = set(personal) - found, found & set(other)
+    assert len(missed) <= 2 and len(wrong) <= 2, (missed, wrong)
