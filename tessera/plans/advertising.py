@@ -90,6 +90,33 @@ def ad_sales_forecast(spark: SparkSession, folder: str, model_path: str | None =
     return drain_to_table(forecast, f"{base}/table", f"{base}/checkpoint", mode="append")
 
 
+def ad_model_hourly_error(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """How far the TV-and-radio model's forecasts are from the sales that messages report, hour by hour.
+
+    Fits the model, keeps it in ``model_path`` (replacing an earlier one; a fresh folder if not
+    given), and scores the message stream with what was kept. A message counts if its value is
+    exactly four finite numbers. The stream appends its errors to a table; copies of a record are
+    dropped and hours summed up over that table, so a late record counts in its hour however late.
+    """
+    path = model_path or fresh_dir(spark, "sales_model")
+    keep_model(tv_radio_model(spark, folder)[1], path)
+    pieces = F.split("value", ",", -1)
+    stream = decode_records(table_stream(spark, folder, "kafka_messages", KAFKA_ENVELOPE)).where(F.size(pieces) == 4)
+    figures = [*CHANNELS, "sales"]
+    for i, name in enumerate(figures):
+        piece = F.get(pieces, i)
+        stream = stream.withColumn(name, F.when(piece.rlike(DECIMAL_NUMBER), piece.try_cast("double")))
+    reported = stream.where(" AND ".join(f"abs({name}) < double('Infinity')" for name in figures))
+    errors = PipelineModel.load(path).transform(reported).select(
+        "topic", "partition", "offset", "timestamp", (F.col("sales") - F.col("prediction")).alias("error"))
+    base = fresh_dir(spark, "forecast_errors")
+    kept = drain_to_table(errors, f"{base}/table", f"{base}/checkpoint", mode="append")
+    once = kept.groupBy("topic", "partition", "offset").agg(F.min(F.struct("timestamp", "error")).alias("record"))
+    return once.select("record.*").groupBy(F.date_trunc("hour", "timestamp").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("records"), F.avg("error").alias("mean_error"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"))
+
+
 def ad_coefficient_table(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates, standard errors, t and p values of the three-channel model, least significant first."""
     ads = _ads(spark, folder, [*CHANNELS, "sales"])

@@ -7,8 +7,12 @@ incomes and ages are missing. Case mapping follows Spark's locale-independent ru
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions import capitalize_words, space_tokens, split_label, title_words
 from tessera.functions.sql import register_sql_functions
@@ -100,6 +104,42 @@ SELECT city, COUNT(city) AS n FROM {view} GROUP BY city ORDER BY n DESC, city AS
 """
 
 
+@F.pandas_udf(T.StructType().add("spelling", T.StringType()).add("plain", T.StringType()))
+def spelling_forms(jobs: pd.Series) -> pd.DataFrame:
+    """Each text without surrounding white space, and its plain form: single spaces, no accents or
+    dots, case folded, and the dotless i as an i."""
+    def plain(job: str) -> str:
+        letters = (c for c in unicodedata.normalize("NFD", " ".join(job.split())) if not unicodedata.combining(c))
+        return "".join(letters).casefold().replace("ı", "i")
+
+    return pd.DataFrame({"spelling": jobs.str.strip(), "plain": jobs.map(plain, na_action="ignore")}, dtype=object)
+
+
+def job_spellings_unified(spark: SparkSession, folder: str) -> DataFrame:
+    """One spelling for all job names that differ only in case, accents or white space: the most
+    frequent, or of equals the first by code point.
+
+    People are counted per stored name first, so only distinct names are compared."""
+    jobs = read_table(spark, folder, "people", ["job"]).groupBy("job").agg(F.count(F.lit(1)).alias("people"))
+    jobs = jobs.withColumn("form", spelling_forms("job")).select("job", "people", "form.*")
+    spellings = jobs.groupBy("plain", "spelling").agg(F.sum("people").alias("people"))
+    chosen = spellings.groupBy("plain").agg(F.min(F.struct(-F.col("people"), "spelling"))["spelling"].alias("unified_job"))
+    return jobs.join(chosen, jobs["plain"].eqNullSafe(chosen["plain"])).select("job", "people", "unified_job")
+
+
+JOB_SPELLINGS_UNIFIED_SQL = r"""
+WITH j AS (
+  SELECT job, COUNT(*) AS people, regexp_replace(job, '^\s+|\s+$', '', 'g') AS spelling FROM people GROUP BY job
+), f AS (
+  SELECT *, replace(lower(strip_accents(regexp_replace(spelling, '\s+', ' ', 'g'))), 'ı', 'i') AS plain,
+         SUM(people) OVER (PARTITION BY spelling) AS spelled
+  FROM j
+)
+SELECT job, people, FIRST_VALUE(spelling) OVER (PARTITION BY plain ORDER BY spelled DESC, spelling) AS unified_job
+FROM f
+"""
+
+
 def city_count_sql(spark: SparkSession, folder: str, view: str = "people_view") -> DataFrame:
     """COUNT(city) per stored city through SQL over a named view; the null group counts 0."""
     read_table(spark, folder, "people", ["city"]).createOrReplaceTempView(view)
@@ -165,7 +205,7 @@ FROM people
 """
 
 SQL_CHECKED_REPORTS = [
-    "mean_income_by_job", "department_averages_over_25", "job_frequency", "city_count_sql",
+    "mean_income_by_job", "department_averages_over_25", "job_frequency", "job_spellings_unified", "city_count_sql",
     "people_null_profile", "people_assets_exploded", "people_keyed_split",
 ]
 ORDERED = {"job_frequency": True, "city_count_sql": True}

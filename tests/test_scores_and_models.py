@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import warnings
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions import text_to_int
 from tessera.models.clustering import best_kmeans, silhouette_sweep
 from tessera.operators.scores import rank_scores
-from tessera.plans import census_models
+from tessera.plans import advertising, census_models
 from tessera.session import fresh_dir
 
 
@@ -72,3 +73,21 @@ def test_a_fit_that_runs_out_of_iterations_warns(spark):
     with warnings.catch_warnings():
         warnings.simplefilter("error", RuntimeWarning)
         best_kmeans(features, 5, seeds=[1])
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_hourly_errors_of_the_sales_model(spark, folder_name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
+    model = advertising.ad_multiple_regression(spark, folder).first()
+    errors = {}
+    for r in spark.read.parquet(f"{folder}/kafka_messages.parquet").collect():
+        fields = (r.value or b"").decode().split(",")
+        if len(fields) == 4 and all(re.fullmatch(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)", x) for x in fields):
+            tv, radio, _, sales = map(float, fields)
+            error = sales - (model.intercept + model.b_tv * tv + model.b_radio * radio)
+            errors.setdefault(r.timestamp.replace(minute=0, second=0, microsecond=0), {})[r.topic, r.partition, r.offset] = error
+    expected = [(hour, len(e), sum(e.values()) / len(e), (sum(x * x for x in e.values()) / len(e)) ** 0.5)
+                for hour, e in sorted(errors.items())]
+    got = sorted(map(tuple, advertising.ad_model_hourly_error(spark, folder).collect()))
+    assert [g[:2] for g in got] == [e[:2] for e in expected]
+    assert all(g[2:] == pytest.approx(e[2:], abs=1e-6) for g, e in zip(got, expected))
