@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.session import saved
+from tessera.streaming.runner import finish
 
 BUCKETS = 32
 
@@ -101,3 +102,27 @@ def append_first_rows(stream: DataFrame, table_dir: str, checkpoint_dir: str, ke
     query = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     query.awaitTermination()
     return spark_rows(stream.sparkSession).select(schema.fieldNames())
+
+
+def append_batch_reports(stream: DataFrame, table_dir: str, checkpoint_dir: str, report: Callable[[DataFrame], DataFrame],
+                         trigger: dict | None = None) -> DataFrame:
+    """Append ``report`` of every micro-batch to a table and return the table, for reports whose rows can be
+    combined later, such as counts.
+
+    Nothing is kept in memory between batches, however many keys have come, and a late row simply adds to
+    its key. A batch that runs again after a failure replaces its own rows.
+    """
+    trigger = trigger or {"availableNow": True}
+    schema = report(stream).schema
+
+    def append(batch: DataFrame, number: int) -> None:
+        report(batch).write.mode("overwrite").parquet(f"{table_dir}/batch={number}")
+
+    spark = stream.sparkSession
+    finish(stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_dir).trigger(**trigger).start(), trigger)
+    try:
+        return spark.read.schema(schema).parquet(table_dir).select(schema.fieldNames())
+    except AnalysisException as error:  # no batch has come yet
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.plans.event_streams import followed_by, report_silences, visits
 from tessera.plans.feed_streams import run_complete
 from tessera.sources.tables import EVENTS
-from tessera.streaming.merging import merge_to_table
+from tessera.streaming.merging import append_batch_reports, merge_to_table
 from tessera.streaming.runner import drain_to_table
 from tessera.streaming.sources import file_stream
 
@@ -87,3 +87,18 @@ def test_a_batch_that_runs_again_changes_nothing(spark, tmp_path):
     assert len(written) == 1  # the second batch touched one bucket alone
     land(spark, f"{tmp_path}/in", 2, [(2, 3, "a")])
     assert totals() == [(user, 1 + 2 * (user == 3)) for user in range(9)]
+
+
+def test_reports_of_batches_add_up_after_a_batch_runs_again(spark, tmp_path):
+    def totals():
+        parts = append_batch_reports(stream(spark, f"{tmp_path}/in"), f"{tmp_path}/table", f"{tmp_path}/checkpoint",
+                                     lambda df: df.groupBy("user_id").agg(F.count("*").alias("n")))
+        return sorted(map(tuple, parts.groupBy("user_id").agg(F.sum("n")).collect()))
+
+    land(spark, f"{tmp_path}/in", 0, [(0, 1, "a"), (1, 1, "a"), (1, 2, "a")])
+    land(spark, f"{tmp_path}/in", 1, [(0, 1, "a")])
+    assert totals() == [(1, 3), (2, 1)]
+    # As if the stream had failed after it wrote its last batch, before it took note of that.
+    for name in ("1", ".1.crc"):
+        Path(f"{tmp_path}/checkpoint/commits/{name}").unlink()
+    assert totals() == [(1, 3), (2, 1)]

@@ -6,14 +6,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from tessera.plans.feed_streams import (
     backlog_windows, country_totals, feed_passthrough, hourly_price_by_country, restartable_country_totals,
 )
-from tessera.plans.story_streams import running_word_counts
-from tessera.session import fresh_dir
+from tessera.plans.story_streams import TIMED_LINE_DDL, running_word_counts, windowed_word_counts
+from tessera.session import checkpoint_root, fresh_dir
 from tessera.sources.csv import read_csv, write_and_reread_csv
 from tessera.sources.jdbc import read_jdbc_ranges, write_jdbc
 from tessera.sources.messages import decode_records, encode_records, parse_values
@@ -148,6 +150,24 @@ def test_stream_word_counts_sorted(spark):
     assert got == [("a", 2), ("b", 1), ("c", 1)]
 
 
+def test_windowed_word_counts_keep_no_state_in_memory(spark):
+    lines = [(i, "a b a" if i % 2 else "a", T0 + dt.timedelta(seconds=4 * i)) for i in range(12)]
+    lines += [(12, None, T0), (13, "", T0), (14, "c", None)]
+    landing, root = fresh_dir(spark, "timed_words"), Path(checkpoint_root(spark).removeprefix("file:"))
+    spark.createDataFrame(lines, TIMED_LINE_DDL).repartition(5).write.parquet(landing)
+    earlier = set(root.glob("windowed_word_counts-*"))
+    got = [tuple(r) for r in windowed_word_counts(spark, landing).collect()]
+    want = Counter()
+    for _, value, ts in lines:
+        for k in range(3) if ts and value is not None else ():
+            start = ts - dt.timedelta(seconds=ts.second % 10 + 10 * k, microseconds=ts.microsecond)
+            want.update((start, start + dt.timedelta(seconds=30), word) for word in value.split(" "))
+    rows = sorted(((*key, n) for key, n in want.items()), key=lambda r: r[2], reverse=True)
+    assert got == sorted(rows, key=lambda r: r[0])
+    (run,) = set(root.glob("windowed_word_counts-*")) - earlier
+    assert (run / "checkpoint/commits").is_dir() and not (run / "checkpoint/state").exists()
+
+
 def test_writers_never_replace_a_folder_they_were_handed(spark):
     path = fresh_dir(spark, "existing")
     df = spark.createDataFrame([("keep",)], "value string")
