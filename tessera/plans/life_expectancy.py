@@ -8,14 +8,17 @@ rows are chosen by a hash of (country, year).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.util import inheritable_thread_target
 
 from tessera.functions import in_training, key_unit
 from tessera.models.convergence import warn_at_ceiling
@@ -88,19 +91,35 @@ def grid_search(train: DataFrame, features: list[str], label: str, grid: dict[st
                 folds: int = 5, parallelism: int = 4):
     """k-fold cross-validated search over LinearRegression settings, then a refit of the best
     setting on all training rows. Folds come from a key hash (``fold`` column), so they are
-    repeatable."""
+    repeatable. Returns the refitted model, the settings, their mean validation RMSE and the regression.
+
+    ``CrossValidator`` lets its concurrent fits share one set of job properties, and a fit fails when
+    another clears the entry that it is about to read. Here each fit has a copy of its own.
+    """
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol=label, maxIter=MAX_ITERATIONS)
     builder = ParamGridBuilder()
     for name, values in grid.items():
         builder = builder.addGrid(lr.getParam(name), values)
     maps = builder.build()
-    cv = CrossValidator(estimator=Pipeline(stages=[assembler, lr]), estimatorParamMaps=maps,
-                        evaluator=RegressionEvaluator(labelCol=label, metricName="rmse"),
-                        numFolds=folds, foldCol="fold", parallelism=parallelism, seed=SEED)
-    model = cv.fit(train)
-    warn_at_ceiling("the best regression of the grid", model.bestModel.stages[-1].summary.totalIterations, MAX_ITERATIONS)
-    return model, maps, lr
+    pipeline = Pipeline(stages=[assembler, lr])
+    evaluator = RegressionEvaluator(labelCol=label, metricName="rmse")
+    missing = set(range(folds)) - {r.fold for r in train.select("fold").distinct().collect()}
+    if missing:
+        raise ValueError(f"No training rows fall in fold {min(missing)}.")
+
+    def validation_rmse(fold: int, setting: dict) -> float:
+        model = pipeline.fit(train.where(F.col("fold") != fold), setting)
+        return evaluator.evaluate(model.transform(train.where(F.col("fold") == fold)))
+
+    own_properties = [inheritable_thread_target(train.sparkSession)(validation_rmse) for _ in range(folds * len(maps))]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        fits = [pool.submit(run, i % folds, maps[i // folds]) for i, run in enumerate(own_properties)]
+        errors = [f.result() for f in fits]
+    means = [sum(errors[i:i + folds]) / folds for i in range(0, len(errors), folds)]
+    best = pipeline.fit(train, maps[means.index(min(means))])
+    warn_at_ceiling("the best regression of the grid", best.stages[-1].summary.totalIterations, MAX_ITERATIONS)
+    return best, maps, means, lr
 
 
 def life_expectancy_grid_search(spark: SparkSession, folder: str, grid: dict[str, list] | None = None
@@ -112,9 +131,8 @@ def life_expectancy_grid_search(spark: SparkSession, folder: str, grid: dict[str
     rows = rows.withColumn("fold", F.floor(key_unit(f"{SEED}:fold", "country", "year") * folds).cast("int"))
     train = rows.where("is_train").persist()
     try:
-        cv_model, maps, lr = grid_search(train, PREDICTORS, LABEL, grid or DEFAULT_GRID, folds=folds)
-        best_i = min(range(len(maps)), key=lambda i: cv_model.avgMetrics[i])
-        best = cv_model.bestModel
+        best, maps, cv_rmse, lr = grid_search(train, PREDICTORS, LABEL, grid or DEFAULT_GRID, folds=folds)
+        best_i = cv_rmse.index(min(cv_rmse))
         evaluator = RegressionEvaluator(labelCol=LABEL, metricName="rmse")
         train_pred = best.transform(train)
         train_rmse = evaluator.evaluate(train_pred)
@@ -128,6 +146,6 @@ def life_expectancy_grid_search(spark: SparkSession, folder: str, grid: dict[str
         settings = ", ".join(f"{p.name}={v}" for p, v in sorted(pm.items(), key=lambda kv: kv[0].name))
         out.append((i, float(pm.get(lr.regParam, lr.getRegParam())),
                     float(pm.get(lr.elasticNetParam, lr.getElasticNetParam())), settings,
-                    float(cv_model.avgMetrics[i]), is_best,
+                    float(cv_rmse[i]), is_best,
                     train_rmse if is_best else None, train_r2 if is_best else None, test_rmse if is_best else None))
     return spark.createDataFrame(out, GRID_SCHEMA)

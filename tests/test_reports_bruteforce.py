@@ -6,6 +6,8 @@ from __future__ import annotations
 import math
 import os
 import re
+import time
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -215,6 +217,24 @@ def test_grid_search_reports_every_point(spark):
     assert best.is_best and best.train_rmse is not None and best.train_r2 > 0.5
 
 
+def test_concurrent_fits_of_the_grid_do_not_share_job_properties(spark, monkeypatch):
+    sc, fit, kept = spark.sparkContext, life_expectancy.Pipeline.fit, []
+
+    def marked_fit(self, dataset, params=None):
+        mark = uuid.uuid4().hex
+        sc.setLocalProperty("test.fit", mark)
+        time.sleep(0.1)  # long enough for the other fits to set theirs
+        kept.append(sc.getLocalProperty("test.fit") == mark)
+        return fit(self, dataset, params)
+
+    monkeypatch.setattr(life_expectancy.Pipeline, "fit", marked_fit)
+    try:
+        life_expectancy.life_expectancy_grid_search(spark, folder_of("sf0.01"), {"regParam": [0.003, 0.03, 0.3, 1.0]})
+    finally:
+        sc.setLocalProperty("test.fit", None)
+    assert len(kept) == 4 * 5 + 1 and all(kept)
+
+
 def test_mall_segments_are_a_local_optimum_near_the_best(spark):
     folder = folder_of("sf0.01")
     got = {r.customer_id: r.cluster for r in mall.mall_segments(spark, folder).collect()}
