overlapping_open_orders: bins as wide as the mean period

Symptom: At sf0.1 the query shuffled 50 MB and read back 95 MB, for 750,000 rows of which it reads five columns.
Evidence: Each open period was copied to every 32-day bin it touched, on both sides of the join: 3.9 million copies of 117,000 periods.
Fix: Bins are as wide as the mean period, and a period in all its bins meets only those that begin there, so just one side is copied. The periods are computed once and saved, since three steps read them.
Effect: at 1 GB of input CPU 945 -> 294 s, shuffle 5.26 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5626 -> 1054 s, shuffle 32.54 -> 6.24 GB, spill 26.89 -> 0.00 GB, read 2.24 -> 2.24 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 1275 -> 537 MB.

@@ -45,16 +45,22 @@ def overlapping_pairs(periods: DataFrame, by: str, key: str, first: str, last: s
     a day: ``by``, ``first_key``, ``second_key`` (the smaller and the larger ``key``), ``shared_from`` and
     ``shared_to``.
 
-    Keys are unique. Rows with a null, or a last day before the first one, have no pairs. A period is
-    copied to each bin of days that it touches, and only periods of one bin meet. A pair that meets in
-    several bins is reported in the one where its shared days begin.
+    Keys are unique. Rows with a null, or a last day before the first one, have no pairs. Of two periods
+    that share a day, the later one begins while the earlier one is open. So a period is copied to each bin
+    of days that it touches, and meets there those that begin in the bin. Bins are as wide as the mean
+    period, and at least ``bin_days``: that makes two copies of a period on average, however long periods are.
     """
-    bin_of = lambda day: F.floor(F.unix_date(day) / bin_days)
-    placed = periods.select(F.col(by).alias("by"), F.col(key).alias("key"), F.col(first).alias("first"), F.col(last).alias("last")).where(
-        "by is not null and key is not null and first <= last").withColumn("bin", F.explode(F.sequence(bin_of("first"), bin_of("last"))))
-    one, other = placed.alias("one"), placed.alias("other")
-    start, end = F.greatest("one.first", "other.first"), F.least("one.last", "other.last")
-    met = one.join(other, (F.col("one.by") == F.col("other.by")) & (F.col("one.bin") == F.col("other.bin")) & (
-        F.col("one.key") < F.col("other.key")) & (start <= end) & (F.col("one.bin") == bin_of(start)))
-    return met.select(F.col("one.by").alias(by), F.col("one.key").alias("first_key"), F.col("other.key").alias("second_key"),
-                      start.alias("shared_from"), end.alias("shared_to"))
+    placed = saved(periods.select(F.col(by).alias("by"), F.col(key).alias("key"), F.col(first).alias("first"), F.col(last).alias("last")).where(
+        "by is not null and key is not null and first <= last"))
+    mean_days = placed.agg(F.avg(F.datediff("last", "first") + 1)).first()[0]
+    width = max(bin_days, round(mean_days or 0))
+    bin_of = lambda day: F.floor(F.unix_date(day) / width)
+    earlier = placed.withColumn("bin", F.explode(F.sequence(bin_of("first"), bin_of("last")))).alias("earlier")
+    later = placed.alias("later")
+    # Periods that begin on the same day take the order of their keys.
+    met = earlier.join(later, (F.col("earlier.by") == F.col("later.by")) & (F.col("earlier.bin") == bin_of("later.first")) & (
+        F.col("later.first") <= F.col("earlier.last")) & (F.col("earlier.key") != F.col("later.key")) & (
+        F.struct("earlier.first", "earlier.key") < F.struct("later.first", "later.key")))
+    return met.select(F.col("earlier.by").alias(by), F.least("earlier.key", "later.key").alias("first_key"),
+                      F.greatest("earlier.key", "later.key").alias("second_key"),
+                      F.col("later.first").alias("shared_from"), F.least("earlier.last", "later.last").alias("shared_to"))

@@ -2,7 +2,7 @@
 
 import datetime as dt
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +61,42 @@ def test_overlapping_periods_meet_once(spark):
     assert len(found) == len(want) and set(found) == want
 
 
+def test_overlapping_periods_with_repeated_keys_and_same_first_days(spark):
+    rng = random.Random(5)
+    day = lambda n: START.date() + dt.timedelta(days=n)
+    rows = [(rng.choice([None, *range(40)]), rng.choice([1, 2, None]), day(a := rng.randrange(0, 900, 60)), rng.choice([None, *[day(a + rng.choice([-1, 0, 60, 2000]))] * 9]))
+            for _ in range(90)]
+    df = spark.createDataFrame(rows, "id int, owner int, a date, b date")
+    usable = [p for p in rows if None not in p and p[2] <= p[3]]
+    want = Counter((p[1], p[0], q[0], max(p[2], q[2]), min(p[3], q[3])) for p in usable for q in usable
+                   if p[0] < q[0] and p[1] == q[1] and max(p[2], q[2]) <= min(p[3], q[3]))
+    assert Counter(map(tuple, overlapping_pairs(df, "owner", "id", "a", "b").collect())) == want
+    assert overlapping_pairs(df.where("a > b"), "owner", "id", "a", "b").collect() == []
+
+
+def rows_made_by_explode(df) -> int:
+    """Runs ``df`` and adds up the rows that come out of its explode steps."""
+    execution = df._jdf.queryExecution()
+    execution.toRdd().count()
+
+    def made(node) -> int:
+        own = node.metrics().apply("numOutputRows").value() if node.nodeName() == "Generate" else 0
+        return own + sum(made(node.children().apply(i)) for i in range(node.children().size()))
+
+    return made(execution.executedPlan())
+
+
+def test_long_periods_are_copied_twice_on_average(spark):
+    df = spark.range(200).selectExpr("id", "id % 20 as owner", "date_add(date'2024-01-01', cast(id as int)) as a",
+                                     "date_add(date'2024-01-01', cast(id * 11 as int) + 500) as b")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps all steps in one plan
+    try:
+        assert 200 <= rows_made_by_explode(overlapping_pairs(df, "owner", "id", "a", "b")) <= 2 * 200 + 20
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 @pytest.mark.parametrize("period", ["day", "month"])
 def test_combined_summaries_are_near_the_exact_figures(spark, tmp_path, period):
     rng = random.Random(4)
