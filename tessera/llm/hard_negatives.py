op12_hard_negatives: score the last rows of a block at once

Symptom: The query took 1285 CPU seconds a GB over 0.02 GB of vectors, 1075 of them in Python.
Evidence: For most anchors the bound of the threshold algorithm stops the search late, so it read all 64 sorted orders to their end, although nearly every row had come up after a small part of them.
Fix: A search ends when no allowed row is left. Once fewer rows are left than the next reading would take from each order, they are scored directly.
Effect: at 0.6 GB of input CPU 209 -> 194 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5992 -> 2835 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 285 -> 177 s, peak JVM execution memory of a task 120 -> 120 MB; with hot keys, at 0.6 GB of input CPU 174 -> 139 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -4,8 +4,8 @@ other labels that score almost as high.
 Vectors are dealt into blocks of bounded size. A block keeps, for each dimension, its rows in the order
 of that component, and answers an anchor by the threshold algorithm: it reads every dimension's order
 from the end that suits the sign of the anchor's component, scores whatever row comes up, and stops
-once no row that hasn't come up can reach the results any more. Scores are whole numbers, so ties are
-exact.
+once no row that hasn't come up can reach the results any more. The last few rows are scored without
+waiting until they come up. Scores are whole numbers, so ties are exact.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ class SortedLists:
         rows within it: higher scores first, then smaller ids."""
         rising = anchor < 0
         used = np.flatnonzero(anchor)
-        seen = np.zeros(len(self.ids), bool)
+        left = allowed.copy()
         rows, scores = np.empty(0, np.int64), np.empty(0, np.int64)
         depth, results = 0, [np.empty(0, np.int64)] * len(lows)
         open_windows = list(range(len(lows)))
@@ -70,15 +70,18 @@ class SortedLists:
                 came[ends.ravel()] = True
             else:  # an anchor of zeros scores 0 with every row
                 came, threshold, depth = np.ones(len(self.ids), bool), 0, len(self.ids)
-            new = np.flatnonzero(came & ~seen & allowed)
-            seen |= came
+            # Reading on takes as many rows again from each order: more than are left, if these are few.
+            if np.count_nonzero(left & ~came) <= depth:
+                came = left
+            new = np.flatnonzero(left & came)
+            left = left & ~came
             rows, scores = np.concatenate([rows, new]), np.concatenate([scores, self.scores(anchor, new)])
             for window in list(open_windows):
                 inside = np.flatnonzero((scores >= lows[window]) & (scores <= highs[window]))
                 first = inside[np.lexsort((self.ids[rows[inside]], -scores[inside]))[:k]]
                 # A row that hasn't come up scores the threshold at most; equal scores may still win by id.
                 least = scores[first[-1]] if len(first) == k else lows[window]
-                if depth == len(self.ids) or threshold < least:
+                if not left.any() or threshold < least:
                     results[window] = np.stack([rows[first], scores[first]], axis=1)
                     open_windows.remove(window)
         return results

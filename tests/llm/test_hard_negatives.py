@@ -69,3 +69,26 @@ def test_search_stops_early_where_it_can():
     lists.scores = lambda anchor, rows, scores=lists.scores: (read.append(len(rows)), scores(anchor, rows))[1]
     best, = lists.best(np.array([1, -1, 1, 0]), np.ones(5000, bool), np.array([-10**9]), np.array([10**9]), 1)
     assert best.tolist() == [[17, 1500]] and sum(read) < 100
+
+
+@pytest.mark.parametrize("allowed_rows", [0, 3, 5000])
+def test_last_rows_are_scored_without_reading_on(allowed_rows):
+    class CountedOrders:
+        def __init__(self, orders):
+            self.orders, self.read = orders, 0
+
+        def __getitem__(self, place):
+            part = self.orders[place]
+            self.read += part.size
+            return part
+
+    rng = np.random.default_rng(4)
+    vectors = rng.integers(-100, 100, size=(5000, 48))
+    anchor, allowed = vectors[0], np.arange(5000) < allowed_rows
+    lists = SortedLists(np.arange(5000), np.zeros(5000, np.int64), vectors)
+    lists.orders = CountedOrders(lists.orders)
+    best, = lists.best(anchor, allowed, np.array([-10**9]), np.array([10**5]), 5)
+    scores = vectors @ anchor
+    want = sorted((-scores[i], i) for i in np.flatnonzero(allowed) if scores[i] <= 10**5)[:5]
+    assert [(-score, row) for row, score in best.tolist()] == want
+    assert lists.orders.read < vectors.size / 2
