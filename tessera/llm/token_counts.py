@@ -82,16 +82,19 @@ class Transducer:
 
     def compile(self, state: int, char: str) -> tuple[int, int]:
         """The transition from a state on a character: next state and tokens emitted."""
-        reached = [(self.children[node].get(char), last, count) for node, last, count in self.entries[state]]
-        reached = [x for x in reached if x[0] is not None]
-        ends = [(self.token[node], count + 1) for node, last, count in reached
-                if self.token[node] >= 0 and self.stays(last, self.token[node])]
-        if ends:
-            last, emitted = ends[0]
-        else:  # no piece has the character: its bytes become tokens, and no merge passes them
-            reached, last, emitted = [], -1, len(char.encode("utf-8", "surrogatepass"))
-        entries = tuple((node, before, count - emitted) for node, before, count in reached if self.children[node])
-        entries += ((0, last, 0),)
+        grown, found, last, emitted = [], False, -1, 0
+        for node, before, count in self.entries[state]:
+            node = self.children[node].get(char)
+            if node is None:
+                continue
+            # Only one piece can end the row, so the search is over with the first one that stays.
+            if not found and self.token[node] >= 0 and self.stays(before, self.token[node]):
+                found, last, emitted = True, self.token[node], count + 1
+            if self.children[node]:
+                grown.append((node, before, count))
+        if not found:  # no piece has the character: its bytes become tokens, and no merge passes them
+            grown, emitted = [], len(char.encode("utf-8", "surrogatepass"))
+        entries = (*[(node, before, count - emitted) for node, before, count in grown], (0, last, 0))
         if entries not in self.numbers:
             self.numbers[entries] = len(self.entries)
             self.entries.append(entries)
@@ -123,7 +126,8 @@ class Transducer:
         distinct = set().union(*words)
         if len(self.counts) > MAX_WORDS:
             self.counts.clear()
-        for word in distinct.difference(self.counts):
+        # In order, words that begin alike follow each other, and their states are still in the processor's cache.
+        for word in sorted(distinct.difference(self.counts)):
             if len(self.entries) > MAX_STATES:
                 self.reset()
             self.counts[word] = self.count_word(word)

@@ -18,7 +18,7 @@ from tessera.llm import chunk_dedup, decontamination, language_id, license_scan,
 from tessera.llm.components import connected_components
 from tessera.llm.pieces import default_model_path, read_model
 from tessera.llm.sentencepiece_codec import encode_texts
-from tessera.llm.token_counts import count_tokens
+from tessera.llm.token_counts import Transducer, count_tokens
 
 ODD = [None, "", " ", "  two  blanks ", "a\n\tb", "▁x ▁", "日本語 текст 🎉", "z" * 5000, "word " * 3000, "</s> <unk>", "same", "same"]
 
@@ -42,6 +42,28 @@ def test_ids_counts_and_decoded_texts_equal_the_library(spark):
     assert encode_texts(docs.limit(0), read_model(path)).count() == 0
 
 
+def test_transitions_stop_at_the_first_piece_that_stays():
+    path = default_model_path("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    machine, answers = Transducer(read_model(path)), []
+    stays, transition = machine.stays, machine.compile
+
+    def asked(left, right):
+        answers.append(stays(left, right))
+        return answers[-1]
+
+    def compiled(state, char):
+        answers.clear()
+        step = transition(state, char)
+        assert True not in answers[:-1]
+        return step
+
+    machine.stays, machine.compile = asked, compiled
+    texts = ODD + ["unbelievable misunderstandings of internationalisation", "Wortzusammensetzungen überall"]
+    assert machine.count(texts).tolist() == [len(library.encode(t or "")) for t in texts]
+    assert machine.count([]).tolist() == []
+
+
 def test_benchmark_windows_equal_a_direct_search():
     rng = random.Random(2)
     words = lambda n: " ".join(rng.choice(["a", "B", "é1", "zz"]) for _ in range(rng.randint(0, n)))
